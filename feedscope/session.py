@@ -16,10 +16,18 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "feedscope") -> SparkSession:
+def local_session(
+    cores: int = 8,
+    shuffle_partitions: int | None = None,
+    app: str = "feedscope",
+    conf: dict[str, str] | None = None,
+) -> SparkSession:
     parts = shuffle_partitions or cores
+    builder = SparkSession.builder
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
