@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import padded, tokenize_text, tokens
 from ..sources.schema import SEARCH_FIELDS
+from ..sources.tables import spread
 
 
 def _empty_ints() -> Column:
@@ -414,7 +415,7 @@ def selects(match: Match, docs: DataFrame, tokenized: bool = False) -> Column:
 
 def scan_ids(docs: DataFrame, match: Match, tokenized: bool = False) -> DataFrame:
     """Search ids selected by ``match``, scanning the text (scan form)."""
-    return docs.where(selects(match, docs, tokenized)).select("search_id")
+    return spread(docs).where(selects(match, docs, tokenized)).select("search_id")
 
 
 def index_ids(postings: DataFrame, match: Match) -> DataFrame:

@@ -1,51 +1,49 @@
 """Tokenized documents and the positional postings table (the index).
 
-The postings job explodes every field into (term, position) rows, range-
-partitions them on (term, search_id) and aggregates inside those partitions:
-one shuffle in total, a very common term is split across partitions rather
-than sent to one task, and each output row holds the positions of one term
-in one field of one document (never all documents of a term).
+The postings job explodes every field into (term, position) rows and
+aggregates them per (term, search_id, field): each output row holds the
+positions of one term in one field of one document, never all documents of
+a term, so a very common term is spread over many rows and partitions.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import tokens
 from ..sources.schema import SEARCH_FIELDS
+from ..sources.tables import spread
 
 
 def tokenize(docs: DataFrame, fields=SEARCH_FIELDS) -> DataFrame:
     """``search_id`` and one folded token array ``<field>_tokens`` per field."""
-    return docs.select("search_id", *[tokens(F.col(f)).alias(f"{f}_tokens") for f in fields])
+    return spread(docs).select("search_id", *[tokens(F.col(f)).alias(f"{f}_tokens") for f in fields])
 
 
 def token_rows(docs: DataFrame, fields=SEARCH_FIELDS) -> DataFrame:
-    """One row per token occurrence: ``term, search_id, field, pos``."""
-    per_field = [
-        docs.select(
-            "search_id",
-            F.lit(f).alias("field"),
-            F.posexplode(tokens(F.col(f))).alias("pos", "term"),
-        )
-        for f in fields
-    ]
-    return reduce(DataFrame.unionByName, per_field).select("term", "search_id", "field", "pos")
-
-
-def postings(docs: DataFrame, partitions: int | None = None) -> DataFrame:
-    """``term, search_id, field, positions`` (ascending, 0-based).
-
-    The result is range-partitioned and sorted by (term, search_id, field),
-    ready to be written so that a term lookup reads few row groups.
+    """One row per token occurrence: ``term, search_id, field, pos``.
+
+    All fields are tokenized in one pass over the documents.
+    """
+    per_field = F.array(*[F.struct(F.lit(f).alias("field"), tokens(F.col(f)).alias("toks")) for f in fields])
+    fields_rows = docs.select("search_id", F.inline(per_field))
+    return fields_rows.select(
+        "search_id", "field", F.posexplode("toks").alias("pos", "term")
+    ).select("term", "search_id", "field", "pos")
+
+
+def postings(docs: DataFrame) -> DataFrame:
+    """``term, search_id, field, positions`` (ascending, 0-based), sorted.
+
+    Each document is tokenized by one task, so the partial aggregate before
+    the shuffle already holds complete position lists; the shuffle carries
+    postings rows, not token rows. The final global sort range-partitions on
+    (term, search_id, field): a very common term spans several partitions,
+    and written files cover narrow term ranges.
     """
-    spark = docs.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = token_rows(docs).repartitionByRange(n, "term", "search_id")
+    rows = token_rows(spread(docs))
     grouped = rows.groupBy("term", "search_id", "field").agg(
         F.array_sort(F.collect_list(F.col("pos").cast("int"))).alias("positions")
     )
-    return grouped.sortWithinPartitions("term", "search_id", "field")
+    return grouped.orderBy("term", "search_id", "field")

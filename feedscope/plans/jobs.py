@@ -31,6 +31,7 @@ from ..operators.match import (
     phrase,
     prefix,
     scan_ids,
+    selects,
     starts_with,
     term,
 )
@@ -213,8 +214,8 @@ def match_initial(spark, base_dir, text="^the"):
 def snippets(spark, base_dir, match=None):
     """Highlighted body excerpt of every search document the match selects."""
     match = match or any_of(term("climate"), phrase("of the"))
-    docs = _docs(spark, base_dir)
-    selected = docs.join(scan_ids(docs, match), "search_id", "left_semi")
+    docs = tables.spread(_docs(spark, base_dir))
+    selected = docs.where(selects(match, docs))
     return selected.select("search_id", snippet(F.col("body"), match.hit_phrases()).alias("snippet"))
 
 

@@ -57,3 +57,18 @@ def library(spark: SparkSession, base_dir: str):
         read_articles(spark, table_path(base_dir, "articles")),
         read_search_docs(spark, table_path(base_dir, "search_docs")),
     )
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Make sure CPU-heavy text work gets at least one task per core.
+
+    A table stored as a single small file is read by one task; tokenizing or
+    inflating it there would leave the other cores idle. When the scan yields
+    fewer partitions than the cluster's default parallelism, rows are dealt
+    round-robin over that many partitions. Large inputs, which already have
+    many splits, are left as they are (no extra shuffle).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
