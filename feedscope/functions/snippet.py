@@ -81,7 +81,11 @@ def snippet(body: Column, phrases: Sequence, width: int = 32) -> Column:
                 F.greatest(F.lit(0), F.least(x["p"], n - width)).alias("s"),
             ),
         )
-        s = F.when(F.size(h) > 0, F.array_min(scored)["s"]).otherwise(F.lit(0))
+        start = F.when(F.size(h) > 0, F.array_min(scored)["s"]).otherwise(F.lit(0))
+        # Bind the chosen start once more so that scoring runs once per row.
+        return F.get(F.transform(F.array(start), lambda s: render(t, pc, h, n, s)), 0)
+
+    def render(t: Column, pc: Column, h: Column, n: Column, s: Column) -> Column:
         e = F.least(s + (width - 1), n - 1)
 
         def is_hit(i: Column) -> Column:

@@ -56,5 +56,11 @@ def read_history(df: DataFrame) -> DataFrame:
 
 
 def distinct_articles(df: DataFrame) -> DataFrame:
-    """One row per article_id (copies of an article are identical rows)."""
-    return df.dropDuplicates(["article_id"])
+    """One row per article_id.
+
+    Rows with equal ``article_id`` are copies, identical in every column, so
+    a plain ``distinct`` keeps exactly one row per article. It plans as a
+    hash aggregate on the row (partial before the shuffle), where keeping
+    one row per id would need a sort-based ``first`` over string columns.
+    """
+    return df.distinct()

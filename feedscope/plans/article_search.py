@@ -103,15 +103,16 @@ def search(
         return top.select(*_presented(top))
     phrases = match.hit_phrases()
     bodies = docs.select("search_id", "body")
-    # The k returned rows are bounded by the caller's limit, so they are
-    # broadcast; without a limit the join is left to adaptive execution.
+    # The k returned rows are bounded by the caller's limit, so they are the
+    # broadcast (build) side; without a limit adaptive execution decides.
+    # Every returned row has its search row, so the joins are inner joins.
     side = F.broadcast(top) if k is not None else top
-    joined = side.join(bodies, "search_id", "left")
+    joined = bodies.join(side, "search_id")
     extra = []
     if with_content:
         # Pages are inflated for the returned rows only.
         pages = articles.select("article_id", "html_zlib")
-        joined = distinct_articles(joined.join(pages, "article_id", "left"))
+        joined = distinct_articles(pages.join(F.broadcast(joined) if k is not None else joined, "article_id"))
         content, source = choose_content(blob_text(F.col("html_zlib")), F.col("summary"))
         extra = [content.alias("content"), source.alias("content_source")]
     out = joined.select(
