@@ -73,10 +73,17 @@ def search_articles(spark, base_dir, match=None, status="all", feed=None, k=20):
     )
 
 
-def postings_table(spark, base_dir) -> DataFrame:
-    """Build (or rebuild) the postings table of ``base_dir`` and read it back."""
-    path = output_dir(spark, "postings", base_dir)
-    sinks.write_postings(index.postings(_docs(spark, base_dir)), path)
+def postings_table(spark, base_dir, rebuild: bool = False) -> DataFrame:
+    """The postings table of ``base_dir``'s search documents.
+
+    It is stored under a fingerprint of the search table's files, so it is
+    built once and reused until that table changes. A build that stopped
+    half-way left no ``_SUCCESS`` marker and is redone (overwriting).
+    """
+    docs_path = tables.table_path(base_dir, "search_docs")
+    path = output_dir(spark, f"postings/{tables.fingerprint(spark, docs_path)}", base_dir)
+    if rebuild or not tables.exists(spark, f"{path}/_SUCCESS"):
+        sinks.write_postings(index.postings(_docs(spark, base_dir)), path)
     return tables.read_postings(spark, path)
 
 
@@ -221,7 +228,7 @@ def snippets(spark, base_dir, match=None):
 
 def build_postings(spark, base_dir):
     """Write the positional postings table of all search text; return it."""
-    return postings_table(spark, base_dir)
+    return postings_table(spark, base_dir, rebuild=True)
 
 
 # -- statistics ---------------------------------------------------------------------

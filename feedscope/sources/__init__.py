@@ -2,11 +2,15 @@
 
 from .schema import ARTICLES, FETCH_IDS, POSTINGS, SEARCH_DOCS, SEARCH_FIELDS
 from .tables import (
+    exists,
+    fingerprint,
+    is_dir,
     library,
     read_articles,
     read_fetch_ids,
     read_postings,
     read_search_docs,
+    spread,
     table_path,
 )
 from .sinks import shared_dir, write_json_lines, write_postings, write_table
@@ -17,12 +21,16 @@ __all__ = [
     "POSTINGS",
     "SEARCH_DOCS",
     "SEARCH_FIELDS",
+    "exists",
+    "fingerprint",
+    "is_dir",
     "library",
     "read_articles",
     "read_fetch_ids",
     "read_postings",
     "read_search_docs",
     "shared_dir",
+    "spread",
     "table_path",
     "write_json_lines",
     "write_postings",

@@ -72,3 +72,37 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder (of any Hadoop-supported file system)."""
+    fs, hpath = _filesystem(spark, path)
+    return fs.getFileStatus(hpath).isDirectory()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _filesystem(spark, path)
+    return fs.exists(hpath)
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and modification times of a table's files.
+
+    Derived tables (such as postings) are stored under it, so they are
+    reused while their input is unchanged and rebuilt after any change.
+    """
+    import hashlib
+
+    fs, hpath = _filesystem(spark, path)
+    files = fs.listFiles(hpath, True)
+    parts = []
+    while files.hasNext():
+        st = files.next()
+        parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]

@@ -16,13 +16,6 @@ from ..sources import schema, tables
 from . import incremental
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).isDirectory()
-
-
 def _stream(spark: SparkSession, base_dir: str, name: str, struct, files_per_batch: int = 1) -> DataFrame:
     """Stream a table's files in name order, ``files_per_batch`` per micro-batch.
 
@@ -31,7 +24,7 @@ def _stream(spark: SparkSession, base_dir: str, name: str, struct, files_per_bat
     """
     path = tables.table_path(base_dir, name)
     reader = spark.readStream.schema(struct).option("maxFilesPerTrigger", files_per_batch)
-    if _is_dir(spark, path):
+    if tables.is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 

@@ -140,3 +140,17 @@ def test_search_matches_brute_force(spark, data_root, folder, case):
     articles, docs = library(spark, base)
     got = [tuple(r) for r in search(articles, docs, make(), **params).collect()]
     assert got == brute_search(base, make(), **params)
+
+
+@pytest.mark.parametrize("case", sorted(CASES))
+def test_indexed_search_matches_brute_force(spark, data_root, tmp_path_factory, case):
+    from feedscope.operators.postings import postings
+    from feedscope.sources import read_postings, write_postings
+
+    base = os.path.join(data_root, "odd")
+    make, params = CASES[case]
+    articles, docs = library(spark, base)
+    path = str(tmp_path_factory.mktemp("postings") / "p")
+    write_postings(postings(docs), path)
+    got = [tuple(r) for r in search(articles, docs, make(), postings=read_postings(spark, path), **params).collect()]
+    assert got == brute_search(base, make(), **params)
