@@ -111,9 +111,13 @@ def recent_reads(spark, base_dir, status="all", feed=None, k=20):
 
 
 def search_result_count(spark, base_dir, match=None, status="all", feed=None, k=20):
-    """Rows a search returns, after the limit; an empty match counts recent reads."""
+    """Rows a search returns, after the limit.
+
+    An empty search (``match`` given as ``""`` or ``"*"``) means the most
+    recently read articles, so it counts those.
+    """
     arts = _articles(spark, base_dir)
-    if match is False:
+    if isinstance(match, str) and match.strip() in ("", "*"):
         rows = plans.recent_reads(arts, status, feed, k)
     else:
         rows = plans.search(arts, _docs(spark, base_dir), match or default_match(), status, feed, k, with_snippet=False)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators.match import Match
 from ..operators.records import digest_entry
 from ..sources.sinks import write_json_lines
-from .article_search import SEARCH_COLUMNS, matching_articles, numbered, search
+from .article_search import matching_articles, numbered, search
 
 
 def search_with_content(
@@ -58,4 +58,4 @@ def match_counts_by_feed(articles: DataFrame, docs: DataFrame, match: Match, pos
     )
 
 
-__all__ = ["SEARCH_COLUMNS", "digest", "export_json", "match_counts_by_feed", "search_with_content"]
+__all__ = ["digest", "export_json", "match_counts_by_feed", "search_with_content"]

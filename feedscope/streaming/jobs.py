@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.match import term
 from ..plans.jobs import default_match, output_dir
 from ..sources import schema, tables
 from . import incremental

@@ -105,3 +105,10 @@ def test_utc_text_ignores_session_zone(spark):
         assert row.t == "2024-03-10 02:30:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_empty_search_counts_recent_reads(spark, sf001):
+    from feedscope.plans import jobs
+
+    empty = jobs.search_result_count(spark, sf001, match="*", k=7).first().result_count
+    assert empty == min(7, jobs.recent_reads(spark, sf001, k=None).count())

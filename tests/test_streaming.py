@@ -67,3 +67,10 @@ def test_alerts_any_arrival_order(spark, sf001, tmp_path):
     )
     assert got == sorted(r.article_id for r in batch.collect())
     assert len(got) == len(set(got))
+    # After a restart, late copies of articles already reported add nothing.
+    pq.write_table(pq.read_table(f"{sf001}/articles.parquet"), arts_dir / "part-999.parquet")
+    arts = spark.readStream.schema(schema.ARTICLES).option("maxFilesPerTrigger", 1).parquet(str(arts_dir))
+    docs = spark.readStream.schema(schema.SEARCH_DOCS).option("maxFilesPerTrigger", 1).parquet(str(docs_dir))
+    incremental.search_alerts_query(arts, docs, match, str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
+    again = sorted(r.article_id for r in spark.read.parquet(str(tmp_path / "out")).collect())
+    assert again == got
