@@ -36,6 +36,16 @@ RECENT_COLUMNS = [
     "article_id", "title", "feed", "author", "url",
     "published", "status", "starred", "preview", "read_date",
 ]
+# Largest top-k result that is broadcast explicitly; bigger results (and
+# unlimited ones) are joined as adaptive execution decides from their size.
+BROADCAST_ROWS = 100_000
+
+
+def bounded(df: DataFrame, k: int | None) -> DataFrame:
+    """``df`` hinted for broadcast when it holds at most k <= BROADCAST_ROWS rows."""
+    return F.broadcast(df) if k is not None and k <= BROADCAST_ROWS else df
+
+
 _KEEP = [
     "article_id", "title", "feed", "author", "url", "published_s", "read_s",
     "is_read", "is_starred", "summary", "search_id",
@@ -103,16 +113,14 @@ def search(
         return top.select(*_presented(top))
     phrases = match.hit_phrases()
     bodies = docs.select("search_id", "body")
-    # The k returned rows are bounded by the caller's limit, so they are the
-    # broadcast (build) side; without a limit adaptive execution decides.
-    # Every returned row has its search row, so the joins are inner joins.
-    side = F.broadcast(top) if k is not None else top
-    joined = bodies.join(side, "search_id")
+    # The k returned rows are the broadcast (build) side when k is small;
+    # every returned row has its search row, so the joins are inner joins.
+    joined = bodies.join(bounded(top, k), "search_id")
     extra = []
     if with_content:
         # Pages are inflated for the returned rows only.
         pages = articles.select("article_id", "html_zlib")
-        joined = distinct_articles(pages.join(F.broadcast(joined) if k is not None else joined, "article_id"))
+        joined = distinct_articles(pages.join(bounded(joined, k), "article_id"))
         content, source = choose_content(blob_text(F.col("html_zlib")), F.col("summary"))
         extra = [content.alias("content"), source.alias("content_source")]
     out = joined.select(

@@ -112,3 +112,17 @@ def test_empty_search_counts_recent_reads(spark, sf001):
 
     empty = jobs.search_result_count(spark, sf001, match="*", k=7).first().result_count
     assert empty == min(7, jobs.recent_reads(spark, sf001, k=None).count())
+
+
+def test_approx_feed_count_error(spark):
+    from pyspark.sql import functions as F
+
+    # Invented library with 200,000 distinct feed names, one article each.
+    arts = spark.range(200_000).select(
+        F.concat(F.lit("id"), F.col("id").cast("string")).alias("article_id"),
+        F.concat(F.lit("feed "), F.col("id").cast("string")).alias("feed"),
+        F.lit(1).alias("is_read"), F.lit(0).alias("is_starred"), F.lit(0).alias("is_archived"),
+    )
+    row = library_stats_approx(arts).first()
+    assert row.total_articles == 200_000
+    assert abs(row.approx_total_feeds - 200_000) / 200_000 <= 0.05
