@@ -19,5 +19,6 @@ def unsearchable(articles: DataFrame, docs: DataFrame) -> DataFrame:
 
 def orphans(articles: DataFrame, docs: DataFrame) -> DataFrame:
     """Search rows no article (archived included) points at."""
-    linked = articles.select("search_id").where(F.col("search_id").isNotNull())
+    # Distinct first: one link per search row however many copies point at it.
+    linked = articles.select("search_id").where(F.col("search_id").isNotNull()).distinct()
     return docs.join(linked, "search_id", "left_anti").select("search_id", "title", "feed")

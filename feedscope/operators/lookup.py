@@ -53,11 +53,13 @@ def fetch(articles: DataFrame, ids: DataFrame | None = None) -> DataFrame:
 def missing_ids(articles: DataFrame, ids: DataFrame) -> DataFrame:
     """Requested ids with no article: ``article_id, requests, first_request_id``.
 
-    A NULL request is a miss of its own (one row with a NULL id).
+    A NULL request is a miss of its own (one row with a NULL id). Requests
+    are counted per id before the anti-join, so an id asked for very often
+    is collapsed map-side instead of reaching one task row by row.
     """
-    known = articles.select("article_id")
-    misses = ids.join(known, "article_id", "left_anti")
-    return misses.groupBy("article_id").agg(
+    per_id = ids.groupBy("article_id").agg(
         F.count(F.lit(1)).alias("requests"),
         F.min("request_id").alias("first_request_id"),
     )
+    known = articles.select("article_id").distinct()
+    return per_id.join(known, "article_id", "left_anti")
