@@ -22,3 +22,31 @@ def orphans(articles: DataFrame, docs: DataFrame) -> DataFrame:
     # Distinct first: one link per search row however many copies point at it.
     linked = articles.select("search_id").where(F.col("search_id").isNotNull()).distinct()
     return docs.join(linked, "search_id", "left_anti").select("search_id", "title", "feed")
+
+
+def stale_copies(articles: DataFrame, docs: DataFrame) -> DataFrame:
+    """Search rows whose copy of an article's title, author or feed differs.
+
+    One row per (search_id, article_id) link, archived articles included,
+    where at least one copied field differs (NULL-safe comparison);
+    ``stale_fields`` names them in the order title, author, feed. Search
+    finds an article by these copies, so a stale copy makes it findable by
+    words it no longer has, or not by the ones it has.
+    """
+    arts = distinct_articles(
+        articles.where(F.col("search_id").isNotNull()).select("article_id", "search_id", "title", "author", "feed")
+    )
+    copies = docs.select(
+        "search_id",
+        F.col("title").alias("doc_title"),
+        F.col("author").alias("doc_author"),
+        F.col("feed").alias("doc_feed"),
+    )
+    joined = arts.join(copies, "search_id")
+    differs = [
+        F.when(~F.col(f).eqNullSafe(F.col(f"doc_{f}")), F.lit(f)) for f in ("title", "author", "feed")
+    ]
+    return (
+        joined.select("search_id", "article_id", F.concat_ws(",", *differs).alias("stale_fields"))
+        .where(F.col("stale_fields") != "")
+    )

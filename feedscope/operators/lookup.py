@@ -34,19 +34,24 @@ def fetch(articles: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     fetched. A page that cannot be read falls back to the summary.
     """
     rows = distinct_articles(articles) if ids is None else lookup(articles, ids)
-    rows = with_content(rows)
-    return rows.select(
-        "article_id",
-        F.coalesce("title", F.lit("Untitled")).alias("title"),
-        F.coalesce("feed", F.lit("Unknown Feed")).alias("feed"),
-        F.coalesce("author", F.lit("")).alias("author"),
-        F.coalesce("url", F.lit("")).alias("url"),
-        F.coalesce(utc_text(F.col("published_s")), F.lit("")).alias("published"),
-        F.coalesce(utc_text(F.col("read_s")), F.lit("")).alias("read_date"),
-        status_label(F.col("is_read")).alias("status"),
-        starred_label(F.col("is_starred")).alias("starred"),
-        "content",
-        "content_source",
+    return with_defaults(with_content(rows)).select(FETCH_COLUMNS)
+
+
+def with_defaults(df: DataFrame) -> DataFrame:
+    """Fetch presentation: NULL title ``Untitled``, NULL feed ``Unknown Feed``,
+    NULL author, url and dates ``''``; labels for the read and starred flags.
+    """
+    return df.withColumns(
+        {
+            "title": F.coalesce("title", F.lit("Untitled")),
+            "feed": F.coalesce("feed", F.lit("Unknown Feed")),
+            "author": F.coalesce("author", F.lit("")),
+            "url": F.coalesce("url", F.lit("")),
+            "published": F.coalesce(utc_text(F.col("published_s")), F.lit("")),
+            "read_date": F.coalesce(utc_text(F.col("read_s")), F.lit("")),
+            "status": status_label(F.col("is_read")),
+            "starred": starred_label(F.col("is_starred")),
+        }
     )
 
 

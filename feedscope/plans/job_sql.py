@@ -181,3 +181,15 @@ FETCH_MISSING_IDS_SQL = """SELECT f.article_id, CAST(count(*) AS BIGINT) AS requ
 FROM fetch_ids f
 WHERE NOT EXISTS (SELECT 1 FROM articles a WHERE a.article_id = f.article_id)
 GROUP BY f.article_id"""
+
+STALE_SEARCH_DOCS_SQL = """WITH a AS (
+  SELECT DISTINCT article_id, search_id, title, author, feed FROM articles WHERE search_id IS NOT NULL
+), j AS (
+  SELECT a.search_id, a.article_id,
+         concat_ws(',',
+           CASE WHEN a.title IS DISTINCT FROM d.title THEN 'title' END,
+           CASE WHEN a.author IS DISTINCT FROM d.author THEN 'author' END,
+           CASE WHEN a.feed IS DISTINCT FROM d.feed THEN 'feed' END) AS stale_fields
+  FROM a JOIN search_docs d ON a.search_id = d.search_id
+)
+SELECT search_id, article_id, stale_fields FROM j WHERE stale_fields <> ''"""

@@ -263,6 +263,11 @@ def unsearchable_articles(spark, base_dir):
     return links.unsearchable(_articles(spark, base_dir), _docs(spark, base_dir))
 
 
+def stale_search_docs(spark, base_dir):
+    """Search rows whose title, author or feed copy differs from the article."""
+    return links.stale_copies(_articles(spark, base_dir), _docs(spark, base_dir))
+
+
 def orphan_search_docs(spark, base_dir):
     """Search rows no article points at."""
     return links.orphans(_articles(spark, base_dir), _docs(spark, base_dir))

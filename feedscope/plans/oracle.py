@@ -22,6 +22,7 @@ def statements() -> dict[str, str]:
         "match_counts_by_feed": q.MATCH_COUNTS_CLIMATE_SQL,
         "unsearchable_articles": q.UNSEARCHABLE_ARTICLES_SQL,
         "orphan_search_docs": q.ORPHAN_SEARCH_DOCS_SQL,
+        "stale_search_docs": q.STALE_SEARCH_DOCS_SQL,
         "fetch_missing_ids": q.FETCH_MISSING_IDS_SQL,
         "tokenize_docs": q.TOKENIZE_DOCS_SQL,
         "build_postings": q.POSTINGS_SQL,
