@@ -2,10 +2,29 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+@lru_cache(maxsize=256)
+def _build(context: int, builder, args: tuple) -> Column:
+    return builder(*args)
+
+
+def cached_column(builder, *args) -> Column:
+    """``builder(*args)``, built once per Spark context and argument tuple.
+
+    Large expressions (snippets, match predicates) take hundreds of calls
+    into the JVM to assemble; an unresolved Column can be reused by any
+    number of queries, so repeated searches skip that work. ``args`` must
+    be hashable.
+    """
+    return _build(id(SparkContext._active_spark_context), builder, args)
+
+
 
 def utc_text(seconds: Column) -> Column:
     """Unix seconds as ``YYYY-MM-DD HH:MM:SS`` in UTC; NULL stays NULL.

@@ -22,6 +22,7 @@ from typing import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .columns import cached_column
 from .text import LEADING_SEPARATOR, PIECE_PATTERN, tokens
 
 
@@ -40,12 +41,23 @@ def _hits(toks: Column, phrases: Sequence) -> Column:
     return F.flatten(F.array(*parts))
 
 
-def snippet(body: Column, phrases: Sequence, width: int = 32) -> Column:
+def snippet(body: Column | str, phrases: Sequence, width: int = 32) -> Column:
     """Excerpt of up to ``width`` body tokens around the hits of ``phrases``.
 
     ``phrases`` are :class:`feedscope.operators.match.Phrase` objects (see
-    ``Match.hit_phrases``). NULL or empty bodies give ``''``.
+    ``Match.hit_phrases``). NULL or empty bodies give ``''``. With the body
+    given as a column name the expression is built once and reused.
     """
+    if isinstance(body, str):
+        return cached_column(_snippet_of_name, body, tuple(phrases), width)
+    return _snippet(body, phrases, width)
+
+
+def _snippet_of_name(name: str, phrases: tuple, width: int) -> Column:
+    return _snippet(F.col(name), phrases, width)
+
+
+def _snippet(body: Column, phrases: Sequence, width: int) -> Column:
     toks = tokens(body)
     pieces = F.coalesce(
         F.regexp_extract_all(body, F.lit(PIECE_PATTERN), 0), F.array().cast("array<string>")

@@ -29,6 +29,7 @@ from typing import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import cached_column
 from ..functions.text import padded, tokenize_text, tokens
 from ..sources.schema import SEARCH_FIELDS
 from ..sources.tables import spread
@@ -389,7 +390,7 @@ def in_fields(op: Match, fields: Iterable[str] | None = None, exclude: Iterable[
 # -- evaluation over search documents ----------------------------------------
 
 
-def token_columns(docs: DataFrame, fields: Iterable[str], tokenized: bool = False) -> dict[str, Column]:
+def token_columns(docs: DataFrame | None, fields: Iterable[str], tokenized: bool = False) -> dict[str, Column]:
     """Token arrays per field: stored ``<field>_tokens`` columns or computed."""
     if tokenized:
         return {f: F.col(f"{f}_tokens") for f in fields}
@@ -403,10 +404,14 @@ def selects(match: Match, docs: DataFrame, tokenized: bool = False) -> Column:
     predicate uses a field; wrapping the token arrays in a one-element array
     and testing it with ``exists`` binds them to a lambda variable instead.
     """
+    return cached_column(_bound_predicate, match, tokenized)
+
+
+def _bound_predicate(match: Match, tokenized: bool) -> Column:
     used = [f for f in SEARCH_FIELDS if f in match.fields_used()]
     if not used:
         return F.lit(False)
-    cols = token_columns(docs, used, tokenized)
+    cols = token_columns(None, used, tokenized)
     packed = F.array(F.struct(*[cols[f].alias(f) for f in used]))
     return F.coalesce(
         F.exists(packed, lambda r: match.predicate({f: r[f] for f in used})), F.lit(False)

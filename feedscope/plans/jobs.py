@@ -227,7 +227,7 @@ def snippets(spark, base_dir, match=None):
     match = match or any_of(term("climate"), phrase("of the"))
     docs = tables.spread(_docs(spark, base_dir))
     selected = docs.where(selects(match, docs))
-    return selected.select("search_id", snippet(F.col("body"), match.hit_phrases()).alias("snippet"))
+    return selected.select("search_id", snippet("body", tuple(match.hit_phrases())).alias("snippet"))
 
 
 def build_postings(spark, base_dir):

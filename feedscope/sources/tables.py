@@ -13,16 +13,9 @@ from . import schema
 
 
 def _read(spark: SparkSession, path: str, struct, fmt: str) -> DataFrame:
-    reader = spark.read.format(fmt)
-    if fmt != "parquet":
-        reader = reader.schema(struct)
-        return reader.load(path)
-    # Parquet carries its own schema; select and cast to the declared one so
-    # a file written with narrower or wider types still reads the same way.
-    df = reader.load(path)
-    return df.select(
-        [df[f.name].cast(f.dataType).alias(f.name) for f in struct.fields]
-    )
+    # The declared schema spares Spark a pass over file footers to infer one,
+    # and makes a file with different column types fail at read time.
+    return spark.read.format(fmt).schema(struct).load(path)
 
 
 def read_articles(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -42,8 +35,10 @@ def read_fetch_ids(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
 
 def read_postings(spark: SparkSession, path: str) -> DataFrame:
     """A postings table written by :func:`feedscope.sources.sinks.write_postings`."""
-    df = spark.read.parquet(path)
-    return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.POSTINGS.fields])
+    # Only the declared columns: a table appended per batch also has a
+    # partition column for the batch folders.
+    df = spark.read.schema(schema.POSTINGS).parquet(path)
+    return df.select([f.name for f in schema.POSTINGS.fields])
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -59,19 +54,37 @@ def library(spark: SparkSession, base_dir: str):
     )
 
 
+def _bytes(text: str) -> int:
+    units = {"b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    text = text.strip().lower().rstrip("b") or "0"
+    if text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(text)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Make sure CPU-heavy text work gets at least one task per core.
 
-    A table stored as a single small file is read by one task; tokenizing or
-    inflating it there would leave the other cores idle. When the scan yields
-    fewer partitions than the cluster's default parallelism, rows are dealt
-    round-robin over that many partitions. Large inputs, which already have
-    many splits, are left as they are (no extra shuffle).
+    A table stored as a few small files is read by a few tasks; tokenizing or
+    inflating it there would leave the other cores idle. When the scanned
+    files are fewer than the cluster's default parallelism and too small to
+    be split that many ways, rows are dealt round-robin over that many
+    partitions. Large inputs, which already yield many splits, are left as
+    they are (no extra shuffle).
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    files = df.inputFiles()
+    if not files or len(files) >= target:
+        return df
+    split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
+    total = 0
+    for f in files:
+        fs, hpath = _filesystem(spark, f)
+        total += fs.getFileStatus(hpath).getLen()
+    if total >= split * target:
+        return df
+    return df.repartition(target)
 
 
 def _filesystem(spark: SparkSession, path: str):
