@@ -193,3 +193,92 @@ STALE_SEARCH_DOCS_SQL = """WITH a AS (
   FROM a JOIN search_docs d ON a.search_id = d.search_id
 )
 SELECT search_id, article_id, stale_fields FROM j WHERE stale_fields <> ''"""
+
+
+# -- searches with snippets -----------------------------------------------------
+
+_PIECE = r"[^\p{L}\p{N}\p{Co}]*[\p{L}\p{N}\p{Co}]+"
+_SEP = r"^([^\p{L}\p{N}\p{Co}]*)"
+
+
+def _fold(expr: str) -> str:
+    return f"lower(translate({expr}, '{_SRC}', '{_DST}'))"
+
+
+def _hits(phrases: list[tuple[str, ...]]) -> str:
+    """List of {p, len, ph} structs: every occurrence of every phrase in tk."""
+    parts = []
+    for j, words in enumerate(phrases):
+        cond = " AND ".join(f"tk[i + {k + 1}] = '{w}'" for k, w in enumerate(words))
+        parts.append(
+            f"list_transform(list_filter(range(len(tk) - {len(words) - 1}), lambda i: {cond}), "
+            f"lambda i: {{'p': i, 'len': {len(words)}, 'ph': {j}}})"
+        )
+    return "list_concat(" + ", ".join(parts) + ")" if len(parts) > 1 else parts[0]
+
+
+def _snippet_select(source: str, phrases: list[tuple[str, ...]]) -> str:
+    """Adds a ``snippet`` column to the rows of ``source`` (which has ``body``)."""
+    start = "greatest(0, least(x.p, n - 32))"
+    inside = f"lambda y: y.p >= {start} AND y.p + y.len - 1 <= {start} + 31"
+    hit = "len(list_filter(h, lambda z: {i} >= z.p AND {i} < z.p + z.len)) > 0"
+    piece_sep = f"regexp_extract(pc[i + 1], '{_SEP}', 1)"
+    return f"""s1 AS (
+  SELECT *, coalesce(regexp_extract_all(body, '{_PIECE}'), []) AS pc FROM {source}
+), s2 AS (
+  SELECT *, list_transform(pc, lambda x: {_fold("regexp_extract(x, '[\\p{L}\\p{N}\\p{Co}]+')")}) AS tk FROM s1
+), s3 AS (
+  SELECT *, len(tk) AS n, {_hits(phrases)} AS h FROM s2
+), s4 AS (
+  SELECT *, CASE WHEN len(h) = 0 THEN 0 ELSE list_sort(list_transform(h, lambda x: {{
+      'a': -len(list_distinct(list_transform(list_filter(h, {inside}), lambda y: y.ph))),
+      'b': -len(list_filter(h, {inside})),
+      's': {start}}}))[1].s END AS s FROM s3
+), s5 AS (
+  SELECT *, least(s + 31, n - 1) AS e FROM s4
+), s6 AS (
+  SELECT *, CASE WHEN n = 0 THEN '' ELSE
+    (CASE WHEN s > 0 THEN '...' ELSE '' END)
+    || array_to_string(list_transform(range(s, e + 1), lambda i:
+         (CASE WHEN i = s THEN '' ELSE {piece_sep} END)
+         || (CASE WHEN {hit.format(i="i")} AND (i = s OR NOT {hit.format(i="(i - 1)")}) THEN '[' ELSE '' END)
+         || substr(pc[i + 1], length({piece_sep}) + 1)
+         || (CASE WHEN {hit.format(i="i")} AND (i = e OR NOT {hit.format(i="(i + 1)")}) THEN ']' ELSE '' END)), '')
+    || (CASE WHEN e < n - 1 THEN '...' ELSE '' END) END AS snippet FROM s5
+)"""
+
+
+def _search_sql(cond: str, phrases, status: str = "all", feed: str | None = None, k: int | None = 20) -> str:
+    flag = {"all": "TRUE", "starred": "is_starred = 1", "read": "is_read = 1", "unread": "is_read = 0"}[status]
+    in_feed = "TRUE" if not feed else "feed = '" + feed.replace("'", "''") + "'"
+    limit = "" if k is None else f"LIMIT {k}"
+    return f"""WITH t AS ({_TOKENS}), a AS ({_LIVE}),
+top AS (
+  SELECT * FROM a
+  WHERE a.search_id IN (SELECT search_id FROM t WHERE {cond}) AND {flag} AND {in_feed}
+  ORDER BY published_s DESC NULLS LAST, article_id {limit}
+), src AS (
+  SELECT top.*, d.body FROM top JOIN search_docs d ON d.search_id = top.search_id
+), {_snippet_select("src", phrases)}
+SELECT {_PRESENTED}, snippet FROM s6"""
+
+
+SEARCH_DEFAULT_SQL = _search_sql(_DEFAULT_MATCH, [("climate",), ("thing",), ("change",)])
+SEARCH_THING_IN_HOT_FEED_SQL = _search_sql(_term("thing"), [("thing",)], feed="Morning Ledger Digest")
+STARRED_CLIMATE_OR_THING_THEN_SQL = _search_sql(
+    f"({_term('climate')} OR ({_term('thing')} AND {_term('then')}))",
+    [("climate",), ("thing",), ("then",)], status="starred", k=5,
+)
+THING_BUT_NOT_THEN_SQL = _search_sql(f"{_term('thing')} AND NOT {_term('then')}", [("thing",)], k=5)
+STARRED_THING_BUT_NOT_THEN_SQL = _search_sql(
+    f"{_term('thing')} AND NOT {_term('then')}", [("thing",)], status="starred", k=5
+)
+PHRASE_OF_THE_TOP5_SQL = _search_sql(_phrase("of the"), [("of", "the")], k=5)
+
+# Snippets of every search row matching climate OR "of the".
+SNIPPETS_SQL = f"""WITH t AS ({_TOKENS}),
+src AS (
+  SELECT search_id, body FROM search_docs
+  WHERE search_id IN (SELECT search_id FROM t WHERE ({_term('climate')} OR {_phrase('of the')}))
+), {_snippet_select("src", [("climate",), ("of", "the")])}
+SELECT search_id, snippet FROM s6"""

@@ -36,4 +36,13 @@ def statements() -> dict[str, str]:
         "match_near": q.MATCH_NEAR_CLIMATE_CHANGE_SQL,
         "match_in_field": q.MATCH_PHRASE_OF_THE_OUTSIDE_BODY_SQL,
         "match_initial": q.MATCH_INITIAL_THE_SQL,
+        "search_articles": q.SEARCH_DEFAULT_SQL,
+        "search_articles_indexed": q.SEARCH_DEFAULT_SQL,
+        "export_search_json": q.SEARCH_DEFAULT_SQL,
+        "search_by_feed": q.SEARCH_THING_IN_HOT_FEED_SQL,
+        "starred_any_search": q.STARRED_CLIMATE_OR_THING_THEN_SQL,
+        "search_but_not": q.THING_BUT_NOT_THEN_SQL,
+        "starred_but_not_newest_five": q.STARRED_THING_BUT_NOT_THEN_SQL,
+        "phrase_search": q.PHRASE_OF_THE_TOP5_SQL,
+        "snippets": q.SNIPPETS_SQL,
     }
