@@ -16,9 +16,15 @@ from ..sources.schema import SEARCH_FIELDS
 from ..sources.tables import spread
 
 
-def tokenize(docs: DataFrame, fields=SEARCH_FIELDS) -> DataFrame:
-    """``search_id`` and one folded token array ``<field>_tokens`` per field."""
-    return spread(docs).select("search_id", *[tokens(F.col(f)).alias(f"{f}_tokens") for f in fields])
+def tokenize(docs: DataFrame, fields=SEARCH_FIELDS, keep_text: bool = False) -> DataFrame:
+    """``search_id`` and one folded token array ``<field>_tokens`` per field.
+
+    With ``keep_text`` the original columns stay too; such a stored table
+    can be passed to ``search(..., tokenized=True)``, which then matches on
+    the stored tokens instead of tokenizing on every query.
+    """
+    keep = docs.columns if keep_text else ["search_id"]
+    return spread(docs).select(*keep, *[tokens(F.col(f)).alias(f"{f}_tokens") for f in fields])
 
 
 def token_rows(docs: DataFrame, fields=SEARCH_FIELDS) -> DataFrame:

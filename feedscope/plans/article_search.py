@@ -158,7 +158,8 @@ def top_feeds(articles: DataFrame, k: int | None = 20) -> DataFrame:
     counts = feed_counts(articles)
     order = [F.col("article_count").desc(), F.col("feed").asc()]
     top = counts.orderBy(*order).limit(k) if k is not None else counts
-    ranked = numbered(top.select("feed", "article_count", "unread_count"), order, "rank", k is not None)
+    small = k is not None and k <= BROADCAST_ROWS
+    ranked = numbered(top.select("feed", "article_count", "unread_count"), order, "rank", small)
     return ranked.orderBy("rank")
 
 
@@ -170,8 +171,8 @@ def result_count(rows: DataFrame) -> DataFrame:
 def numbered(df: DataFrame, order: list, name: str, bounded: bool) -> DataFrame:
     """``df`` sorted by ``order`` with a 1-based ``name`` column in front.
 
-    A bounded input (a top-k result) is numbered with a window; an unbounded
-    one through the sorted RDD's ``zipWithIndex``, which numbers each
+    A small bounded input (a top-k result, k <= BROADCAST_ROWS) is numbered
+    with a window over one partition; anything else through the sorted RDD's ``zipWithIndex``, which numbers each
     partition in place instead of moving all rows into one task.
     """
     if bounded:

@@ -294,7 +294,7 @@ def stats_record(spark, base_dir):
 def search_digest(spark, base_dir, match=None, status="all", feed=None, k=20):
     """One short text entry per search hit, numbered in result order."""
     hits = search_articles(spark, base_dir, match, status, feed, k)
-    return reports.digest(hits, bounded=k is not None)
+    return reports.digest(hits, bounded=k is not None and k <= plans.BROADCAST_ROWS)
 
 
 # -- content and fetch ----------------------------------------------------------------

@@ -134,3 +134,11 @@ def test_scan_equals_index_on_random_corpus(spark):
     for _ in range(25):
         m = _build(rng)
         assert ids(scan_ids(corpus, m)) == ids(index_ids(idx, m)), m
+
+
+def test_stored_tokens_give_the_same_search(spark, docs):
+    from feedscope.operators.postings import tokenize
+
+    stored = tokenize(docs, keep_text=True).cache()
+    for m in [term("climate"), phrase("climate change"), but_not(term("python"), term("django")), near("a", "climate", distance=13)]:
+        assert ids(scan_ids(stored, m, tokenized=True)) == ids(scan_ids(docs, m))
