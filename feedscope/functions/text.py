@@ -53,16 +53,30 @@ def accent_table() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
+# Text between tokens.
+SEPARATOR_PATTERN = r"[^\p{L}\p{N}\p{Co}]+"
+
+
 def fold(col: Column) -> Column:
-    """Remove Latin diacritics, then lower-case (one character to one)."""
+    """Remove Latin diacritics, then lower-case (one character to one).
+
+    Pure-ASCII values (byte length equal to character length) skip the
+    accent table, which is the costlier half of folding.
+    """
     src, dst = accent_table()
-    return F.lower(F.translate(col, src, dst))
+    ascii_only = F.octet_length(col) == F.length(col)
+    return F.lower(F.when(ascii_only, col).otherwise(F.translate(col, src, dst)))
 
 
 def tokens(col: Column) -> Column:
-    """Folded tokens of a text column; NULL or empty text gives ``[]``."""
+    """Folded tokens of a text column; NULL or empty text gives ``[]``.
+
+    Splitting on separator runs (dropping the empty strings at the ends)
+    yields exactly the maximal token runs, and is cheaper than extracting
+    every match of the token pattern.
+    """
     return F.coalesce(
-        F.regexp_extract_all(fold(col), F.lit(TOKEN_PATTERN), 0),
+        F.array_remove(F.split(fold(col), SEPARATOR_PATTERN), ""),
         F.array().cast("array<string>"),
     )
 
