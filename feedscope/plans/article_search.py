@@ -116,10 +116,6 @@ def search(
     # The k returned rows are the broadcast (build) side when k is small;
     # every returned row has its search row, so the joins are inner joins.
     joined = bodies.join(bounded(top, k), "search_id")
-    if k is not None:
-        # Deal the k rows over the cores: their snippets (and pages) are the
-        # expensive part, and the join leaves them all in one task.
-        joined = joined.repartition(min(k, articles.sparkSession.sparkContext.defaultParallelism))
     extra = []
     if with_content:
         # Pages are inflated for the returned rows only.
@@ -127,6 +123,10 @@ def search(
         joined = distinct_articles(pages.join(bounded(joined, k), "article_id"))
         content, source = choose_content(blob_text(F.col("html_zlib")), F.col("summary"))
         extra = [content.alias("content"), source.alias("content_source")]
+    if k is not None:
+        # Deal the k rows over the cores: their snippets (and pages) are the
+        # expensive part, and the joins can leave them all in one task.
+        joined = joined.repartition(min(k, articles.sparkSession.sparkContext.defaultParallelism))
     out = joined.select(
         *_presented(joined), snippet("body", tuple(phrases)).alias("snippet"), *extra, "published_s"
     )

@@ -75,3 +75,17 @@ def test_fetch(spark, folder):
     reqs = read_fetch_ids(spark, table_path(folder, "fetch_ids"))
     got = {r.article_id: tuple(r) for r in lookup.fetch(arts, reqs).collect()}
     assert got == want
+
+
+def test_search_with_content(spark, folder):
+    from feedscope.operators.match import any_of, term
+    from feedscope.plans.article_search import search
+    from feedscope.plans.reports import search_with_content
+    from feedscope.sources import library
+
+    rows = {a["article_id"]: a for a in pq.read_table(f"{folder}/articles.parquet").to_pylist()}
+    articles, docs = library(spark, folder)
+    match = any_of(term("climate"), term("thing"))
+    hits = [tuple(r) for r in search(articles, docs, match, k=15).collect()]
+    got = [tuple(r) for r in search_with_content(articles, docs, match, k=15).collect()]
+    assert got == [h + resolved(rows[h[0]]) for h in hits]
