@@ -122,9 +122,9 @@ class Phrase(Match):
 
         if self.initial:
             return F.when(at(F.lit(0)), F.array(F.lit(0))).otherwise(_empty_ints())
-        return F.when(
-            F.size(t) >= n, F.filter(F.sequence(F.lit(0), F.size(t) - n), at)
-        ).otherwise(_empty_ints())
+        # Walk the tokens once with their index; positions that do not start
+        # the phrase become NULL and are dropped.
+        return F.array_compact(F.transform(t, lambda x, i: F.when(at(i), i)))
 
     def predicate(self, toks: Mapping[str, Column]) -> Column:
         return _or(self.field_predicate(toks[f]) for f in self.fields)
@@ -223,7 +223,12 @@ class Near(Match):
     def _field_predicate(self, t: Column) -> Column:
         quick = _and(p.field_predicate(t) for p in self.phrases)
         lengths = [len(p.toks) for p in self.phrases]
-        return quick & _near_ok([p.starts(t) for p in self.phrases], lengths, self.distance)
+        names = [f"s{i}" for i in range(len(self.phrases))]
+        # Bind each phrase's start positions once; inside the nested checks
+        # they would otherwise be recomputed for every outer occurrence.
+        packed = F.array(F.struct(*[p.starts(t).alias(n) for p, n in zip(self.phrases, names)]))
+        close = F.exists(packed, lambda r: _near_ok([r[n] for n in names], lengths, self.distance))
+        return quick & close
 
     def predicate(self, toks: Mapping[str, Column]) -> Column:
         if not self._live():
