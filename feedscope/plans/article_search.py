@@ -98,13 +98,16 @@ def search(
     tokenized: bool = False,
     with_snippet: bool = True,
     with_content: bool = False,
+    store=None,
 ) -> DataFrame:
     """Newest-first keyword search over live articles.
 
     Returns the columns of :data:`SEARCH_COLUMNS`, ordered by publication
     time (NULL last) and then ``article_id``. ``k=None`` returns every match.
     Pass ``postings`` (see :func:`feedscope.operators.postings.postings`) to
-    answer the match from the index instead of scanning ``docs``.
+    answer the match from the index instead of scanning ``docs``, and a
+    :class:`feedscope.operators.docstore.DocStore` as ``store`` to read the
+    bodies of the returned rows from it instead of from ``docs``.
     """
     check_limit(k)
     found = matching_articles(articles, docs, match, status, feed, postings, tokenized)
@@ -115,7 +118,10 @@ def search(
     bodies = docs.select("search_id", "body")
     # The k returned rows are the broadcast (build) side when k is small;
     # every returned row has its search row, so the joins are inner joins.
-    joined = bodies.join(bounded(top, k), "search_id")
+    if store is not None:
+        joined = store.bodies_of(top, broadcast_hits=k is not None and k <= BROADCAST_ROWS)
+    else:
+        joined = bodies.join(bounded(top, k), "search_id")
     extra = []
     if with_content:
         # Pages are inflated for the returned rows only.

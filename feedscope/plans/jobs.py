@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.snippet import snippet
 from ..operators import aggregates, content, links, lookup, records
+from ..operators.docstore import DocStore, bucket_count, read_store, write_store
 from ..operators import postings as index
 from ..operators.match import (
     Match,
@@ -87,12 +88,32 @@ def postings_table(spark, base_dir, rebuild: bool = False) -> DataFrame:
     return tables.read_postings(spark, path)
 
 
+def document_store(spark, base_dir, rebuild: bool = False) -> DocStore:
+    """The bucketed document store of ``base_dir``'s search bodies.
+
+    Like the postings, it is kept under a fingerprint of the search table
+    and rebuilt only when that table changes (or a build did not finish).
+    """
+    docs_path = tables.table_path(base_dir, "search_docs")
+    path = output_dir(spark, f"docstore/{tables.fingerprint(spark, docs_path)}", base_dir)
+    buckets = bucket_count(tables.total_bytes(spark, docs_path))
+    if rebuild or not tables.exists(spark, f"{path}/_SUCCESS"):
+        write_store(_docs(spark, base_dir), path, buckets)
+    return read_store(spark, path, buckets)
+
+
 def search_articles_indexed(spark, base_dir, match=None, status="all", feed=None, k=20):
-    """The same search answered from the written postings table."""
+    """The same search answered from the written postings table.
+
+    Match ids come from the postings; the bodies of the returned rows (for
+    their snippets) come from the bucketed document store, so no query
+    reads the full text.
+    """
     post = postings_table(spark, base_dir)
+    store = document_store(spark, base_dir)
     return plans.search(
         _articles(spark, base_dir), _docs(spark, base_dir), match or default_match(),
-        status, feed, k, postings=post,
+        status, feed, k, postings=post, store=store,
     )
 
 

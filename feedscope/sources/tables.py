@@ -119,3 +119,9 @@ def fingerprint(spark: SparkSession, path: str) -> str:
         st = files.next()
         parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
     return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path`` (a file or a folder tree)."""
+    fs, hpath = _filesystem(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())

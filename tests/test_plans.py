@@ -34,3 +34,21 @@ def test_index_lookup_reaches_the_parquet_scan(spark, lib, tmp_path):
     post = tables.read_postings(spark, path)
     df = term("climate").ids(post)
     assert "EqualTo(term,climate)" in plan(df)
+
+
+def test_indexed_search_reads_neither_text_nor_all_buckets(spark, lib, tmp_path):
+    from feedscope.operators.docstore import read_store, write_store
+    from feedscope.operators.match import any_of
+
+    arts, docs = lib
+    post_path, store_path = str(tmp_path / "p"), str(tmp_path / "s")
+    sinks.write_postings(postings(docs), post_path)
+    write_store(docs, store_path, 16)
+    df = search(
+        arts, docs, any_of(term("climate"), term("thing")), k=5,
+        postings=tables.read_postings(spark, post_path), store=read_store(spark, store_path, 16),
+    )
+    df.collect()
+    text = plan(df)
+    assert "dynamicpruningexpression" in text
+    assert "search_docs.parquet" not in text

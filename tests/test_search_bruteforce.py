@@ -150,7 +150,16 @@ def test_indexed_search_matches_brute_force(spark, data_root, tmp_path_factory,
     base = os.path.join(data_root, "odd")
     make, params = CASES[case]
     articles, docs = library(spark, base)
+    from feedscope.operators.docstore import read_store, write_store
+
     path = str(tmp_path_factory.mktemp("postings") / "p")
     write_postings(postings(docs), path)
-    got = [tuple(r) for r in search(articles, docs, make(), postings=read_postings(spark, path), **params).collect()]
+    store_path = str(tmp_path_factory.mktemp("store") / "s")
+    write_store(docs, store_path, 8)
+    got = [
+        tuple(r)
+        for r in search(
+            articles, docs, make(), postings=read_postings(spark, path), store=read_store(spark, store_path, 8), **params
+        ).collect()
+    ]
     assert got == brute_search(base, make(), **params)
