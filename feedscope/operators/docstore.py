@@ -1,10 +1,12 @@
-"""A document store: search bodies laid out for fetching a few rows by id.
+"""Bucketed stores: large columns laid out for fetching a few rows by key.
 
-Search needs the original body of only the k rows it returns (for their
-snippets). Joining those rows to the full-text table would read the whole
-body column. The store is partitioned into folders by a hash bucket of
-``search_id``; joining the broadcast k rows on (bucket, search_id) lets
+Search needs the original body (for snippets) or the stored page (for full
+content) of only the k rows it returns. Joining those rows to the whole
+table would read the whole column. A store is partitioned into folders by
+a hash bucket of its key; joining the broadcast k rows on (bucket, key) lets
 Spark's dynamic partition pruning read only the buckets that hold them.
+The document store keys bodies by ``search_id``; the page store keys pages
+by ``article_id``.
 """
 
 from __future__ import annotations
@@ -30,31 +32,38 @@ def bucket_of(search_id: Column, buckets: int) -> Column:
 
 @dataclass(frozen=True)
 class DocStore:
-    """A written store and the bucket count it was written with."""
+    """A written store, the bucket count it was written with and its key."""
 
     rows: DataFrame
     buckets: int
+    key: str = "search_id"
 
-    def bodies_of(self, hits: DataFrame, broadcast_hits: bool = True) -> DataFrame:
-        """``hits`` joined to their ``body`` through the bucketed store."""
-        keyed = hits.withColumn("bucket", bucket_of(F.col("search_id"), self.buckets))
+    def join_to(self, hits: DataFrame, broadcast_hits: bool = True) -> DataFrame:
+        """``hits`` joined to their stored columns through the buckets."""
+        keyed = hits.withColumn("bucket", bucket_of(F.col(self.key), self.buckets))
         side = F.broadcast(keyed) if broadcast_hits else keyed
-        return self.rows.join(side, ["bucket", "search_id"]).drop("bucket")
+        return self.rows.join(side, ["bucket", self.key]).drop("bucket")
+
+    def bodies_of(self, hits: DataFrame, broadcast_hits: bool = True) -> DataFrame:
+        return self.join_to(hits, broadcast_hits)
 
 
-def store_rows(docs: DataFrame, buckets: int) -> DataFrame:
-    """``search_id, body, bucket`` arranged one bucket per write task."""
+def store_rows(df: DataFrame, buckets: int, key: str = "search_id", columns=("body",)) -> DataFrame:
+    """``key, columns..., bucket`` arranged one bucket per write task."""
     return (
-        docs.select("search_id", "body", bucket_of(F.col("search_id"), buckets).alias("bucket"))
+        df.select(key, *columns, bucket_of(F.col(key), buckets).alias("bucket"))
         .repartition(buckets, "bucket")
-        .sortWithinPartitions("bucket", "search_id")
+        .sortWithinPartitions("bucket", key)
     )
 
 
-def write_store(docs: DataFrame, path: str, buckets: int) -> None:
-    """Write the store under ``path`` (one folder per bucket)."""
+def write_store(df: DataFrame, path: str, buckets: int, key: str = "search_id", columns=("body",)) -> None:
+    """Write a store of ``columns`` by ``key`` under ``path`` (one folder per bucket).
+
+    ``df`` must hold one row per key (de-duplicate copies first).
+    """
     (
-        store_rows(docs, buckets)
+        store_rows(df, buckets, key, columns)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", 1_000_000)
         .partitionBy("bucket")
@@ -62,6 +71,19 @@ def write_store(docs: DataFrame, path: str, buckets: int) -> None:
     )
 
 
-def read_store(spark, path: str, buckets: int) -> DocStore:
-    rows = spark.read.schema("search_id bigint, body string, bucket int").parquet(path)
-    return DocStore(rows, buckets)
+def read_store(spark, path: str, buckets: int, key: str = "search_id", schema: str = "search_id bigint, body string") -> DocStore:
+    rows = spark.read.schema(f"{schema}, bucket int").parquet(path)
+    return DocStore(rows, buckets, key)
+
+
+PAGE_SCHEMA = "article_id string, html_zlib binary"
+
+
+def write_page_store(articles: DataFrame, path: str, buckets: int) -> None:
+    """Store each article's page once, bucketed by ``article_id``."""
+    pages = articles.select("article_id", "html_zlib").distinct()
+    write_store(pages, path, buckets, key="article_id", columns=("html_zlib",))
+
+
+def read_page_store(spark, path: str, buckets: int) -> DocStore:
+    return read_store(spark, path, buckets, key="article_id", schema=PAGE_SCHEMA)

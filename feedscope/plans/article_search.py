@@ -99,6 +99,7 @@ def search(
     with_snippet: bool = True,
     with_content: bool = False,
     store=None,
+    pages=None,
 ) -> DataFrame:
     """Newest-first keyword search over live articles.
 
@@ -107,7 +108,8 @@ def search(
     Pass ``postings`` (see :func:`feedscope.operators.postings.postings`) to
     answer the match from the index instead of scanning ``docs``, and a
     :class:`feedscope.operators.docstore.DocStore` as ``store`` to read the
-    bodies of the returned rows from it instead of from ``docs``.
+    bodies of the returned rows from it instead of from ``docs``; likewise
+    a page store as ``pages`` serves their pages when ``with_content``.
     """
     check_limit(k)
     found = matching_articles(articles, docs, match, status, feed, postings, tokenized)
@@ -125,8 +127,11 @@ def search(
     extra = []
     if with_content:
         # Pages are inflated for the returned rows only.
-        pages = articles.select("article_id", "html_zlib")
-        joined = distinct_articles(pages.join(bounded(joined, k), "article_id"))
+        if pages is not None:
+            joined = pages.join_to(joined, broadcast_hits=k is not None and k <= BROADCAST_ROWS)
+        else:
+            stored = articles.select("article_id", "html_zlib")
+            joined = distinct_articles(stored.join(bounded(joined, k), "article_id"))
         content, source = choose_content(blob_text(F.col("html_zlib")), F.col("summary"))
         extra = [content.alias("content"), source.alias("content_source")]
     if k is not None:

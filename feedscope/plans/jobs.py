@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 
 from ..functions.snippet import snippet
 from ..operators import aggregates, content, links, lookup, records
-from ..operators.docstore import DocStore, bucket_count, read_store, write_store
+from ..operators.docstore import (
+    DocStore,
+    bucket_count,
+    read_page_store,
+    read_store,
+    write_page_store,
+    write_store,
+)
 from ..operators import postings as index
 from ..operators.match import (
     Match,
@@ -145,10 +152,25 @@ def search_result_count(spark, base_dir, match=None, status="all", feed=None, k=
     return plans.result_count(rows)
 
 
+def page_store(spark, base_dir, rebuild: bool = False) -> DocStore:
+    """Pages bucketed by article id, kept under a fingerprint of the articles."""
+    arts_path = tables.table_path(base_dir, "articles")
+    path = output_dir(spark, f"pagestore/{tables.fingerprint(spark, arts_path)}", base_dir)
+    buckets = bucket_count(tables.total_bytes(spark, arts_path))
+    if rebuild or not tables.exists(spark, f"{path}/_SUCCESS"):
+        write_page_store(_articles(spark, base_dir), path, buckets)
+    return read_page_store(spark, path, buckets)
+
+
 def search_with_content(spark, base_dir, match=None, status="all", feed=None, k=20):
-    """Search results with the full plain text of each hit."""
+    """Search results with the full plain text of each hit.
+
+    The hits' pages come from the page store, so only the buckets holding
+    them are read.
+    """
     return reports.search_with_content(
-        _articles(spark, base_dir), _docs(spark, base_dir), match or term("climate"), status, feed, k
+        _articles(spark, base_dir), _docs(spark, base_dir), match or term("climate"), status, feed, k,
+        pages=page_store(spark, base_dir),
     )
 
 

@@ -19,13 +19,16 @@ def search_with_content(
     feed: str | None = None,
     k: int | None = 20,
     postings: DataFrame | None = None,
+    store=None,
+    pages=None,
 ) -> DataFrame:
     """Search results plus ``content`` and ``content_source`` of each hit.
 
-    Pages are inflated only for the returned rows: the hits (at most k) are
-    semi-joined to the articles before the Python step runs.
+    Pages are inflated only for the returned rows. With a page store (see
+    :mod:`feedscope.operators.docstore`) only the buckets holding those rows
+    are read; otherwise the page column is joined to the hits.
     """
-    return search(articles, docs, match, status, feed, k, postings, with_content=True)
+    return search(articles, docs, match, status, feed, k, postings, with_content=True, store=store, pages=pages)
 
 
 def digest(hits: DataFrame, bounded: bool = True) -> DataFrame:

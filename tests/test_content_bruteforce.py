@@ -87,5 +87,13 @@ def test_search_with_content(spark, folder):
     articles, docs = library(spark, folder)
     match = any_of(term("climate"), term("thing"))
     hits = [tuple(r) for r in search(articles, docs, match, k=15).collect()]
+    want = [h + resolved(rows[h[0]]) for h in hits]
     got = [tuple(r) for r in search_with_content(articles, docs, match, k=15).collect()]
-    assert got == [h + resolved(rows[h[0]]) for h in hits]
+    assert got == want
+    from feedscope.operators.docstore import read_page_store, write_page_store
+
+    path = os.path.join(spark.conf.get("spark.checkpoint.dir"), "pages-" + os.path.basename(folder))
+    write_page_store(articles, path, 8)
+    stored = search_with_content(articles, docs, match, k=15, pages=read_page_store(spark, path, 8))
+    assert [tuple(r) for r in stored.collect()] == want
+    assert "dynamicpruningexpression" in stored._jdf.queryExecution().executedPlan().toString()
