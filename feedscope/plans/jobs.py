@@ -95,15 +95,24 @@ def postings_table(spark, base_dir, rebuild: bool = False) -> DataFrame:
     return tables.read_postings(spark, path)
 
 
-def document_store(spark, base_dir, rebuild: bool = False) -> DocStore:
+# Below this many stored bytes, reading a whole column is cheaper than the
+# listing and pruning work of a bucketed store, so jobs use no store.
+STORE_MIN_BYTES = 256 << 20
+
+
+def document_store(spark, base_dir, rebuild: bool = False, min_bytes: int = STORE_MIN_BYTES) -> DocStore | None:
     """The bucketed document store of ``base_dir``'s search bodies.
 
     Like the postings, it is kept under a fingerprint of the search table
     and rebuilt only when that table changes (or a build did not finish).
+    ``None`` when the search table is smaller than ``min_bytes``.
     """
     docs_path = tables.table_path(base_dir, "search_docs")
+    size = tables.total_bytes(spark, docs_path)
+    if size < min_bytes:
+        return None
     path = output_dir(spark, f"docstore/{tables.fingerprint(spark, docs_path)}", base_dir)
-    buckets = bucket_count(tables.total_bytes(spark, docs_path))
+    buckets = bucket_count(size)
     if rebuild or not tables.exists(spark, f"{path}/_SUCCESS"):
         write_store(_docs(spark, base_dir), path, buckets)
     return read_store(spark, path, buckets)
@@ -112,9 +121,9 @@ def document_store(spark, base_dir, rebuild: bool = False) -> DocStore:
 def search_articles_indexed(spark, base_dir, match=None, status="all", feed=None, k=20):
     """The same search answered from the written postings table.
 
-    Match ids come from the postings; the bodies of the returned rows (for
-    their snippets) come from the bucketed document store, so no query
-    reads the full text.
+    Match ids come from the postings; on a large library the bodies of the
+    returned rows (for their snippets) come from the bucketed document
+    store, so the query does not read the full text.
     """
     post = postings_table(spark, base_dir)
     store = document_store(spark, base_dir)
@@ -152,11 +161,17 @@ def search_result_count(spark, base_dir, match=None, status="all", feed=None, k=
     return plans.result_count(rows)
 
 
-def page_store(spark, base_dir, rebuild: bool = False) -> DocStore:
-    """Pages bucketed by article id, kept under a fingerprint of the articles."""
+def page_store(spark, base_dir, rebuild: bool = False, min_bytes: int = STORE_MIN_BYTES) -> DocStore | None:
+    """Pages bucketed by article id, kept under a fingerprint of the articles.
+
+    ``None`` when the articles table is smaller than ``min_bytes``.
+    """
     arts_path = tables.table_path(base_dir, "articles")
+    size = tables.total_bytes(spark, arts_path)
+    if size < min_bytes:
+        return None
     path = output_dir(spark, f"pagestore/{tables.fingerprint(spark, arts_path)}", base_dir)
-    buckets = bucket_count(tables.total_bytes(spark, arts_path))
+    buckets = bucket_count(size)
     if rebuild or not tables.exists(spark, f"{path}/_SUCCESS"):
         write_page_store(_articles(spark, base_dir), path, buckets)
     return read_page_store(spark, path, buckets)
@@ -165,8 +180,8 @@ def page_store(spark, base_dir, rebuild: bool = False) -> DocStore:
 def search_with_content(spark, base_dir, match=None, status="all", feed=None, k=20):
     """Search results with the full plain text of each hit.
 
-    The hits' pages come from the page store, so only the buckets holding
-    them are read.
+    On a large library the hits' pages come from the page store, so only
+    the buckets holding them are read.
     """
     return reports.search_with_content(
         _articles(spark, base_dir), _docs(spark, base_dir), match or term("climate"), status, feed, k,

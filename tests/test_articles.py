@@ -126,3 +126,13 @@ def test_approx_feed_count_error(spark):
     row = library_stats_approx(arts).first()
     assert row.total_articles == 200_000
     assert abs(row.approx_total_feeds - 200_000) / 200_000 <= 0.05
+
+
+def test_jobs_use_stores_above_a_size(spark, sf001):
+    from feedscope.plans import jobs
+
+    assert jobs.document_store(spark, sf001) is None
+    store = jobs.document_store(spark, sf001, min_bytes=0)
+    assert store is not None and store.rows.count() > 0
+    pages = jobs.page_store(spark, sf001, min_bytes=0)
+    assert pages is not None and pages.key == "article_id"
