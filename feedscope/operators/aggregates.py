@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import utc_text
 from .filters import distinct_articles, live
 
 
@@ -65,3 +66,22 @@ def library_stats_approx(articles: DataFrame, rsd: float = 0.02) -> DataFrame:
         *_stats_columns(),
         F.approx_count_distinct("feed", rsd).cast("double").alias("approx_total_feeds"),
     )
+
+
+def feed_activity(articles: DataFrame) -> DataFrame:
+    """Per feed and month of publication (UTC, ``YYYY-MM``): live articles,
+    read and unread. Shows feeds that went quiet or flood the library.
+
+    Feeds compare exactly; NULL and empty feeds and articles without a
+    publication time are left out. Copies count once.
+    """
+    rows = live(articles).where(
+        F.col("feed").isNotNull() & (F.col("feed") != "") & F.col("published_s").isNotNull()
+    )
+    rows = distinct_articles(rows.select("article_id", "feed", "published_s", "is_read"))
+    month = F.substring(utc_text(F.col("published_s")), 1, 7)
+    return rows.groupBy("feed", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("articles"),
+        F.count_if(F.col("is_read") == 1).cast("bigint").alias("read_articles"),
+        F.count_if(F.col("is_read") == 0).cast("bigint").alias("unread_articles"),
+    )

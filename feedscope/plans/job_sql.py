@@ -282,3 +282,11 @@ src AS (
   WHERE search_id IN (SELECT search_id FROM t WHERE ({_term('climate')} OR {_phrase('of the')}))
 ), {_snippet_select("src", [("climate",), ("of", "the")])}
 SELECT search_id, snippet FROM s6"""
+
+FEED_ACTIVITY_SQL = f"""WITH a AS ({_LIVE})
+SELECT feed, strftime(make_timestamp(published_s * 1000000), '%Y-%m') AS month,
+       CAST(count(*) AS BIGINT) AS articles,
+       CAST(count(*) FILTER (WHERE is_read = 1) AS BIGINT) AS read_articles,
+       CAST(count(*) FILTER (WHERE is_read = 0) AS BIGINT) AS unread_articles
+FROM a WHERE feed IS NOT NULL AND feed <> '' AND published_s IS NOT NULL
+GROUP BY ALL"""

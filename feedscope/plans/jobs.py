@@ -306,6 +306,11 @@ def top_feeds(spark, base_dir, k=20):
     return plans.top_feeds(_articles(spark, base_dir), k)
 
 
+def feed_activity(spark, base_dir):
+    """Live articles, read and unread per feed and month of publication."""
+    return aggregates.feed_activity(_articles(spark, base_dir))
+
+
 def library_stats(spark, base_dir):
     """One row of whole-library statistics over live articles."""
     return aggregates.library_stats(_articles(spark, base_dir))

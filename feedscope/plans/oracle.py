@@ -8,6 +8,7 @@ from . import job_sql as q
 def statements() -> dict[str, str]:
     return {
         "feed_counts": q.FEED_COUNTS_SQL,
+        "feed_activity": q.FEED_ACTIVITY_SQL,
         "feed_counts_stream": q.FEED_COUNTS_SQL,
         "library_stats": q.LIBRARY_STATS_SQL,
         "library_stats_stream": q.LIBRARY_STATS_SQL,

@@ -136,3 +136,20 @@ def test_jobs_use_stores_above_a_size(spark, sf001):
     assert store is not None and store.rows.count() > 0
     pages = jobs.page_store(spark, sf001, min_bytes=0)
     assert pages is not None and pages.key == "article_id"
+
+
+def test_feed_activity_months(spark):
+    from feedscope.operators.aggregates import feed_activity
+
+    jan, feb = 1704067200, 1706745600  # 2024-01-01 and 2024-02-01, UTC
+    arts = make_articles(spark, [
+        {"article_id": "a", "feed": "F", "published_s": jan, "is_read": 1},
+        {"article_id": "a", "feed": "F", "published_s": jan, "is_read": 1},
+        {"article_id": "b", "feed": "F", "published_s": jan + 5, "is_read": None},
+        {"article_id": "c", "feed": "F", "published_s": feb, "is_read": 0},
+        {"article_id": "d", "feed": "", "published_s": feb},
+        {"article_id": "e", "feed": "F", "published_s": None},
+        {"article_id": "f", "feed": "F", "published_s": feb, "is_archived": 1},
+    ])
+    got = sorted(tuple(r) for r in feed_activity(arts).collect())
+    assert got == [("F", "2024-01", 2, 1, 0), ("F", "2024-02", 1, 0, 1)]
