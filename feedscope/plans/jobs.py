@@ -43,7 +43,7 @@ from ..operators.match import (
     starts_with,
     term,
 )
-from ..sources import sinks, tables
+from ..sources import schema, sinks, tables
 from . import reports
 from . import article_search as plans
 
@@ -66,6 +66,20 @@ def output_dir(spark: SparkSession, job: str, base_dir: str) -> str:
     return sinks.shared_dir(spark, f"{job}/{key}")
 
 
+def token_table(spark, base_dir, rebuild: bool = False) -> DataFrame:
+    """Search documents with stored token arrays (see ``tokenize(keep_text=True)``).
+
+    Kept under a fingerprint of the search table like the postings, so
+    repeated scan searches match on stored tokens instead of running the
+    tokenizer over all text on every query.
+    """
+    docs_path = tables.table_path(base_dir, "search_docs")
+    path = output_dir(spark, f"tokens/{tables.fingerprint(spark, docs_path)}", base_dir)
+    if rebuild or not tables.exists(spark, f"{path}/_SUCCESS"):
+        sinks.write_table(index.tokenize(_docs(spark, base_dir), keep_text=True), path)
+    return spark.read.schema(schema.TOKENIZED_DOCS).parquet(path)
+
+
 def default_match() -> Match:
     """``climate OR (thing AND change)``: a word, or two words anywhere."""
     return any_of(term("climate"), all_of(term("thing"), term("change")))
@@ -75,9 +89,14 @@ def default_match() -> Match:
 
 
 def search_articles(spark, base_dir, match=None, status="all", feed=None, k=20):
-    """Newest-first keyword search with status and feed filters (scan form)."""
+    """Newest-first keyword search with status and feed filters.
+
+    The match is evaluated over every search document (scan form), on the
+    stored token arrays of :func:`token_table`.
+    """
     return plans.search(
-        _articles(spark, base_dir), _docs(spark, base_dir), match or default_match(), status, feed, k
+        _articles(spark, base_dir), token_table(spark, base_dir), match or default_match(), status, feed, k,
+        tokenized=True,
     )
 
 
@@ -138,7 +157,8 @@ def search_by_feed(spark, base_dir, feed="Morning Ledger Digest", match=None, st
     if not feed:
         raise ValueError("search_by_feed needs a feed name")
     return plans.search(
-        _articles(spark, base_dir), _docs(spark, base_dir), match or term("thing"), status, feed, k
+        _articles(spark, base_dir), token_table(spark, base_dir), match or term("thing"), status, feed, k,
+        tokenized=True,
     )
 
 
@@ -157,7 +177,10 @@ def search_result_count(spark, base_dir, match=None, status="all", feed=None, k=
     if isinstance(match, str) and match.strip() in ("", "*"):
         rows = plans.recent_reads(arts, status, feed, k)
     else:
-        rows = plans.search(arts, _docs(spark, base_dir), match or default_match(), status, feed, k, with_snippet=False)
+        rows = plans.search(
+            arts, token_table(spark, base_dir), match or default_match(), status, feed, k,
+            tokenized=True, with_snippet=False,
+        )
     return plans.result_count(rows)
 
 
@@ -184,8 +207,8 @@ def search_with_content(spark, base_dir, match=None, status="all", feed=None, k=
     the buckets holding them are read.
     """
     return reports.search_with_content(
-        _articles(spark, base_dir), _docs(spark, base_dir), match or term("climate"), status, feed, k,
-        pages=page_store(spark, base_dir),
+        _articles(spark, base_dir), token_table(spark, base_dir), match or term("climate"), status, feed, k,
+        pages=page_store(spark, base_dir), tokenized=True,
     )
 
 
@@ -219,7 +242,7 @@ def starred_but_not_newest_five(spark, base_dir, a="thing", b="then"):
 def match_counts_by_feed(spark, base_dir, match=None):
     """Matching live articles and unread matches per feed."""
     return reports.match_counts_by_feed(
-        _articles(spark, base_dir), _docs(spark, base_dir), match or term("climate")
+        _articles(spark, base_dir), token_table(spark, base_dir), match or term("climate"), tokenized=True
     )
 
 
@@ -232,7 +255,7 @@ def tokenize_docs(spark, base_dir):
 
 
 def _ids(spark, base_dir, match: Match) -> DataFrame:
-    return scan_ids(_docs(spark, base_dir), match)
+    return scan_ids(token_table(spark, base_dir), match, tokenized=True)
 
 
 def match_term(spark, base_dir, word="climate"):
@@ -283,8 +306,8 @@ def match_initial(spark, base_dir, text="^the"):
 def snippets(spark, base_dir, match=None):
     """Highlighted body excerpt of every search document the match selects."""
     match = match or any_of(term("climate"), phrase("of the"))
-    docs = tables.spread(_docs(spark, base_dir))
-    selected = docs.where(selects(match, docs))
+    docs = tables.spread(token_table(spark, base_dir))
+    selected = docs.where(selects(match, docs, tokenized=True))
     return selected.select("search_id", snippet("body", tuple(match.hit_phrases())).alias("snippet"))
 
 

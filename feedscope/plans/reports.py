@@ -21,6 +21,7 @@ def search_with_content(
     postings: DataFrame | None = None,
     store=None,
     pages=None,
+    tokenized: bool = False,
 ) -> DataFrame:
     """Search results plus ``content`` and ``content_source`` of each hit.
 
@@ -28,7 +29,10 @@ def search_with_content(
     :mod:`feedscope.operators.docstore`) only the buckets holding those rows
     are read; otherwise the page column is joined to the hits.
     """
-    return search(articles, docs, match, status, feed, k, postings, with_content=True, store=store, pages=pages)
+    return search(
+        articles, docs, match, status, feed, k, postings,
+        tokenized=tokenized, with_content=True, store=store, pages=pages,
+    )
 
 
 def digest(hits: DataFrame, bounded: bool = True) -> DataFrame:
@@ -51,9 +55,11 @@ def export_json(hits: DataFrame, path: str) -> DataFrame:
     return hits.sparkSession.read.schema(hits.schema).json(path)
 
 
-def match_counts_by_feed(articles: DataFrame, docs: DataFrame, match: Match, postings: DataFrame | None = None) -> DataFrame:
+def match_counts_by_feed(
+    articles: DataFrame, docs: DataFrame, match: Match, postings: DataFrame | None = None, tokenized: bool = False
+) -> DataFrame:
     """``feed, matching_articles, matching_unread`` per non-empty feed with a match."""
-    found = matching_articles(articles, docs, match, postings=postings)
+    found = matching_articles(articles, docs, match, postings=postings, tokenized=tokenized)
     found = found.where(F.col("feed").isNotNull() & (F.col("feed") != ""))
     return found.groupBy("feed").agg(
         F.count(F.lit(1)).alias("matching_articles"),

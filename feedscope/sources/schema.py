@@ -62,3 +62,9 @@ POSTINGS = StructType(
 
 # The searchable fields of a search document, in their fixed order.
 SEARCH_FIELDS = ("title", "author", "feed", "body")
+
+# Search documents with their stored token arrays, one per field.
+TOKENIZED_DOCS = StructType(
+    SEARCH_DOCS.fields
+    + [StructField(f"{f}_tokens", ArrayType(StringType())) for f in SEARCH_FIELDS]
+)
