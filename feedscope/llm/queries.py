@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedscope.llm import chat, exact_dedup, mixing, packing, token_files
+from feedscope.llm import chat, exact_dedup, mixing, packing, secrets, token_files
 from feedscope.llm.tables import fresh_path, read
 
 
@@ -49,3 +49,8 @@ def token_files_summary(spark: SparkSession, base: str) -> DataFrame:
     path = fresh_path(spark, "token-files")
     token_files.write_tokens(read(spark, base, "documents"), _tokenizer("byte_bpe_50k.json"), path)
     return token_files.token_summary(spark, path)
+
+
+def secret_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Secrets found in every document."""
+    return secrets.scan_secrets(read(spark, base, "documents"))

@@ -1,4 +1,4 @@
-"""Word shingles of whole texts as 64-bit hashes, computed on byte arrays.
+"""Words and word shingles of whole texts as 64-bit hashes, computed on byte arrays.
 
 A text is lower-cased (A-Z only) and cut into words: maximal runs of bytes
 other than space and the control characters 9 to 13. A document's set is the
@@ -11,6 +11,10 @@ per word is a few array operations, whatever the length of the text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import cache
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
@@ -23,18 +27,18 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _MIX = [np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)]
+#: Factors that tell the places of a shingle's words apart.
+_PLACES = [np.uint64(pow(0xD1342543DE82EF95, k + 1, 2**64)) for k in range(16)]
 #: Bytes hashed at once; a longer text is still hashed whole.
-_CHUNK = 1 << 22
+_CHUNK = 1 << 19
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    """base**0 ... base**(n-1) modulo 2**64."""
-    out = np.ones(max(n, 1), dtype=np.uint64)
-    have = 1
-    while have < n:
-        step = min(have, n - have)
-        out[have:have + step] = out[:step] * np.uint64(pow(base, have, 2**64))
-        have += step
+@cache
+def _powers(base: int, log2: int) -> np.ndarray:
+    """base**0, base**1, ... modulo 2**64, 2**log2 of them."""
+    out = np.ones(1, dtype=np.uint64)
+    for k in range(log2):
+        out = np.concatenate((out, out * np.uint64(pow(base, 2**k, 2**64))))
     return out
 
 
@@ -45,69 +49,66 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of every word in data."""
-    space = _SPACE[data]
-    edge = np.flatnonzero(np.diff(np.concatenate(([True], space, [True])).view(np.int8)))
-    starts, ends = edge[::2], edge[1::2]
-    terms = _BYTES[data] * _powers(_BASE, len(data))
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(terms, out=sums[1:])
-    back = _powers(_BASE_INVERSE, len(data) + 1)
-    return starts, mix((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+class Words(NamedTuple):
+    """The words of some consecutive texts."""
+
+    data: np.ndarray  #: bytes of the texts, a space before each
+    starts: np.ndarray  #: place of each word in data
+    ends: np.ndarray
+    hashes: np.ndarray
+    counts: np.ndarray  #: number of words per text
 
 
-def _texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Offsets and bytes of a string column; null texts are empty."""
+def words(column: pa.Array) -> Iterator[Words]:
+    """Words of a string column, some texts at a time; a null text has none."""
     column = column.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     raw = column.buffers()[2]
     data = np.frombuffer(raw, np.uint8) if raw is not None and raw.size else np.zeros(0, np.uint8)
-    return offsets - offsets[0], data[offsets[0]:offsets[-1]]
-
-
-def shingle_sets(column: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct shingles of each text: (offsets, hashes)."""
-    offsets, data = _texts(column)
-    counts, parts, first = [], [], 0
+    first = 0
     while first < len(column):
-        last = int(np.searchsorted(offsets, offsets[first] + _CHUNK, "right")) - 1
-        last = min(max(last, first + 1), len(column))
-        own = offsets[first:last + 1] - offsets[first]
-        count, part = _sets(own, data[offsets[first]:offsets[last]], width)
-        counts.append(count)
-        parts.append(part)
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + _CHUNK, "right")) - 1)
+        last = min(last, len(column))
+        yield _words(offsets[first:last + 1] - offsets[first], data[offsets[first]:offsets[last]])
         first = last
-    bounds = np.zeros(len(column) + 1, dtype=np.int64)
-    if counts:
-        np.cumsum(np.concatenate(counts), out=bounds[1:])
-    return bounds, np.concatenate(parts) if parts else np.zeros(0, np.uint64)
 
 
-def _sets(offsets: np.ndarray, data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    # A separator before each text keeps words from running across texts.
+def _words(offsets: np.ndarray, data: np.ndarray) -> Words:
     n = len(offsets) - 1
-    spaced = np.full(len(data) + n, 32, dtype=np.uint8)
-    keep = np.ones(len(spaced), dtype=bool)
-    keep[offsets[:-1] + np.arange(n)] = False
-    spaced[keep] = data
-    starts, words = _word_hashes(spaced)
-    first = np.searchsorted(starts, offsets[:-1] + np.arange(n))
-    held = np.diff(np.append(first, len(words)))
-    doc = np.repeat(np.arange(n), held)
-    # Texts of at least `width` words have held - width + 1 shingles, shorter ones a single one.
-    place = np.arange(len(words)) - first[doc]
-    valid = place < np.maximum(held - width + 1, 1)[doc]
-    total = np.zeros(len(words) + width, dtype=np.uint64)
-    total[:len(words)] = words
-    value = np.zeros(len(words), dtype=np.uint64)
-    for k in range(width):
-        inside = place + k < held[doc]
-        part = np.where(inside, total[k:k + len(words)], np.uint64(0))
-        value = mix(value + part + np.uint64(k + 1)) if k else part
-    doc, value = doc[valid], value[valid]
-    order = np.lexsort((value, doc)) if n > 1 else np.argsort(value)
-    doc, value = doc[order], value[order]
-    new = np.ones(len(value), dtype=bool)
-    new[1:] = (value[1:] != value[:-1]) | (doc[1:] != doc[:-1])
-    return np.bincount(doc[new], minlength=n), value[new]
+    begins = offsets[:-1] + np.arange(n)
+    spaced = np.insert(data, offsets[:-1], 32)
+    space = _SPACE[spaced]
+    edge = np.flatnonzero(space[1:] != space[:-1]) + 1
+    starts, ends = edge[::2], np.append(edge[1::2], len(spaced)) if len(edge) % 2 else edge[1::2]
+    log2 = int(len(spaced)).bit_length()
+    sums = np.zeros(len(spaced) + 1, dtype=np.uint64)
+    np.cumsum(_BYTES[spaced] * _powers(_BASE, log2)[:len(spaced)], out=sums[1:])
+    back = _powers(_BASE_INVERSE, log2)[starts]
+    hashes = mix((sums[ends] - sums[starts]) * back + (ends - starts).astype(np.uint64))
+    first = np.searchsorted(starts, begins)
+    return Words(spaced, starts, ends, hashes, np.diff(np.append(first, len(starts))))
+
+
+def shingle_sets(column: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct shingles of each text: (offsets, hashes)."""
+    sizes, parts = [np.zeros(1, np.int64)], [np.zeros(0, np.uint64)]
+    for some in words(column):
+        held, count = some.counts, len(some.hashes)
+        padded = np.concatenate((some.hashes, np.zeros(width, np.uint64)))
+        value = sum(padded[k:k + count] * _PLACES[k] for k in range(width))
+        own = np.where(held < width, np.minimum(held, 1), held - width + 1)
+        begins = np.cumsum(held) - held
+        for i in np.flatnonzero((held > 0) & (held < width)):
+            few = some.hashes[begins[i]:begins[i] + held[i]]
+            value[begins[i]] = sum(h * p for h, p in zip(few, _PLACES)) + np.uint64(held[i])
+        place = np.arange(int(own.sum())) + np.repeat(begins - (np.cumsum(own) - own), own)
+        value = mix(value[place])
+        ends = np.cumsum(own)
+        for a, b in zip((ends - own).tolist(), ends.tolist()):
+            value[a:b].sort()
+        new = np.ones(len(value), dtype=bool)
+        new[1:] = value[1:] != value[:-1]
+        new[(ends - own)[own > 0]] = True
+        sizes.append(np.diff(np.concatenate(([0], np.cumsum(new)))[np.concatenate(([0], ends))]))
+        parts.append(value[new])
+    return np.cumsum(np.concatenate(sizes)), np.concatenate(parts)
