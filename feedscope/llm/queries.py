@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedscope.llm import chat, exact_dedup, mixing, packing, secrets, token_files
+from feedscope.llm import chat, exact_dedup, mixing, near_dedup, neighbours, packing, quality, secrets, token_files
 from feedscope.llm.tables import fresh_path, read
 
 
@@ -54,3 +54,20 @@ def token_files_summary(spark: SparkSession, base: str) -> DataFrame:
 def secret_spans(spark: SparkSession, base: str) -> DataFrame:
     """Secrets found in every document."""
     return secrets.scan_secrets(read(spark, base, "documents"))
+
+
+def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Components of documents that share four fifths of their word shingles."""
+    return near_dedup.near_duplicates(read(spark, base, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    return neighbours.nearest(read(spark, base, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_grades(spark: SparkSession, base: str) -> DataFrame:
+    """Expected grade of every document, from a model of the labelled ones."""
+    docs = read(spark, base, "documents")
+    model = quality.fit_ratings(docs, quality.clean_grades(read(spark, base, "labels")), levels=3)
+    return quality.grade_documents(docs, model)

@@ -57,6 +57,16 @@ class Words(NamedTuple):
     ends: np.ndarray
     hashes: np.ndarray
     counts: np.ndarray  #: number of words per text
+    sums: np.ndarray  #: running sums that give the hash of any stretch of data
+
+    def hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of other stretches of data than whole words."""
+        return _hash(self.sums, starts, ends)
+
+
+def _hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    back = _powers(_BASE_INVERSE, int(len(sums)).bit_length())[starts]
+    return mix((sums[ends] - sums[starts]) * back + (ends - starts).astype(np.uint64))
 
 
 def words(column: pa.Array) -> Iterator[Words]:
@@ -83,10 +93,8 @@ def _words(offsets: np.ndarray, data: np.ndarray) -> Words:
     log2 = int(len(spaced)).bit_length()
     sums = np.zeros(len(spaced) + 1, dtype=np.uint64)
     np.cumsum(_BYTES[spaced] * _powers(_BASE, log2)[:len(spaced)], out=sums[1:])
-    back = _powers(_BASE_INVERSE, log2)[starts]
-    hashes = mix((sums[ends] - sums[starts]) * back + (ends - starts).astype(np.uint64))
     first = np.searchsorted(starts, begins)
-    return Words(spaced, starts, ends, hashes, np.diff(np.append(first, len(starts))))
+    return Words(spaced, starts, ends, _hash(sums, starts, ends), np.diff(np.append(first, len(starts))), sums)
 
 
 def shingle_sets(column: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +108,7 @@ def shingle_sets(column: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, np.n
         begins = np.cumsum(held) - held
         for i in np.flatnonzero((held > 0) & (held < width)):
             few = some.hashes[begins[i]:begins[i] + held[i]]
-            value[begins[i]] = sum(h * p for h, p in zip(few, _PLACES)) + np.uint64(held[i])
+            value[begins[i]] = np.sum(few * np.array(_PLACES[:held[i]]), keepdims=True)[0] ^ np.uint64(held[i])
         place = np.arange(int(own.sum())) + np.repeat(begins - (np.cumsum(own) - own), own)
         value = mix(value[place])
         ends = np.cumsum(own)
