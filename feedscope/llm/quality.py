@@ -7,7 +7,9 @@ probabilities for choosing documents.
 
 Features are the distinct words of the whole text without marks around them, the last three bytes of its
 words (marks hung on words, screaming capitals) and coarse measures of repetition, capitals and
-marks. Features rarer than ``MIN_DOCS`` rated documents have no weight.
+marks. A feature is a defect: it can only lower the score, so a long clean text cannot make
+up for one. It gets a weight where the mean grade of the rated documents that hold it is ``TELLING``
+standard errors or more below the mean of all; with more, the model would learn the documents by heart.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from feedscope.llm.shingles import mix, words
 
 BITS = 18
 MIN_DOCS = 4
+TELLING = 5.0
 #: Rated documents, at most, that the model is fitted on.
 SAMPLE = 6000
 STEPS = 250
@@ -77,8 +80,11 @@ class OrdinalModel(NamedTuple):
 
 def fit(offsets: np.ndarray, numbers: np.ndarray, grades: np.ndarray, levels: int, penalty: float = 2e-4) -> OrdinalModel:
     """Maximum likelihood by full-batch Adam steps, with ordered thresholds."""
-    seen = np.bincount(numbers, minlength=1 << BITS) >= MIN_DOCS
-    use = seen[numbers]
+    held = np.bincount(numbers, minlength=1 << BITS)
+    centred = grades - (grades.mean() if len(grades) else 0)
+    total = np.bincount(numbers, np.repeat(centred, np.diff(offsets)), 1 << BITS)
+    error = np.sqrt(held * (1 - held / max(len(grades), 1))) * centred.std() if len(grades) else held
+    use = ((held >= MIN_DOCS) & (-total >= TELLING * error) & (error > 0))[numbers]
     doc = np.repeat(np.arange(len(grades)), np.diff(offsets))[use]
     names, column = np.unique(numbers[use], return_inverse=True)
     n, size = max(len(grades), 1), len(names)
@@ -100,13 +106,16 @@ def fit(offsets: np.ndarray, numbers: np.ndarray, grades: np.ndarray, levels: in
         np.subtract.at(slope, grades[grades > 0] - 1, up[grades > 0])
         np.add.at(slope, grades[grades < levels - 1], down[grades < levels - 1])
         gradient = np.empty_like(x)
-        gradient[:size] = np.bincount(column, (up - down)[doc], size) / n - penalty * x[:size]
+        gradient[:size] = np.bincount(column, (up - down)[doc], size) / n
         slope /= n
         gradient[size] = slope.sum()
         gradient[size + 1:] = np.cumsum(slope[::-1])[::-1][1:] * gaps
         first = 0.9 * first + 0.1 * gradient
         second = 0.99 * second + 0.01 * gradient**2
-        x += 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
+        rate = 0.05 / (np.sqrt(second / (1 - 0.99**step)) + 1e-6)
+        x += rate * first / (1 - 0.9**step)
+        # Weights stay at or below zero; the penalty leaves only those that tell grades apart.
+        x[:size] = np.minimum(x[:size] + penalty * rate[:size], 0)
     weights = np.zeros(1 << BITS, np.float32)
     weights[names] = x[:size]
     return OrdinalModel(weights, x[size] + np.concatenate(([0.0], np.cumsum(np.exp(x[size + 1:])))))
@@ -133,7 +142,7 @@ def fit_ratings(docs: DataFrame, ratings: DataFrame, levels: int, sample: int =
     return fit(offsets - offsets[0], lists.flatten().to_numpy().astype(np.int64), grades, levels)
 
 
-def grade_documents(docs: DataFrame, model: OrdinalModel, keep: float = 0.5) -> DataFrame:
+def grade_documents(docs: DataFrame, model: OrdinalModel, keep: float = 0.6) -> DataFrame:
     """Grade every document and choose those likely to have the highest grade.
 
     Returns doc_id, expected_grade, above (the tail probabilities) and selected:
@@ -157,7 +166,20 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, keep: float = 0.5) ->
     )
 
 
+def keep_good(docs: DataFrame, model: OrdinalModel, keep: float = 0.6) -> DataFrame:
+    """The rows of ``docs``, all columns, whose text is likely to have the highest grade."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            above = shared.value.above(*features(batch.column("text")))
+            yield batch.filter(pa.array(above[:, -1] >= keep))
+
+    return docs.mapInArrow(choose, docs.schema)
+
+
 def clean_grades(labels: DataFrame) -> DataFrame:
-    """Grades from two labels: 0 for poor text, 1 for good but toxic, 2 for good and clean."""
-    toxic = F.col("toxic")
-    return labels.select("doc_id", F.when(F.col("quality") == 0, 0).when(toxic == 1, 1).when(toxic == 0, 2).alias("grade"))
+    """Grades from two labels: 0 for toxic text, 1 for poor text, 2 for good and clean
+    text. Toxic text is lowest, as its defects add up without limit."""
+    toxic, good = F.col("toxic"), F.col("quality")
+    return labels.select("doc_id", F.when(toxic == 1, 0).when(good == 0, 1).when((good == 1) & (toxic == 0), 2).alias("grade"))

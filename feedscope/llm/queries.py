@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedscope.llm import chat, exact_dedup, mixing, near_dedup, neighbours, packing, quality, secrets, token_files
+from feedscope.llm import chat, exact_dedup, line_dedup, mixing, near_dedup, neighbours, packing, quality, secrets, token_files
 from feedscope.llm.tables import fresh_path, read
 
 
@@ -71,3 +71,8 @@ def document_grades(spark: SparkSession, base: str) -> DataFrame:
     docs = read(spark, base, "documents")
     model = quality.fit_ratings(docs, quality.clean_grades(read(spark, base, "labels")), levels=3)
     return quality.grade_documents(docs, model)
+
+
+def without_repeated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """All documents without later copies of line runs that hold 50 words or more."""
+    return line_dedup.delete_repeated_lines(read(spark, base, "documents"))
