@@ -41,7 +41,7 @@ def accent_table() -> tuple[str, str]:
     src, dst = [], []
     for cp in range(0x80, 0x3000):
         ch = chr(cp)
-        if "LATIN" not in unicodedata.name(ch, ""):
+        if not any(kind in unicodedata.name(ch, "") for kind in ("LATIN", "ANGSTROM")):
             continue
         parts = unicodedata.normalize("NFD", ch)
         base, marks = parts[0], parts[1:]
@@ -75,8 +75,13 @@ def tokens(col: Column) -> Column:
     yields exactly the maximal token runs, and is cheaper than extracting
     every match of the token pattern.
     """
+    # Capital sigma becomes another letter at the end of a word, so where it
+    # occurs, each token is lower-cased on its own.
+    src, dst = accent_table()
+    apart = F.transform(F.split(F.translate(col, src, dst), SEPARATOR_PATTERN), F.lower)
+    found = F.when(F.contains(col, F.lit("\u03a3")), apart).otherwise(F.split(fold(col), SEPARATOR_PATTERN))
     return F.coalesce(
-        F.array_remove(F.split(fold(col), SEPARATOR_PATTERN), ""),
+        F.array_remove(found, ""),
         F.array().cast("array<string>"),
     )
 
@@ -100,4 +105,5 @@ def tokenize_text(text: str | None) -> list[str]:
     """Python twin of :func:`tokens` for search words."""
     if not text:
         return []
-    return _TOKEN_RE.findall(fold_text(text))
+    src, dst = accent_table()
+    return [token.lower() for token in _TOKEN_RE.findall(text.translate(str.maketrans(src, dst)))]

@@ -99,10 +99,7 @@ def derive_search_docs(articles: DataFrame) -> DataFrame:
     failure = F.raise_error(
         F.concat(F.lit("search_id shared by several articles: "), F.col("search_id").cast("string"))
     )
-    return grouped.select(
-        "search_id",
-        F.when(F.col("articles") > 1, failure).otherwise(F.col("doc.title")).cast("string").alias("title"),
-        F.col("doc.author").alias("author"),
-        F.col("doc.feed").alias("feed"),
-        F.col("doc.body").alias("body"),
+    # A filter is evaluated whichever columns are read.
+    return grouped.where(F.when(F.col("articles") > 1, failure.cast("boolean")).otherwise(True)).select(
+        "search_id", "doc.title", "doc.author", "doc.feed", "doc.body"
     )

@@ -279,7 +279,7 @@ class And(Match):
         return And(tuple(op.restrict(fields) for op in self.ops))
 
     def hit_phrases(self):
-        return [p for op in self.ops for p in op.hit_phrases()]
+        return list(dict.fromkeys(p for op in self.ops for p in op.hit_phrases()))
 
 
 @dataclass(frozen=True)
@@ -299,7 +299,7 @@ class Or(Match):
         return Or(tuple(op.restrict(fields) for op in self.ops))
 
     def hit_phrases(self):
-        return [p for op in self.ops for p in op.hit_phrases()]
+        return list(dict.fromkeys(p for op in self.ops for p in op.hit_phrases()))
 
 
 @dataclass(frozen=True)

@@ -14,6 +14,7 @@ trees built with :mod:`feedscope.operators.match`.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,24 +61,15 @@ def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.read_fetch_ids(spark, tables.table_path(base_dir, "fetch_ids"))
 
 
-def output_dir(spark: SparkSession, job: str, base_dir: str) -> str:
-    """Shared folder for ``job``'s output over the tables in ``base_dir``."""
-    key = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
-    return sinks.shared_dir(spark, f"{job}/{key}")
-
+def output_dir(spark: SparkSession, job: str) -> str:
+    """A new shared folder for one run of ``job``, so earlier results stay readable."""
+    return sinks.shared_dir(spark, f"{job}/{uuid.uuid4().hex}")
 
-def token_table(spark, base_dir, rebuild: bool = False) -> DataFrame:
-    """Search documents with stored token arrays (see ``tokenize(keep_text=True)``).
 
-    Kept under a fingerprint of the search table like the postings, so
-    repeated scan searches match on stored tokens instead of running the
-    tokenizer over all text on every query.
-    """
-    docs_path = tables.table_path(base_dir, "search_docs")
-    path = output_dir(spark, f"tokens/{tables.fingerprint(spark, docs_path)}", base_dir)
-    if rebuild or not tables.exists(spark, f"{path}/_SUCCESS"):
-        sinks.write_table(index.tokenize(_docs(spark, base_dir), keep_text=True), path)
-    return spark.read.schema(schema.TOKENIZED_DOCS).parquet(path)
+def stored_dir(spark: SparkSession, job: str, base_dir: str) -> str:
+    """The shared folder that runs over the tables in ``base_dir`` use again."""
+    key = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    return sinks.shared_dir(spark, f"{job}/{key}")
 
 
 def default_match() -> Match:
@@ -91,12 +83,10 @@ def default_match() -> Match:
 def search_articles(spark, base_dir, match=None, status="all", feed=None, k=20):
     """Newest-first keyword search with status and feed filters.
 
-    The match is evaluated over every search document (scan form), on the
-    stored token arrays of :func:`token_table`.
+    The match is evaluated over every search document (scan form).
     """
     return plans.search(
-        _articles(spark, base_dir), token_table(spark, base_dir), match or default_match(), status, feed, k,
-        tokenized=True,
+        _articles(spark, base_dir), _docs(spark, base_dir), match or default_match(), status, feed, k,
     )
 
 
@@ -108,7 +98,7 @@ def postings_table(spark, base_dir, rebuild: bool = False) -> DataFrame:
     half-way left no ``_SUCCESS`` marker and is redone (overwriting).
     """
     docs_path = tables.table_path(base_dir, "search_docs")
-    path = output_dir(spark, f"postings/{tables.fingerprint(spark, docs_path)}", base_dir)
+    path = stored_dir(spark, f"postings/{tables.fingerprint(spark, docs_path)}", base_dir)
     if rebuild or not tables.exists(spark, f"{path}/_SUCCESS"):
         sinks.write_postings(index.postings(_docs(spark, base_dir)), path)
     return tables.read_postings(spark, path)
@@ -130,7 +120,7 @@ def document_store(spark, base_dir, rebuild: bool = False, min_bytes: int = STOR
     size = tables.total_bytes(spark, docs_path)
     if size < min_bytes:
         return None
-    path = output_dir(spark, f"docstore/{tables.fingerprint(spark, docs_path)}", base_dir)
+    path = stored_dir(spark, f"docstore/{tables.fingerprint(spark, docs_path)}", base_dir)
     buckets = bucket_count(size)
     if rebuild or not tables.exists(spark, f"{path}/_SUCCESS"):
         write_store(_docs(spark, base_dir), path, buckets)
@@ -157,8 +147,7 @@ def search_by_feed(spark, base_dir, feed="Morning Ledger Digest", match=None, st
     if not feed:
         raise ValueError("search_by_feed needs a feed name")
     return plans.search(
-        _articles(spark, base_dir), token_table(spark, base_dir), match or term("thing"), status, feed, k,
-        tokenized=True,
+        _articles(spark, base_dir), _docs(spark, base_dir), match or term("thing"), status, feed, k,
     )
 
 
@@ -178,8 +167,7 @@ def search_result_count(spark, base_dir, match=None, status="all", feed=None, k=
         rows = plans.recent_reads(arts, status, feed, k)
     else:
         rows = plans.search(
-            arts, token_table(spark, base_dir), match or default_match(), status, feed, k,
-            tokenized=True, with_snippet=False,
+            arts, _docs(spark, base_dir), match or default_match(), status, feed, k, with_snippet=False,
         )
     return plans.result_count(rows)
 
@@ -193,7 +181,7 @@ def page_store(spark, base_dir, rebuild: bool = False, min_bytes: int = STORE_MI
     size = tables.total_bytes(spark, arts_path)
     if size < min_bytes:
         return None
-    path = output_dir(spark, f"pagestore/{tables.fingerprint(spark, arts_path)}", base_dir)
+    path = stored_dir(spark, f"pagestore/{tables.fingerprint(spark, arts_path)}", base_dir)
     buckets = bucket_count(size)
     if rebuild or not tables.exists(spark, f"{path}/_SUCCESS"):
         write_page_store(_articles(spark, base_dir), path, buckets)
@@ -207,15 +195,15 @@ def search_with_content(spark, base_dir, match=None, status="all", feed=None, k=
     the buckets holding them are read.
     """
     return reports.search_with_content(
-        _articles(spark, base_dir), token_table(spark, base_dir), match or term("climate"), status, feed, k,
-        pages=page_store(spark, base_dir), tokenized=True,
+        _articles(spark, base_dir), _docs(spark, base_dir), match or term("climate"), status, feed, k,
+        pages=page_store(spark, base_dir),
     )
 
 
 def export_search_json(spark, base_dir, match=None, status="all", feed=None, k=20, path=None):
     """Write search results as JSON lines and return them as read back."""
     hits = search_articles(spark, base_dir, match, status, feed, k)
-    return reports.export_json(hits, path or output_dir(spark, "search_json", base_dir))
+    return reports.export_json(hits, path or output_dir(spark, "search_json"))
 
 
 def starred_any_search(spark, base_dir, a="climate", b="thing", c="then", k=5):
@@ -242,7 +230,7 @@ def starred_but_not_newest_five(spark, base_dir, a="thing", b="then"):
 def match_counts_by_feed(spark, base_dir, match=None):
     """Matching live articles and unread matches per feed."""
     return reports.match_counts_by_feed(
-        _articles(spark, base_dir), token_table(spark, base_dir), match or term("climate"), tokenized=True
+        _articles(spark, base_dir), _docs(spark, base_dir), match or term("climate")
     )
 
 
@@ -255,7 +243,7 @@ def tokenize_docs(spark, base_dir):
 
 
 def _ids(spark, base_dir, match: Match) -> DataFrame:
-    return scan_ids(token_table(spark, base_dir), match, tokenized=True)
+    return scan_ids(_docs(spark, base_dir), match)
 
 
 def match_term(spark, base_dir, word="climate"):
@@ -306,14 +294,16 @@ def match_initial(spark, base_dir, text="^the"):
 def snippets(spark, base_dir, match=None):
     """Highlighted body excerpt of every search document the match selects."""
     match = match or any_of(term("climate"), phrase("of the"))
-    docs = tables.spread(token_table(spark, base_dir))
-    selected = docs.where(selects(match, docs, tokenized=True))
+    docs = tables.spread(_docs(spark, base_dir))
+    selected = docs.where(selects(match, docs))
     return selected.select("search_id", snippet("body", tuple(match.hit_phrases())).alias("snippet"))
 
 
 def build_postings(spark, base_dir):
     """Write the positional postings table of all search text; return it."""
-    return postings_table(spark, base_dir, rebuild=True)
+    path = output_dir(spark, "build_postings")
+    sinks.write_postings(index.postings(_docs(spark, base_dir)), path)
+    return tables.read_postings(spark, path)
 
 
 # -- statistics ---------------------------------------------------------------------
@@ -423,14 +413,14 @@ def content_source_counts(spark, base_dir):
 
 def extract_content(spark, base_dir, path=None):
     """Write the plain text of the whole corpus as a table and return it."""
-    path = path or output_dir(spark, "content", base_dir)
+    path = path or output_dir(spark, "content")
     sinks.write_table(content.resolve_content(_articles(spark, base_dir)), path)
     return spark.read.parquet(path)
 
 
 def bad_html_blobs(spark, base_dir, path=None):
     """Write the quarantine list of unreadable pages and return it."""
-    path = path or output_dir(spark, "bad_html_blobs", base_dir)
+    path = path or output_dir(spark, "bad_html_blobs")
     sinks.write_table(content.bad_blobs(_articles(spark, base_dir)), path)
     return spark.read.parquet(path)
 

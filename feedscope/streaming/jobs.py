@@ -36,7 +36,7 @@ def _run(query) -> None:
 
 def feed_counts_stream(spark, base_dir, out=None):
     """Per-feed counts kept current while articles stream in."""
-    root = out or output_dir(spark, "feed_counts_stream", base_dir)
+    root = out or output_dir(spark, "feed_counts_stream")
     arts = _stream(spark, base_dir, "articles", schema.ARTICLES)
     _run(incremental.feed_counts_query(arts, f"{root}/table", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/table")
@@ -44,7 +44,7 @@ def feed_counts_stream(spark, base_dir, out=None):
 
 def library_stats_stream(spark, base_dir, out=None):
     """Library statistics kept current while articles stream in."""
-    root = out or output_dir(spark, "library_stats_stream", base_dir)
+    root = out or output_dir(spark, "library_stats_stream")
     arts = _stream(spark, base_dir, "articles", schema.ARTICLES)
     _run(incremental.library_stats_query(arts, f"{root}/table", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/table")
@@ -52,7 +52,7 @@ def library_stats_stream(spark, base_dir, out=None):
 
 def postings_stream(spark, base_dir, out=None):
     """The postings table extended as search documents stream in."""
-    root = out or output_dir(spark, "postings_stream", base_dir)
+    root = out or output_dir(spark, "postings_stream")
     docs = _stream(spark, base_dir, "search_docs", schema.SEARCH_DOCS)
     _run(incremental.postings_query(docs, f"{root}/table", f"{root}/checkpoint"))
     return tables.read_postings(spark, f"{root}/table")
@@ -60,7 +60,7 @@ def postings_stream(spark, base_dir, out=None):
 
 def search_alerts_stream(spark, base_dir, match=None, status="all", out=None):
     """A standing search reporting each matching live article once."""
-    root = out or output_dir(spark, "search_alerts_stream", base_dir)
+    root = out or output_dir(spark, "search_alerts_stream")
     arts = _stream(spark, base_dir, "articles", schema.ARTICLES)
     docs = _stream(spark, base_dir, "search_docs", schema.SEARCH_DOCS)
     _run(
