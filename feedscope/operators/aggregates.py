@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import utc_text
+from ..functions.text import tokens
 from .filters import distinct_articles, live
 
 
@@ -85,3 +86,46 @@ def feed_activity(articles: DataFrame) -> DataFrame:
         F.count_if(F.col("is_read") == 1).cast("bigint").alias("read_articles"),
         F.count_if(F.col("is_read") == 0).cast("bigint").alias("unread_articles"),
     )
+
+
+def feed_name_variants(articles: DataFrame) -> DataFrame:
+    """Feed names of live articles that are spellings of one another.
+
+    Names with the same tokens in the same order are variants: case, accents,
+    white space and punctuation do not matter. One row per name that has
+    another variant: ``feed, name_key`` (the tokens), ``main_feed`` (the variant
+    with most articles, ties to the first by code point) and ``article_count``.
+    """
+    names = feed_counts(articles).select(
+        "feed", F.array_join(tokens(F.col("feed")), " ").alias("name_key"), "article_count"
+    )
+    names = names.where(F.col("name_key") != "")
+    groups = names.groupBy("name_key").agg(
+        F.count(F.lit(1)).alias("names"),
+        F.min(F.struct(-F.col("article_count"), F.col("feed").alias("main_feed"))).alias("first"),
+    )
+    groups = groups.where("names > 1").select("name_key", "first.main_feed")
+    return names.join(groups, "name_key").select("feed", "name_key", "main_feed", "article_count")
+
+
+def words_by_month(articles: DataFrame, docs: DataFrame) -> DataFrame:
+    """In how many articles each word of title or body occurs per month (UTC).
+
+    Counts live articles with a publication time and a search row. ``share``
+    is ``articles`` divided by all such articles of the month.
+    """
+    rows = live(articles).where(F.col("published_s").isNotNull() & F.col("search_id").isNotNull())
+    rows = distinct_articles(rows.select("article_id", "published_s", "search_id"))
+    month = F.substring(utc_text(F.col("published_s")), 1, 7)
+    # Articles that share a search row and a month become one row, so its text is split once.
+    links = rows.groupBy("search_id", month.alias("month")).agg(F.count(F.lit(1)).alias("linked"))
+    totals = links.join(docs.select("search_id"), "search_id", "left_semi")
+    totals = totals.groupBy("month").agg(F.sum("linked").alias("total"))
+    words = F.array_distinct(F.concat(tokens(F.col("title")), tokens(F.col("body"))))
+    found = links.join(docs.select("search_id", "title", "body"), "search_id")
+    found = found.select("month", "linked", F.explode(words).alias("term"))
+    counts = found.groupBy("month", "term").agg(F.sum("linked").alias("articles"))
+    # One row per calendar month: small enough to broadcast at any library size.
+    return counts.join(F.broadcast(totals), "month").select(
+        "month", "term", "articles", (F.col("articles") / F.col("total")).alias("share")
+    )

@@ -40,16 +40,28 @@ def token_rows(docs: DataFrame, fields=SEARCH_FIELDS) -> DataFrame:
 
 
 def postings(docs: DataFrame) -> DataFrame:
-    """``term, search_id, field, positions`` (ascending, 0-based), sorted.
+    """``term, search_id, field, positions`` (ascending, 0-based), sorted."""
+    return sorted_postings(document_postings(docs))
+
+
+def sorted_postings(rows: DataFrame) -> DataFrame:
+    """Postings in the order they are written in.
+
+    The global sort range-partitions on (term, search_id, field): a very
+    common term spans several partitions, and written files cover narrow
+    term ranges.
+    """
+    return rows.orderBy("term", "search_id", "field")
+
+
+def document_postings(docs: DataFrame) -> DataFrame:
+    """The postings rows of ``docs`` in any order.
 
     Each document is tokenized by one task, so the partial aggregate before
     the shuffle already holds complete position lists; the shuffle carries
-    postings rows, not token rows. The final global sort range-partitions on
-    (term, search_id, field): a very common term spans several partitions,
-    and written files cover narrow term ranges.
+    postings rows, not token rows.
     """
     rows = token_rows(spread(docs))
-    grouped = rows.groupBy("term", "search_id", "field").agg(
+    return rows.groupBy("term", "search_id", "field").agg(
         F.array_sort(F.collect_list(F.col("pos").cast("int"))).alias("positions")
     )
-    return grouped.orderBy("term", "search_id", "field")

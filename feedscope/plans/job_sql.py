@@ -290,3 +290,43 @@ SELECT feed, strftime(make_timestamp(published_s * 1000000), '%Y-%m') AS month,
        CAST(count(*) FILTER (WHERE is_read = 0) AS BIGINT) AS unread_articles
 FROM a WHERE feed IS NOT NULL AND feed <> '' AND published_s IS NOT NULL
 GROUP BY ALL"""
+
+FEED_NAME_VARIANTS_SQL = f"""WITH fc AS ({FEED_COUNTS_SQL}),
+n AS (SELECT feed, array_to_string({_tok('feed')}, ' ') AS name_key, article_count FROM fc)
+SELECT feed, name_key,
+       first_value(feed) OVER (PARTITION BY name_key ORDER BY article_count DESC, feed) AS main_feed, article_count
+FROM n WHERE name_key <> '' QUALIFY count(*) OVER (PARTITION BY name_key) > 1"""
+
+WORDS_BY_MONTH_SQL = f"""WITH a AS ({_LIVE}), t AS ({_TOKENS}),
+counted AS (
+  SELECT substr({_utc('a.published_s')}, 1, 7) AS month, list_distinct(t.ti || t.bo) AS words
+  FROM a JOIN t USING (search_id) WHERE a.published_s IS NOT NULL
+),
+m AS (SELECT month, count(*) AS total FROM counted GROUP BY month),
+w AS (SELECT month, unnest(words) AS term FROM counted)
+SELECT month, term, CAST(count(*) AS BIGINT) AS articles, count(*) / any_value(total) AS share
+FROM w JOIN m USING (month) GROUP BY month, term"""
+
+_ARTICLE_COLUMNS = """article_id, title, feed, author, url, published_s, read_s,
+       is_read, is_starred, is_archived, summary, html_zlib, search_id"""
+
+
+def _last_change(key: str) -> str:
+    return f"""SELECT * FROM article_changes WHERE {key} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY changed_s DESC, change_id DESC) = 1"""
+
+
+REFRESH_ARTICLES_SQL = f"""WITH c AS ({_last_change('article_id')})
+SELECT {_ARTICLE_COLUMNS}, changed_s FROM c WHERE is_deleted IS DISTINCT FROM 1
+UNION ALL
+SELECT DISTINCT {_ARTICLE_COLUMNS}, CAST(NULL AS BIGINT)
+FROM articles WHERE article_id NOT IN (SELECT article_id FROM c)"""
+
+# The postings of the search table after its last changes.
+REFRESHED_POSTINGS_SQL = f"""WITH c AS ({_last_change('search_id')}),
+refreshed AS (
+  SELECT search_id, title, author, feed, body FROM c WHERE is_deleted IS DISTINCT FROM 1
+  UNION ALL
+  SELECT search_id, title, author, feed, body FROM search_docs WHERE search_id NOT IN (SELECT search_id FROM c)
+)
+SELECT * FROM ({POSTINGS_SQL.replace('FROM search_docs', 'FROM refreshed')})"""

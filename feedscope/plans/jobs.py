@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.snippet import snippet
-from ..operators import aggregates, content, links, lookup, records
+from ..operators import aggregates, changes, content, links, lookup, records
 from ..operators.docstore import (
     DocStore,
     bucket_count,
@@ -61,6 +61,10 @@ def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.read_fetch_ids(spark, tables.table_path(base_dir, "fetch_ids"))
 
 
+def _changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tables.read_article_changes(spark, tables.table_path(base_dir, "article_changes"))
+
+
 def output_dir(spark: SparkSession, job: str) -> str:
     """A new shared folder for one run of ``job``, so earlier results stay readable."""
     return sinks.shared_dir(spark, f"{job}/{uuid.uuid4().hex}")
@@ -306,6 +310,20 @@ def build_postings(spark, base_dir):
     return tables.read_postings(spark, path)
 
 
+def postings_refresh(spark, base_dir):
+    """Bring the written postings table up to date with later saves of articles.
+
+    Only search rows whose text changed are tokenized again. The refreshed
+    table is written to its own folder, so readers of the old one go on.
+    """
+    built = build_postings(spark, base_dir)
+    path = output_dir(spark, "postings_refresh")
+    sinks.write_table(changes.changed_texts(_docs(spark, base_dir), _changes(spark, base_dir)), f"{path}/changed")
+    refreshed = changes.refresh_postings(built, spark.read.parquet(f"{path}/changed"))
+    sinks.write_postings(refreshed, f"{path}/postings")
+    return tables.read_postings(spark, f"{path}/postings")
+
+
 # -- statistics ---------------------------------------------------------------------
 
 
@@ -324,6 +342,16 @@ def feed_activity(spark, base_dir):
     return aggregates.feed_activity(_articles(spark, base_dir))
 
 
+def feed_name_variants(spark, base_dir):
+    """Feed names that are spellings of one another and split a feed's counts."""
+    return aggregates.feed_name_variants(_articles(spark, base_dir))
+
+
+def words_by_month(spark, base_dir):
+    """In how many articles each word occurs per month of publication."""
+    return aggregates.words_by_month(_articles(spark, base_dir), _docs(spark, base_dir))
+
+
 def library_stats(spark, base_dir):
     """One row of whole-library statistics over live articles."""
     return aggregates.library_stats(_articles(spark, base_dir))
@@ -373,6 +401,16 @@ def search_digest(spark, base_dir, match=None, status="all", feed=None, k=20):
     return reports.digest(hits, bounded=k is not None and k <= plans.BROADCAST_ROWS)
 
 
+# -- later saves ------------------------------------------------------------------------
+
+
+def refresh_articles(spark, base_dir):
+    """Write the articles table brought up to date with later saves; return it."""
+    path = output_dir(spark, "refresh_articles")
+    sinks.write_table(changes.refresh_articles(_articles(spark, base_dir), _changes(spark, base_dir)), path)
+    return spark.read.parquet(path)
+
+
 # -- content and fetch ----------------------------------------------------------------
 
 

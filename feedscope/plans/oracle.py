@@ -46,4 +46,8 @@ def statements() -> dict[str, str]:
         "starred_but_not_newest_five": q.STARRED_THING_BUT_NOT_THEN_SQL,
         "phrase_search": q.PHRASE_OF_THE_TOP5_SQL,
         "snippets": q.SNIPPETS_SQL,
+        "feed_name_variants": q.FEED_NAME_VARIANTS_SQL,
+        "words_by_month": q.WORDS_BY_MONTH_SQL,
+        "refresh_articles": q.REFRESH_ARTICLES_SQL,
+        "postings_refresh": q.REFRESHED_POSTINGS_SQL,
     }

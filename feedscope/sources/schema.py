@@ -33,6 +33,23 @@ ARTICLES = StructType(
     ]
 )
 
+# The reader's own column names in its exports, in the order of ARTICLES.
+EXPORT_NAMES = (
+    "uniqueID", "title", "feedName", "author", "articleURL", "publishedDate", "mark_read_date",
+    "read", "starred", "archived", "unrSummary", "CompressedHtmlBlob", "search_articles_rowid",
+)
+
+# Later saves of articles: the whole row as saved, and the text of its search row.
+ARTICLE_CHANGES = StructType(
+    [
+        StructField("change_id", LongType(), False),
+        StructField("changed_s", LongType(), False),
+        StructField("is_deleted", IntegerType()),
+        *ARTICLES.fields,
+        StructField("body", StringType()),
+    ]
+)
+
 SEARCH_DOCS = StructType(
     [
         StructField("search_id", LongType(), False),

@@ -1,28 +1,65 @@
-"""Readers for the three library tables.
+"""Readers for the library tables.
 
 Each reader takes a path (any Spark-readable location) and applies the
-declared schema, so a wrong file type fails at read time instead of deep in
-a query. Parquet is the default format; other Spark sources can be named.
+declared schema, so a wrong file type or an absent column fails at read time
+instead of deep in a query. Parquet is the default format; other Spark
+sources can be named.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from . import schema
 
 
 def _read(spark: SparkSession, path: str, struct, fmt: str) -> DataFrame:
-    # The declared schema spares Spark a pass over file footers to infer one,
-    # and makes a file with different column types fail at read time.
+    # With a declared schema, Spark reads an absent column as NULL; formats
+    # that store their column names are asked for them first (one footer).
+    if fmt in ("parquet", "orc"):
+        _require(spark.read.format(fmt).load(path), struct.fieldNames(), path)
     return spark.read.format(fmt).schema(struct).load(path)
 
 
-def read_articles(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The articles table with the declared schema."""
+def _require(df: DataFrame, names: Sequence[str], where: str) -> None:
+    missing = [name for name in names if name not in df.columns]
+    if missing:
+        raise ValueError(f"{where} lacks the columns {', '.join(missing)}")
+
+
+def read_articles(
+    spark: SparkSession, path: str, fmt: str = "parquet", names: Sequence[str] | None = None
+) -> DataFrame:
+    """The articles table with the declared schema.
+
+    ``names`` gives the file's own column names, in the order of the declared
+    ones; see :func:`import_articles`.
+    """
+    if names is not None:
+        return import_articles(spark.read.format(fmt).load(path), names)
     return _read(spark, path, schema.ARTICLES, fmt)
 
 
+def import_articles(export: DataFrame, names: Sequence[str] = schema.EXPORT_NAMES) -> DataFrame:
+    """An export of the reader's article table as the articles table.
+
+    ``names`` are the export's names for the articles columns, in their order;
+    the default is the reader's own. Columns are found by name and others
+    dropped; rows and values stay as they are. An absent column raises an error.
+    """
+    _require(export, names, "the export")
+    fields = zip(schema.ARTICLES.fields, names, strict=True)
+    return export.select([F.col(f"`{name}`").cast(f.dataType).alias(f.name) for f, name in fields])
+
+
+def read_article_changes(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Later saves of articles: one row per save or deletion."""
+    return _read(spark, path, schema.ARTICLE_CHANGES, fmt)
+
+
 def read_search_docs(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The full-text table: one row per searchable document."""
     return _read(spark, path, schema.SEARCH_DOCS, fmt)

@@ -15,6 +15,8 @@ FOLDERS = ["sf0.01", "odd"]
 def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, bytearray):
+        return bytes(v)
     if isinstance(v, float):
         return round(v, 6)
     return v
@@ -31,7 +33,7 @@ def test_job_equals_sql(spark, data_root, folder, name):
     if not os.path.isdir(base):
         pytest.skip(f"no {folder} tables")
     con = duckdb.connect()
-    for table in ("articles", "search_docs", "fetch_ids"):
+    for table in ("articles", "search_docs", "fetch_ids", "article_changes"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{base}/{table}.parquet'")
     expected = collections.Counter(tuple(_norm(x) for x in r) for r in con.execute(oracle.statements()[name]).fetchall())
     got = collections.Counter(tuple(_norm(x) for x in r) for r in _job(name)(spark, base).collect())
