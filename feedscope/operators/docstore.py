@@ -16,14 +16,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Bytes of stored text per bucket the bucket count aims for, and its bounds.
-BUCKET_BYTES = 64 << 20
-MIN_BUCKETS, MAX_BUCKETS = 8, 8192
+# Bytes of stored text in a bucket, about: one task writes it, one reads it.
+BUCKET_BYTES = 512 << 20
 
 
 def bucket_count(text_bytes: int) -> int:
     """Buckets for a store holding ``text_bytes`` of (compressed) text."""
-    return max(MIN_BUCKETS, min(MAX_BUCKETS, text_bytes // BUCKET_BYTES))
+    return 1 + text_bytes // BUCKET_BYTES
 
 
 def bucket_of(search_id: Column, buckets: int) -> Column:
@@ -44,9 +43,6 @@ class DocStore:
         side = F.broadcast(keyed) if broadcast_hits else keyed
         return self.rows.join(side, ["bucket", self.key]).drop("bucket")
 
-    def bodies_of(self, hits: DataFrame, broadcast_hits: bool = True) -> DataFrame:
-        return self.join_to(hits, broadcast_hits)
-
 
 def store_rows(df: DataFrame, buckets: int, key: str = "search_id", columns=("body",)) -> DataFrame:
     """``key, columns..., bucket`` arranged one bucket per write task."""

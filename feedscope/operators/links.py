@@ -10,11 +10,12 @@ from .filters import distinct_articles, live
 
 def unsearchable(articles: DataFrame, docs: DataFrame) -> DataFrame:
     """Live articles search can never return: ``no_link`` or ``dangling`` link."""
-    arts = distinct_articles(live(articles).select("article_id", "search_id"))
-    present = docs.select("search_id", F.lit(True).alias("present"))
-    joined = arts.join(present, "search_id", "left").where(F.col("present").isNull())
-    reason = F.when(F.col("search_id").isNull(), F.lit("no_link")).otherwise(F.lit("dangling"))
-    return joined.select("article_id", "search_id", reason.alias("reason"))
+    arts = live(articles).select("article_id", "search_id")
+    # Articles without a link skip the join, where they would all meet in one task.
+    linked = distinct_articles(arts.where(F.col("search_id").isNotNull()))
+    dangling = linked.join(docs.select("search_id"), "search_id", "left_anti").select("article_id", "search_id")
+    no_link = distinct_articles(arts.where(F.col("search_id").isNull()))
+    return dangling.withColumn("reason", F.lit("dangling")).unionByName(no_link.withColumn("reason", F.lit("no_link")))
 
 
 def orphans(articles: DataFrame, docs: DataFrame) -> DataFrame:

@@ -1,14 +1,16 @@
 """User-facing article queries: search, recent reads and top feeds.
 
-Plan shape of a search: filter live articles (pushed into the scan, only the
-presented columns read, never the page blob), semi-join to the search ids a
-match selects, de-duplicate, keep the newest k (Spark's TakeOrderedAndProject
-merges per-partition top-k lists), and only then compute labels and the
-snippet for the k returned rows by joining them back to their bodies.
+Plan shape of a search: filter live articles (pushed into the scan, only ids
+and times read), semi-join to the search ids a match selects, de-duplicate,
+keep the newest k (Spark's TakeOrderedAndProject merges per-partition top-k
+lists), and only then fetch bodies and the shown columns of the k returned
+rows and compute their snippets and labels.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from ..operators.filters import (
     with_status,
 )
 from ..operators.match import Match, index_ids, scan_ids
+from ..sources.sinks import shared_dir
 
 SEARCH_COLUMNS = [
     "article_id", "title", "feed", "author", "url",
@@ -36,19 +39,24 @@ RECENT_COLUMNS = [
     "article_id", "title", "feed", "author", "url",
     "published", "status", "starred", "preview", "read_date",
 ]
-# Largest top-k result that is broadcast explicitly; bigger results (and
-# unlimited ones) are joined as adaptive execution decides from their size.
+# Largest top-k result that is broadcast explicitly, as ids or as ids with
+# snippets of up to 32 tokens: tens of MB at most. Bigger results (and unlimited
+# ones) are joined as adaptive execution decides from their size.
 BROADCAST_ROWS = 100_000
 
 
+def _small(k: int | None) -> bool:
+    return k is not None and k <= BROADCAST_ROWS
+
+
 def bounded(df: DataFrame, k: int | None) -> DataFrame:
     """``df`` hinted for broadcast when it holds at most k <= BROADCAST_ROWS rows."""
-    return F.broadcast(df) if k is not None and k <= BROADCAST_ROWS else df
+    return F.broadcast(df) if _small(k) else df
 
 
-_KEEP = [
-    "article_id", "title", "feed", "author", "url", "published_s", "read_s",
-    "is_read", "is_starred", "summary", "search_id",
+_SHOWN = [
+    "article_id", "title", "feed", "author", "url", "published_s",
+    "is_read", "is_starred", "summary",
 ]
 
 
@@ -75,14 +83,17 @@ def matching_articles(
     feed: str | None = None,
     postings: DataFrame | None = None,
     tokenized: bool = False,
+    columns: tuple[str, ...] = (),
 ) -> DataFrame:
     """Distinct live articles (status and feed applied) whose search row matches.
 
-    With ``postings`` the match is answered from the index, otherwise by
-    scanning ``docs``. A NULL or dangling ``search_id`` never matches.
+    Returns ``article_id``, ``search_id`` and ``columns``; name only those that
+    are needed, as all are shuffled. With ``postings`` the match is answered
+    from the index, otherwise by scanning ``docs``. A NULL or dangling
+    ``search_id`` never matches.
     """
     check_status(status)
-    arts = in_feed(with_status(live(articles), status), feed).select(_KEEP)
+    arts = in_feed(with_status(live(articles), status), feed).select("article_id", "search_id", *columns)
     ids = index_ids(postings, match) if postings is not None else scan_ids(docs, match, tokenized)
     return distinct_articles(arts.join(ids, "search_id", "left_semi"))
 
@@ -96,7 +107,6 @@ def search(
     k: int | None = 20,
     postings: DataFrame | None = None,
     tokenized: bool = False,
-    with_snippet: bool = True,
     with_content: bool = False,
     store=None,
     pages=None,
@@ -112,37 +122,45 @@ def search(
     a page store as ``pages`` serves their pages when ``with_content``.
     """
     check_limit(k)
-    found = matching_articles(articles, docs, match, status, feed, postings, tokenized)
-    top = _newest(found, "published_s", k)
-    if not with_snippet:
-        return top.select(*_presented(top))
-    phrases = match.hit_phrases()
-    bodies = docs.select("search_id", "body")
-    # The k returned rows are the broadcast (build) side when k is small;
-    # every returned row has its search row, so the joins are inner joins.
+    found = matching_articles(articles, docs, match, status, feed, postings, tokenized, ("published_s",))
+    top = _newest(found, "published_s", k).select("article_id", "search_id")
+    cores = articles.sparkSession.sparkContext.defaultParallelism
+    # The returned rows stay narrow until the end: ids, then ids and snippets
+    # are the broadcast side. Each has its search row, so the joins are inner.
     if store is not None:
-        joined = store.bodies_of(top, broadcast_hits=k is not None and k <= BROADCAST_ROWS)
+        hits = store.join_to(top, broadcast_hits=_small(k))
     else:
-        joined = bodies.join(bounded(top, k), "search_id")
-    extra = []
+        hits = docs.select("search_id", "body").join(bounded(top, k), "search_id")
+    if k is not None:
+        # Deal the rows over the cores; the join can leave them all in one task.
+        hits = hits.repartition(min(k, cores))
+    hits = hits.select("article_id", snippet("body", tuple(match.hit_phrases())).alias("snippet"))
+    shown = _SHOWN + (["html_zlib"] if with_content and pages is None else [])
+    rows = distinct_articles(articles.select(shown).join(bounded(hits, k), "article_id"))
+    columns = SEARCH_COLUMNS
     if with_content:
-        # Pages are inflated for the returned rows only.
+        columns = [*SEARCH_COLUMNS, "content", "content_source"]
         if pages is not None:
-            joined = pages.join_to(joined, broadcast_hits=k is not None and k <= BROADCAST_ROWS)
-        else:
-            stored = articles.select("article_id", "html_zlib")
-            joined = distinct_articles(stored.join(bounded(joined, k), "article_id"))
-        content, source = choose_content(blob_text(F.col("html_zlib")), F.col("summary"))
-        extra = [content.alias("content"), source.alias("content_source")]
-    if k is not None:
-        # Deal the k rows over the cores: their snippets (and pages) are the
-        # expensive part, and the joins can leave them all in one task.
-        joined = joined.repartition(min(k, articles.sparkSession.sparkContext.defaultParallelism))
-    out = joined.select(
-        *_presented(joined), snippet("body", tuple(phrases)).alias("snippet"), *extra, "published_s"
-    )
-    columns = SEARCH_COLUMNS + (["content", "content_source"] if with_content else [])
-    return out.orderBy(F.col("published_s").desc_nulls_last(), F.col("article_id")).select(columns)
+            rows = pages.join_to(rows, broadcast_hits=_small(k))
+        if k is not None:
+            rows = rows.repartition(min(k, cores))
+    else:
+        rows = rows.withColumn("html_zlib", F.lit(None).cast("binary"))
+    if k is None:
+        # A full sort samples its input, so the costly columns come after it.
+        rows = _newest(rows, "published_s", None)
+    content, source = choose_content(blob_text(F.col("html_zlib")), F.col("summary"))
+    extra = [content.alias("content"), source.alias("content_source")] if with_content else []
+    out = rows.select(*_presented(rows), "snippet", *extra, "published_s")
+    return (out if k is None else _newest(out, "published_s", k)).select(columns)
+
+
+def _recently_read(articles: DataFrame, status: str, feed: str | None, k: int | None) -> DataFrame:
+    """``article_id`` and ``read_s`` of the most recently read live articles."""
+    check_status(status)
+    check_limit(k)
+    rows = in_feed(with_status(read_history(live(articles)), status), feed)
+    return _newest(distinct_articles(rows.select("article_id", "read_s")), "read_s", k)
 
 
 def recent_reads(
@@ -156,11 +174,30 @@ def recent_reads(
     Only read articles with a read date qualify, so ``status='unread'``
     returns no rows.
     """
-    check_status(status)
+    top = _recently_read(articles, status, feed, k).select("article_id")
+    rows = distinct_articles(articles.select(*_SHOWN, "read_s").join(bounded(top, k), "article_id"))
+    return _newest(rows, "read_s", k).select(*_presented(rows), utc_text(F.col("read_s")).alias("read_date"))
+
+
+def result_count(
+    articles: DataFrame,
+    docs: DataFrame,
+    match: Match | None,
+    status: str = "all",
+    feed: str | None = None,
+    k: int | None = 20,
+) -> DataFrame:
+    """One row: how many rows a search returns (0 is a normal answer).
+
+    ``match=None`` counts recent reads. Reads no column to be shown.
+    """
     check_limit(k)
-    rows = in_feed(with_status(read_history(live(articles)), status), feed).select(_KEEP)
-    top = _newest(distinct_articles(rows), "read_s", k)
-    return top.select(*_presented(top), utc_text(F.col("read_s")).alias("read_date"))
+    if match is None:
+        rows = _recently_read(articles, status, feed, k)
+    else:
+        rows = matching_articles(articles, docs, match, status, feed)
+        rows = rows if k is None else rows.limit(k)
+    return rows.agg(F.count(F.lit(1)).alias("result_count"))
 
 
 def top_feeds(articles: DataFrame, k: int | None = 20) -> DataFrame:
@@ -169,30 +206,29 @@ def top_feeds(articles: DataFrame, k: int | None = 20) -> DataFrame:
     counts = feed_counts(articles)
     order = [F.col("article_count").desc(), F.col("feed").asc()]
     top = counts.orderBy(*order).limit(k) if k is not None else counts
-    small = k is not None and k <= BROADCAST_ROWS
+    small = _small(k)
     ranked = numbered(top.select("feed", "article_count", "unread_count"), order, "rank", small)
     return ranked.orderBy("rank")
 
 
-def result_count(rows: DataFrame) -> DataFrame:
-    """One row: how many rows a query returned (0 is a normal answer)."""
-    return rows.agg(F.count(F.lit(1)).alias("result_count"))
-
-
 def numbered(df: DataFrame, order: list, name: str, bounded: bool) -> DataFrame:
     """``df`` sorted by ``order`` with a 1-based ``name`` column in front.
 
-    A small bounded input (a top-k result, k <= BROADCAST_ROWS) is numbered
-    with a window over one partition; anything else through the sorted RDD's ``zipWithIndex``, which numbers each
-    partition in place instead of moving all rows into one task.
+    A bounded input (a top-k result) is numbered with a window over one
+    partition. Anything else is written in order with each row's place in its
+    partition, and the rows of earlier partitions are added to that.
     """
     if bounded:
         return df.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(name), "*")
     spark = df.sparkSession
-    ordered = df.orderBy(*order)
-    fields = ordered.schema.fields
-    numbered_rdd = ordered.rdd.zipWithIndex().map(lambda r: (r[1] + 1, *r[0]))
-    from pyspark.sql.types import IntegerType, StructField, StructType
-
-    schema = StructType([StructField(name, IntegerType(), False), *fields])
-    return spark.createDataFrame(numbered_rdd, schema)
+    path = shared_dir(spark, f"numbered/{uuid.uuid4().hex}")
+    # The lower 33 bits of the generated id count the rows of a partition.
+    place = F.monotonically_increasing_id()
+    df.orderBy(*order).select("*", place.alias("_place")).write.parquet(path)
+    placed = spark.read.parquet(path).withColumn("_part", F.shiftright("_place", 33))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per written partition, whatever the number of rows.
+    parts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    parts = parts.select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    number = F.col("_before") + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return placed.join(F.broadcast(parts), "_part").select(number.cast("int").alias(name), *df.columns)

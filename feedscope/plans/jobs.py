@@ -84,11 +84,21 @@ def default_match() -> Match:
 # -- search ------------------------------------------------------------------
 
 
+def is_empty_search(match: Match | str | None) -> bool:
+    """True for ``""`` and ``"*"``, which ask for the most recently read articles."""
+    if isinstance(match, str) and match.strip() not in ("", "*"):
+        raise TypeError("a search is a match tree, or '' or '*' for recent reads")
+    return isinstance(match, str)
+
+
 def search_articles(spark, base_dir, match=None, status="all", feed=None, k=20):
     """Newest-first keyword search with status and feed filters.
 
-    The match is evaluated over every search document (scan form).
+    The match is evaluated over every search document (scan form). An empty
+    search (``""`` or ``"*"``) returns :func:`recent_reads`.
     """
+    if is_empty_search(match):
+        return recent_reads(spark, base_dir, status, feed, k)
     return plans.search(
         _articles(spark, base_dir), _docs(spark, base_dir), match or default_match(), status, feed, k,
     )
@@ -97,34 +107,26 @@ def search_articles(spark, base_dir, match=None, status="all", feed=None, k=20):
 def postings_table(spark, base_dir, rebuild: bool = False) -> DataFrame:
     """The postings table of ``base_dir``'s search documents.
 
-    It is stored under a fingerprint of the search table's files, so it is
-    built once and reused until that table changes. A build that stopped
+    It is stored under the version of the search table, so it is built
+    once and reused until that table changes. A build that stopped
     half-way left no ``_SUCCESS`` marker and is redone (overwriting).
     """
     docs_path = tables.table_path(base_dir, "search_docs")
-    path = stored_dir(spark, f"postings/{tables.fingerprint(spark, docs_path)}", base_dir)
+    path = stored_dir(spark, f"postings/{tables.version(spark, docs_path)}", base_dir)
     if rebuild or not tables.exists(spark, f"{path}/_SUCCESS"):
         sinks.write_postings(index.postings(_docs(spark, base_dir)), path)
     return tables.read_postings(spark, path)
 
 
-# Below this many stored bytes, reading a whole column is cheaper than the
-# listing and pruning work of a bucketed store, so jobs use no store.
-STORE_MIN_BYTES = 256 << 20
-
-
-def document_store(spark, base_dir, rebuild: bool = False, min_bytes: int = STORE_MIN_BYTES) -> DocStore | None:
+def document_store(spark, base_dir, rebuild: bool = False) -> DocStore:
     """The bucketed document store of ``base_dir``'s search bodies.
 
-    Like the postings, it is kept under a fingerprint of the search table
+    Like the postings, it is kept under the version of the search table
     and rebuilt only when that table changes (or a build did not finish).
-    ``None`` when the search table is smaller than ``min_bytes``.
     """
     docs_path = tables.table_path(base_dir, "search_docs")
     size = tables.total_bytes(spark, docs_path)
-    if size < min_bytes:
-        return None
-    path = stored_dir(spark, f"docstore/{tables.fingerprint(spark, docs_path)}", base_dir)
+    path = stored_dir(spark, f"docstore/{tables.version(spark, docs_path)}", base_dir)
     buckets = bucket_count(size)
     if rebuild or not tables.exists(spark, f"{path}/_SUCCESS"):
         write_store(_docs(spark, base_dir), path, buckets)
@@ -134,9 +136,9 @@ def document_store(spark, base_dir, rebuild: bool = False, min_bytes: int = STOR
 def search_articles_indexed(spark, base_dir, match=None, status="all", feed=None, k=20):
     """The same search answered from the written postings table.
 
-    Match ids come from the postings; on a large library the bodies of the
-    returned rows (for their snippets) come from the bucketed document
-    store, so the query does not read the full text.
+    Match ids come from the postings, and the bodies of the returned rows
+    (for their snippets) from the bucketed document store, so the query does
+    not read the full text. The first search builds both.
     """
     post = postings_table(spark, base_dir)
     store = document_store(spark, base_dir)
@@ -166,26 +168,15 @@ def search_result_count(spark, base_dir, match=None, status="all", feed=None, k=
     An empty search (``match`` given as ``""`` or ``"*"``) means the most
     recently read articles, so it counts those.
     """
-    arts = _articles(spark, base_dir)
-    if isinstance(match, str) and match.strip() in ("", "*"):
-        rows = plans.recent_reads(arts, status, feed, k)
-    else:
-        rows = plans.search(
-            arts, _docs(spark, base_dir), match or default_match(), status, feed, k, with_snippet=False,
-        )
-    return plans.result_count(rows)
-
+    wanted = None if is_empty_search(match) else match or default_match()
+    return plans.result_count(_articles(spark, base_dir), _docs(spark, base_dir), wanted, status, feed, k)
 
-def page_store(spark, base_dir, rebuild: bool = False, min_bytes: int = STORE_MIN_BYTES) -> DocStore | None:
-    """Pages bucketed by article id, kept under a fingerprint of the articles.
 
-    ``None`` when the articles table is smaller than ``min_bytes``.
-    """
+def page_store(spark, base_dir, rebuild: bool = False) -> DocStore:
+    """Pages bucketed by article id, kept under the version of the articles."""
     arts_path = tables.table_path(base_dir, "articles")
     size = tables.total_bytes(spark, arts_path)
-    if size < min_bytes:
-        return None
-    path = stored_dir(spark, f"pagestore/{tables.fingerprint(spark, arts_path)}", base_dir)
+    path = stored_dir(spark, f"pagestore/{tables.version(spark, arts_path)}", base_dir)
     buckets = bucket_count(size)
     if rebuild or not tables.exists(spark, f"{path}/_SUCCESS"):
         write_page_store(_articles(spark, base_dir), path, buckets)
@@ -195,8 +186,8 @@ def page_store(spark, base_dir, rebuild: bool = False, min_bytes: int = STORE_MI
 def search_with_content(spark, base_dir, match=None, status="all", feed=None, k=20):
     """Search results with the full plain text of each hit.
 
-    On a large library the hits' pages come from the page store, so only
-    the buckets holding them are read.
+    The hits' pages come from the page store, so only the buckets holding
+    them are read. The first search builds it.
     """
     return reports.search_with_content(
         _articles(spark, base_dir), _docs(spark, base_dir), match or term("climate"), status, feed, k,

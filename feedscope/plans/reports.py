@@ -59,7 +59,7 @@ def match_counts_by_feed(
     articles: DataFrame, docs: DataFrame, match: Match, postings: DataFrame | None = None, tokenized: bool = False
 ) -> DataFrame:
     """``feed, matching_articles, matching_unread`` per non-empty feed with a match."""
-    found = matching_articles(articles, docs, match, postings=postings, tokenized=tokenized)
+    found = matching_articles(articles, docs, match, postings=postings, tokenized=tokenized, columns=("feed", "is_read"))
     found = found.where(F.col("feed").isNotNull() & (F.col("feed") != ""))
     return found.groupBy("feed").agg(
         F.count(F.lit(1)).alias("matching_articles"),

@@ -3,7 +3,6 @@
 from .schema import ARTICLES, FETCH_IDS, POSTINGS, SEARCH_DOCS, SEARCH_FIELDS
 from .tables import (
     exists,
-    fingerprint,
     is_dir,
     library,
     read_articles,
@@ -12,6 +11,7 @@ from .tables import (
     read_search_docs,
     spread,
     table_path,
+    version,
 )
 from .sinks import shared_dir, write_json_lines, write_postings, write_table
 
@@ -22,7 +22,6 @@ __all__ = [
     "SEARCH_DOCS",
     "SEARCH_FIELDS",
     "exists",
-    "fingerprint",
     "is_dir",
     "library",
     "read_articles",
@@ -32,6 +31,7 @@ __all__ = [
     "shared_dir",
     "spread",
     "table_path",
+    "version",
     "write_json_lines",
     "write_postings",
     "write_table",

@@ -141,21 +141,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of the names, sizes and modification times of a table's files.
+def version(spark: SparkSession, path: str) -> str:
+    """A short marker that differs after every write to a table.
 
-    Derived tables (such as postings) are stored under it, so they are
-    reused while their input is unchanged and rebuilt after any change.
+    Tables derived from it (such as postings) are stored under the marker, so
+    they are rebuilt after any change. It is the time and size of a single
+    file, and of a folder those of the ``_SUCCESS`` file that Spark writes
+    last (of the folder itself, if it has none); no data file is listed.
     """
-    import hashlib
-
     fs, hpath = _filesystem(spark, path)
-    files = fs.listFiles(hpath, True)
-    parts = []
-    while files.hasNext():
-        st = files.next()
-        parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+    _, done = _filesystem(spark, f"{path}/_SUCCESS")
+    status = fs.getFileStatus(hpath)
+    if status.isDirectory() and fs.exists(done):
+        status = fs.getFileStatus(done)
+    return f"{status.getModificationTime()}-{status.getLen()}"
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:

@@ -128,14 +128,29 @@ def test_approx_feed_count_error(spark):
     assert abs(row.approx_total_feeds - 200_000) / 200_000 <= 0.05
 
 
-def test_jobs_use_stores_above_a_size(spark, sf001):
+def test_stores_hold_every_row_once(spark, sf001):
     from feedscope.plans import jobs
+    from feedscope.sources import tables
 
-    assert jobs.document_store(spark, sf001) is None
-    store = jobs.document_store(spark, sf001, min_bytes=0)
-    assert store is not None and store.rows.count() > 0
-    pages = jobs.page_store(spark, sf001, min_bytes=0)
-    assert pages is not None and pages.key == "article_id"
+    articles, docs = tables.library(spark, sf001)
+    assert jobs.document_store(spark, sf001).rows.count() == docs.count()
+    assert jobs.page_store(spark, sf001).rows.count() == articles.select("article_id").distinct().count()
+
+
+def test_empty_searches_return_recent_reads(spark, sf001):
+    from feedscope.plans import jobs
+
+    want = jobs.recent_reads(spark, sf001).collect()
+    for match in ("", "*"):
+        assert jobs.search_articles(spark, sf001, match).collect() == want
+        assert jobs.search_result_count(spark, sf001, match).first().result_count == len(want)
+
+
+def test_numbers_follow_the_order_over_partitions(spark):
+    from feedscope.plans.article_search import numbered
+
+    rows = numbered(spark.range(5000).repartition(7), [F.col("id").desc()], "n", bounded=False)
+    assert {(r.n, r.id) for r in rows.collect()} == {(5000 - i, i) for i in range(5000)}
 
 
 def test_feed_activity_months(spark):

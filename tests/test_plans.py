@@ -52,3 +52,15 @@ def test_indexed_search_reads_neither_text_nor_all_buckets(spark, lib, tmp_path)
     text = plan(df)
     assert "dynamicpruningexpression" in text
     assert "search_docs.parquet" not in text
+
+
+def test_only_returned_rows_carry_summaries(lib):
+    from feedscope.plans.article_search import recent_reads, result_count
+
+    arts, docs = lib
+    assert "summary" not in plan(result_count(arts, docs, term("climate")))
+    assert "summary" not in plan(result_count(arts, docs, None))
+    for df in (search(arts, docs, term("climate")), recent_reads(arts)):
+        # Below the inner top-k, which has the ids ranked, no summary is read.
+        ranking = plan(df).rsplit("TakeOrderedAndProject", 1)[1]
+        assert "summary" not in ranking.split("FileScan")[1]
