@@ -35,13 +35,15 @@ _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _PLAIN = re.compile(rf"( ?[{_LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)").fullmatch
 _OPEN, _BREAK = "\x02", "\x03"
 _MARK, _NONE = pa.scalar(_OPEN, pa.large_string()), pa.scalar("", pa.large_string())
-_CHUNK = 1 << 24
+#: Bytes of text, and distinct words, that a worker process holds at once; a longer text is still encoded whole.
+_CHUNK = 1 << 22
+_MOST_WORDS = 400_000
 
 
 class WordEncoder:
     """Encode columns of text to unsigned 32-bit ids."""
 
-    def __init__(self, path: str, most_words: int = 700_000):
+    def __init__(self, path: str, most_words: int = _MOST_WORDS):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self.tokenizer = Tokenizer.from_file(path)
