@@ -5,11 +5,14 @@ names the first 1, 2, 4, ... lines of every suffix: the name of twice as many li
 is made from two names of the step before. Names are hashes, so equal line runs
 get equal names wherever they stand, and no step needs a global sort.
 
-A suffix matters up to the first line that completes ``least`` words. The suffixes
-that agree that far form one interval of the suffix array whose common prefix is a
-repeated run. The first place of an interval (smallest doc_id, then line)
-stays, and the run is deleted at every other. Longer runs are covered by the
-intervals of their later lines. Blank lines neither count nor break a run.
+The prefixes of a suffix that matter start with the one whose last line completes
+``least`` words and end before the one whose lines after the first hold as many.
+The suffixes that agree on such a prefix form one interval of the suffix array. Its
+first place (smallest doc_id, then line) stays, and the lines are deleted at
+every other. Together these intervals cover each common prefix with an earlier copy
+to its end: of a longer run, every line either completes ``least`` words with the
+lines after it, or stands in the shortest prefix that ends with the run and holds
+as many. Blank lines neither count nor break a run.
 """
 
 from __future__ import annotations
@@ -37,7 +40,7 @@ def repeated_runs(docs: DataFrame, least: int = 50) -> DataFrame:
     )), lambda x: x["words"] > 0)
     rows = docs.select("doc_id", held.alias("held")).where(F.size("held") > 0)
     rows = rows.select("doc_id", F.col("held.id").alias("n0"), F.col("held.words").alias("words"))
-    levels = max(1, (least - 1).bit_length() + 1)
+    levels = least.bit_length()
     for k in range(1, levels):
         rows = rows.withColumn(f"n{k}", _doubled(F.col(f"n{k - 1}"), 2 ** (k - 1)))
     names = F.array(*[f"n{k}" for k in range(levels)])
@@ -53,11 +56,21 @@ def repeated_runs(docs: DataFrame, least: int = 50) -> DataFrame:
         )
         return F.when(end["words"] >= least, end["lines"])
 
-    suffixes = F.transform(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.struct(i.alias("line"), reach(i).alias("lines")))
+    def prefixes(i: Column) -> Column:
+        """Lengths of the prefixes from line i that matter."""
+        shortest = F.get("reach", i)
+        longest = F.coalesce(F.get("reach", i + 1), F.size("reach") - i)
+        return F.transform(
+            F.sequence(shortest, F.greatest(shortest, longest)), lambda n: F.struct(i.alias("line"), n.alias("lines"))
+        )
+
+    places = F.sequence(F.lit(0), F.size("words") - 1)
+    rows = rows.select("doc_id", names.alias("names"), F.transform(places, reach).alias("reach"))
+    starts = F.filter(F.sequence(F.lit(0), F.size("reach") - 1), lambda i: F.get("reach", i).isNotNull())
     level = F.floor(F.log2("lines")).cast("int")
-    rows = rows.select("doc_id", names.alias("names"), F.explode(suffixes).alias("s")).select(
+    rows = rows.select("doc_id", "names", F.explode(F.flatten(F.transform(starts, prefixes))).alias("s")).select(
         "doc_id", "names", "s.*"
-    ).where("lines IS NOT NULL")
+    )
     # Two names that overlap cover a run of any length.
     name = F.get("names", level)
     power = F.pow(F.lit(2), level).cast("int")
@@ -83,20 +96,18 @@ def delete_repeated_lines(docs: DataFrame, least: int = 50) -> DataFrame:
     gone = runs.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list(
         F.sequence(F.col("line"), F.col("line") + F.col("lines") - 1)
     ))).alias("gone"))
-    # Number the lines that hold words, as above, and drop those in a run.
-    state = F.struct(F.lit(0).alias("line"), F.array().cast("array<string>").alias("kept"))
-    lines = F.split("text", "\n")
-    full = F.transform(lines, lambda x: x.rlike(r"[^\x20\x09-\x0D]").cast("int"))
     return docs.select("doc_id", "text").join(gone.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id")), "left").select(
-        "doc_id", "text", "gone", F.size(F.coalesce("gone", F.array().cast("array<int>"))).alias("removed_lines"), full.alias("full")
-    ).select("doc_id", _rest().alias("text"), "removed_lines")
+        "doc_id", _rest().alias("text"), F.size(F.coalesce("gone", F.array().cast("array<int>"))).alias("removed_lines")
+    )
 
 
 def _rest() -> Column:
-    """The text without the lines numbered in ``gone``."""
+    """The text without the lines numbered in ``gone``, which counts lines that hold words."""
     lines = F.split("text", "\n")
-    numbers = F.aggregate(
-        "full", F.array(F.lit(0)), lambda s, x: F.concat(s, F.array(F.element_at(s, -1) + x))
+    full = F.filter(
+        F.transform(lines, lambda x, i: F.when(x.rlike(r"[^\x20\x09-\x0D]"), i)), lambda i: i.isNotNull()
     )
-    keep = F.filter(lines, lambda x, i: (F.get("full", i) == 0) | ~F.array_contains("gone", F.get(numbers, i)))
-    return F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(keep, "\n"))
+    places = F.filter(full, lambda i, number: F.array_contains("gone", number))
+    # As an array's only element, the places are found once per text and not once per line.
+    rest = F.transform(F.array(places), lambda p: F.array_join(F.filter(lines, lambda x, i: ~F.array_contains(p, i)), "\n"))
+    return F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.get(rest, F.lit(0)))

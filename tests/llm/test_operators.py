@@ -157,6 +157,32 @@ def test_later_line_runs_go(docs):
     assert got[6] == words(60) and got[11] == "one\ntwo" and got[0] is None and got[4] == words(30000)
 
 
+def without_copies(texts, least):
+    """Texts without the lines of every run of ``least`` words that began earlier, by comparing all pairs of lines."""
+    lines = [t.split("\n") for t in texts]
+    places = [(d, i) for d, t in enumerate(lines) for i in range(len(t))]
+    gone = set()
+    for n, (d, i) in enumerate(places):
+        for e, j in places[:n]:
+            size = 0
+            while max(i + size - len(lines[d]), j + size - len(lines[e])) < 0 and lines[d][i + size] == lines[e][j + size]:
+                size += 1
+            if sum(len(x.split()) for x in lines[d][i:i + size]) >= least:
+                gone |= {(d, i + k) for k in range(size)}
+    return ["\n".join(x for i, x in enumerate(t) if (d, i) not in gone) for d, t in enumerate(lines)]
+
+
+def test_repeated_runs_go_to_their_last_line(spark):
+    run = words(60) + "\n" + words(10, 60)
+    draw = random.Random(5)
+    pool = [words(n, 100 * n) for n in (1, 2, 3, 5, 8, 20, 30, 55)]
+    texts = [run, "a\n" + run + "\nb"] + ["\n".join(draw.choices(pool, k=draw.randint(1, 12))) for _ in range(60)]
+    for least in (50, 7, 1):
+        rows = line_dedup.delete_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), least)
+        got = [r.text for r in rows.orderBy("doc_id").collect()]
+        assert got == without_copies(texts, least) and got[1] == "a\nb"
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     base = os.path.join(data_root, "sf0.1")
     docs, labels = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("documents", "labels"))
