@@ -8,7 +8,7 @@ get equal names wherever they stand, and no step needs a global sort.
 The prefixes of a suffix that matter start with the one whose last line completes
 ``least`` words and end before the one whose lines after the first hold as many.
 The suffixes that agree on such a prefix form one interval of the suffix array. Its
-first place (smallest doc_id, then line) stays, and the lines are deleted at
+first place (smallest doc_id, then text hash and line) stays, and the lines are deleted at
 every other. Together these intervals cover each common prefix with an earlier copy
 to its end: of a longer run, every line either completes ``least`` words with the
 lines after it, or stands in the shortest prefix that ends with the run and holds
@@ -32,14 +32,14 @@ def _doubled(names: Column, step: int) -> Column:
 
 
 def repeated_runs(docs: DataFrame, least: int = 50) -> DataFrame:
-    """Runs to delete from documents (doc_id, text): doc_id, line (from 0,
+    """Runs to delete from documents (doc_id, text): doc_id, text_hash, line (from 0,
     blank lines not counted) and lines."""
     line = F.split(F.coalesce("text", F.lit("")), "\n")
     held = F.filter(F.transform(line, lambda x: F.struct(
         F.xxhash64(x).alias("id"), F.regexp_count(x, F.lit(WORD)).alias("words")
     )), lambda x: x["words"] > 0)
-    rows = docs.select("doc_id", held.alias("held")).where(F.size("held") > 0)
-    rows = rows.select("doc_id", F.col("held.id").alias("n0"), F.col("held.words").alias("words"))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), held.alias("held")).where(F.size("held") > 0)
+    rows = rows.select("doc_id", "text_hash", F.col("held.id").alias("n0"), F.col("held.words").alias("words"))
     levels = least.bit_length()
     for k in range(1, levels):
         rows = rows.withColumn(f"n{k}", _doubled(F.col(f"n{k - 1}"), 2 ** (k - 1)))
@@ -65,38 +65,40 @@ def repeated_runs(docs: DataFrame, least: int = 50) -> DataFrame:
         )
 
     places = F.sequence(F.lit(0), F.size("words") - 1)
-    rows = rows.select("doc_id", names.alias("names"), F.transform(places, reach).alias("reach"))
+    rows = rows.select("doc_id", "text_hash", names.alias("names"), F.transform(places, reach).alias("reach"))
     starts = F.filter(F.sequence(F.lit(0), F.size("reach") - 1), lambda i: F.get("reach", i).isNotNull())
     level = F.floor(F.log2("lines")).cast("int")
-    rows = rows.select("doc_id", "names", F.explode(F.flatten(F.transform(starts, prefixes))).alias("s")).select(
-        "doc_id", "names", "s.*"
+    rows = rows.select("doc_id", "text_hash", "names", F.explode(F.flatten(F.transform(starts, prefixes))).alias("s")).select(
+        "doc_id", "text_hash", "names", "s.*"
     )
     # Two names that overlap cover a run of any length.
     name = F.get("names", level)
     power = F.pow(F.lit(2), level).cast("int")
     runs = rows.select(
-        "doc_id", "line", "lines",
+        "doc_id", "text_hash", "line", "lines",
         F.xxhash64("lines", F.get(name, F.col("line")), F.get(name, F.col("line") + F.col("lines") - power)).alias("run"),
     )
     runs = kept(runs, "line-runs")
-    first = runs.groupBy("run").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies"))
+    place = F.struct("doc_id", "text_hash", "line")
+    first = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
     return runs.join(first.where("copies > 1"), "run").where(
-        ~F.struct("doc_id", "line").eqNullSafe(F.col("first"))
-    ).select("doc_id", "line", "lines")
+        ~place.eqNullSafe(F.col("first"))
+    ).select("doc_id", "text_hash", "line", "lines")
 
 
 def delete_repeated_lines(docs: DataFrame, least: int = 50) -> DataFrame:
     """Documents without later copies of line runs of ``least`` words or more.
 
     Returns a row per input row: doc_id, text and removed_lines. A null or empty
-    text stays as it is; rows with equal ids count as one document whose copies
-    lose the same lines; ids order the copies, null first.
+    text stays as it is; rows with equal ids and texts count as one document whose
+    copies lose the same lines; ids order the copies, null first.
     """
     runs = repeated_runs(docs, least)
-    gone = runs.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list(
+    gone = runs.groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(F.array_distinct(F.flatten(F.collect_list(
         F.sequence(F.col("line"), F.col("line") + F.col("lines") - 1)
     ))).alias("gone"))
-    return docs.select("doc_id", "text").join(gone.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id")), "left").select(
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("hash"))
+    return docs.select("doc_id", "text").join(gone, same, "left").select(
         "doc_id", _rest().alias("text"), F.size(F.coalesce("gone", F.array().cast("array<int>"))).alias("removed_lines")
     )
 

@@ -183,6 +183,15 @@ def test_repeated_runs_go_to_their_last_line(spark):
         assert got == without_copies(texts, least) and got[1] == "a\nb"
 
 
+def test_texts_under_one_id_lose_only_their_own_lines(spark):
+    run = words(60)
+    rows = [(i, t) for i in (None, 7) for t in (f"{run}\nend {i}", f"alone {i}\nend")]
+    got = line_dedup.delete_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(None, f"{run}\nend None"), (None, "alone None\nend"), (7, "end 7"), (7, "alone 7\nend")]
+    assert sorted((r.doc_id, r.text) for r in got if r.doc_id) == sorted(want[2:])
+    assert sorted(r.text for r in got if r.doc_id is None) == sorted(t for _, t in want[:2])
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     base = os.path.join(data_root, "sf0.1")
     docs, labels = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("documents", "labels"))
