@@ -13,18 +13,24 @@ Parquet in between, and all but the last return them with their columns:
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.llm import exact_dedup, mixing, near_dedup, packing, quality
 from feedscope.llm.tables import kept, read
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose doc_id is in ``ids``; null is an id like others."""
-    ids = ids.select(F.col("doc_id").alias("wanted"))
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
+def _one_of_each(docs: DataFrame, groups: Callable[[DataFrame], DataFrame], group: str, choice: Column) -> DataFrame:
+    """The chosen row of each group. As ids may be null or repeat, ``groups`` gets
+    every row under a key of its own, made from the row's place in its file."""
+    rows = docs.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row_key"))
+    found = groups(rows.select(F.col("row_key").alias("doc_id"), "text"))
+    found = found.select(F.col("doc_id").alias("row_key"), F.col(group).alias("row_group"))
+    chosen = rows.select("row_key", "doc_id").join(found, "row_key").groupBy("row_group").agg(choice.alias("chosen"))
+    chosen = chosen.select(F.col("chosen.row_key").alias("row_key"))
+    return rows.join(chosen, "row_key", "left_semi").select(*docs.columns)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,12 +41,13 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _only(docs, exact_dedup.exact_duplicates(docs).where("kept"))
+    return _one_of_each(docs, exact_dedup.exact_duplicates, "keep_id", F.max(F.struct("doc_id", "row_key")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each component of similar texts."""
-    return _only(docs, near_dedup.near_duplicates(docs).where("doc_id <=> component_id"))
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
+    return _one_of_each(docs, near_dedup.near_duplicates, "component_id", smallest)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,10 +15,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from feedscope.llm import (
     chat, exact_dedup, line_dedup, mixing, near_dedup, neighbours, packing, quality, range_coder, secrets, token_files,
 )
-from feedscope.llm.tables import fresh_path
+from feedscope.llm.tables import fresh_path, kept
 from feedscope.llm.tokens import WordEncoder
 
 DOCS = "doc_id long, text string, source string, kept string"
@@ -192,6 +193,18 @@ def test_texts_under_one_id_lose_only_their_own_lines(spark):
     assert sorted(r.text for r in got if r.doc_id is None) == sorted(t for _, t in want[:2])
 
 
+def test_one_copy_stays_whatever_its_id(spark):
+    a, b, c = words(60), words(60, 100), words(60, 200)
+    rows = [(None, a), (None, a.upper()), (None, a + " end"), (3, b), (3, b), (3, c), (None, c), (4, c), (5, c + " end")]
+    docs = kept(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "copies")
+    exact = kept(corpus_pipeline.drop_exact_copies(spark, docs, ""), "exact")
+    got = [(r.doc_id, r.text.lower()) for r in exact.collect()]
+    assert sorted(got, key=str) == sorted([(None, a), (None, a + " end"), (3, b), (4, c), (5, c + " end")], key=str)
+    for table in (docs, exact):
+        near = [(r.doc_id, r.text.split()[0].lower()) for r in corpus_pipeline.drop_near_copies(spark, table, "").collect()]
+        assert sorted(near, key=str) == sorted([(None, "w0"), (3, "w100"), (3 if table is docs else 4, "w200")], key=str)
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     base = os.path.join(data_root, "sf0.1")
     docs, labels = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("documents", "labels"))
