@@ -3,14 +3,16 @@
 Three patterns find assignments to secret-sounding names, access keys and long
 hexadecimal strings. A battery of randomness tests adds other strings of 20 or more
 characters. Per string, the smallest encoding that holds its characters is
-inferred (decimal, hexadecimal, base 32, 36, 62 or 64), and three tests ask
+inferred (decimal, hexadecimal, letters of one case, base 32, 36, 62 or 64), and three tests ask
 whether it can be uniform draws from that alphabet: chi-squared on the
 characters, the number of runs of one character class, and the correlation of
 neighbours. A string passes when none of them rejects it.
 
-Ordinary words rarely change between letters, capitals and digits. The chance
-that a word of the same length changes class as often as the string did is its
-p-value as a secret, and the Benjamini-Hochberg rule picks strings so that at
+Ordinary words rarely change between letters, capitals and digits, and use some
+letters far more than others. The chance that a word of the same length changes
+class as often as the string did, or has letters as even, is divided by the
+p-value of the three tests: the less random a string looks, the more it must differ
+from words. The Benjamini-Hochberg rule picks strings by the result so that at
 most a hundredth of a text's picks are expected to be words. Long strings have
 more to show, so each string's share of that allowance follows its length.
 """
@@ -37,7 +39,7 @@ _LONG = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 
 _DIGITS, _LOWER, _UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ENCODINGS = [
-    _DIGITS, _DIGITS + "abcdef", _DIGITS + "ABCDEF", _UPPER + "234567", _DIGITS + _LOWER, _DIGITS + _UPPER,
+    _DIGITS, _DIGITS + "abcdef", _DIGITS + "ABCDEF", _LOWER, _UPPER, _UPPER + "234567", _DIGITS + _LOWER, _DIGITS + _UPPER,
     _DIGITS + _UPPER + _LOWER, _UPPER + _LOWER + _DIGITS + "+/", _UPPER + _LOWER + _DIGITS + "-_",
     _UPPER + _LOWER + _DIGITS + "+/-_",
 ]
@@ -46,6 +48,9 @@ _SETS = [frozenset(e) for e in ENCODINGS]
 REJECT = 0.001
 FALSE_SHARE = 0.01
 WORD_CHANGE = 0.06
+#: Letters a to z in a thousand of English, German, French and Spanish prose, rounded.
+_LETTERS = (85, 15, 32, 45, 145, 15, 18, 35, 70, 4, 7, 45, 28, 75, 62, 24, 7, 66, 72, 72, 45, 13, 11, 3, 9, 6)
+_PROSE = {c: math.log(26 * n / sum(_LETTERS)) for abc in (_LOWER, _UPPER) for c, n in zip(abc, _LETTERS)}
 
 
 def _class(c: str) -> int:
@@ -77,6 +82,17 @@ def randomness(text: str) -> tuple[float, float, float]:
 
 
 def word_chance(text: str) -> float:
+    """Bound on the chance that a word changes class as often or has letters as even."""
+    return min(1.0, 2 * min(class_chance(text), letter_chance(text)))
+
+
+def letter_chance(text: str) -> float:
+    """Bound on the chance that a word's letters fit even draws as much better than
+    prose (Markov's, for the ratio of the two likelihoods)."""
+    return math.exp(min(0.0, sum(_PROSE.get(c, 0.0) for c in text)))
+
+
+def class_chance(text: str) -> float:
     """Bound on the chance that a word as long as text changes character class
     as often (Chernoff's, which is quick for strings of any length)."""
     n = len(text) - 1
@@ -97,9 +113,17 @@ def random_strings(text: str) -> list[tuple[int, int]]:
     if not found:
         return []
     mean = sum(len(word) for _, _, word in found) / len(found)
-    weighted = sorted((chance * mean / len(word), span, word) for chance, span, word in found)
+    weighted = []
+    for chance, span, word in found:
+        chance *= mean / len(word)
+        # Above the allowance, no test can bring a string back.
+        if chance <= FALSE_SHARE:
+            least = min(randomness(word))
+            if least >= REJECT:
+                weighted.append((chance / min(1.0, 3 * least), span))
+    weighted.sort()
     last = max((i for i, w in enumerate(weighted, 1) if w[0] <= FALSE_SHARE * i / len(found)), default=0)
-    return [span for _, span, word in weighted[:last] if min(randomness(word)) >= REJECT]
+    return [span for _, span in weighted[:last]]
 
 
 def find_spans(text: str) -> list[tuple[int, int, int]]:

@@ -153,6 +153,16 @@ def test_secret_spans():
     ]
 
 
+def test_random_strings_of_one_class_are_secrets():
+    # Keys made up for the test.
+    draw = random.Random(3)
+    for letters in (string.ascii_lowercase, string.ascii_uppercase):
+        keys = ["".join(draw.choices(letters, k=40)) for _ in range(50)]
+        assert sum(secrets.find_spans(f"see {key} here") == [(4, 3, 44)] for key in keys) >= 45
+    plain = "internationalization counterrevolutionaries Donaudampfschifffahrtsgesellschaft anticonstitutionnellement " + "x" * 40
+    assert secrets.find_spans(plain) == []
+
+
 def test_later_line_runs_go(docs):
     got = {r.doc_id: r.text for r in line_dedup.delete_repeated_lines(docs).collect()}
     assert got[6] == words(60) and got[11] == "one\ntwo" and got[0] is None and got[4] == words(30000)
