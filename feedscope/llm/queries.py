@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedscope.llm import chat, exact_dedup, line_dedup, mixing, near_dedup, neighbours, packing, quality, secrets, token_files
+from feedscope.llm import (
+    chat, exact_dedup, line_dedup, mixing, near_dedup, neighbours, packing, quality, ranking, secrets, spelling,
+    token_files, url_filter,
+)
 from feedscope.llm.tables import fresh_path, read
 
 
@@ -76,3 +79,28 @@ def document_grades(spark: SparkSession, base: str) -> DataFrame:
 def without_repeated_lines(spark: SparkSession, base: str) -> DataFrame:
     """All documents without later copies of line runs that hold 50 words or more."""
     return line_dedup.delete_repeated_lines(read(spark, base, "documents"))
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Frequent words of documents with the more frequent word that one edit makes of them."""
+    return spelling.spelling_variants(docs)
+
+
+def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 documents that best match each benchmark item."""
+    return ranking.rank_documents(read(spark, base, "documents"), read(spark, base, "benchmark"))
+
+
+#: Takes in .org pages but Spanish and some English ones of example.org, and leaves out German .com pages.
+URL_RULES = [
+    url_filter.Rule("org", "/", "allow"),
+    url_filter.Rule("example.org", "/es/", "block"),
+    url_filter.Rule("example.org", "/en/1", "block"),
+    url_filter.Rule("com", "/fr/", "allow"),
+    url_filter.Rule("com", "/de/", "block"),
+]
+
+
+def judged_urls(spark: SparkSession, base: str) -> DataFrame:
+    """The verdict on every page's URL, and the rule behind it."""
+    return url_filter.judge_urls(read(spark, base, "pages"), URL_RULES)
