@@ -16,22 +16,23 @@ def _s(name: str):
     return F.coalesce(F.col(name), F.lit(""))
 
 
-def article_records(hits: DataFrame) -> DataFrame:
+def article_records(hits: DataFrame, *keep: str) -> DataFrame:
     """Search hits as records: text is the preview, else ``<title> from <feed>``.
 
     ``url`` is the article id (the key to fetch it by), not the article link.
+    The columns named in ``keep`` stay in front.
     """
     text = F.coalesce(F.col("preview"), F.concat(_s("title"), F.lit(" from "), _s("feed")))
     return hits.select(
-        F.col("article_id").alias("id"), "title", text.alias("text"), F.col("article_id").alias("url")
+        *keep, F.col("article_id").alias("id"), "title", text.alias("text"), F.col("article_id").alias("url")
     )
 
 
-def feed_records(feeds: DataFrame) -> DataFrame:
+def feed_records(feeds: DataFrame, *keep: str) -> DataFrame:
     """Top feeds as records, in rank order: ``Feed with N articles (M unread)``."""
     text = F.format_string("Feed with %d articles (%d unread)", "article_count", "unread_count")
     return feeds.orderBy("rank").select(
-        F.col("feed").alias("id"), F.col("feed").alias("title"), text.alias("text"),
+        *keep, F.col("feed").alias("id"), F.col("feed").alias("title"), text.alias("text"),
         F.lit(None).cast("string").alias("url"),
     )
 

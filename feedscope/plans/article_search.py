@@ -168,15 +168,26 @@ def recent_reads(
     status: str = "all",
     feed: str | None = None,
     k: int | None = 20,
+    with_content: bool = False,
+    pages=None,
 ) -> DataFrame:
     """Most recently read live articles (what an empty search returns).
 
     Only read articles with a read date qualify, so ``status='unread'``
-    returns no rows.
+    returns no rows. ``with_content`` adds their plain text, read from a page
+    store if ``pages`` gives one.
     """
     top = _recently_read(articles, status, feed, k).select("article_id")
-    rows = distinct_articles(articles.select(*_SHOWN, "read_s").join(bounded(top, k), "article_id"))
-    return _newest(rows, "read_s", k).select(*_presented(rows), utc_text(F.col("read_s")).alias("read_date"))
+    shown = [*_SHOWN, "read_s"] + (["html_zlib"] if with_content and pages is None else [])
+    rows = distinct_articles(articles.select(shown).join(bounded(top, k), "article_id"))
+    if with_content and pages is not None:
+        rows = pages.join_to(rows, broadcast_hits=_small(k))
+    rows = _newest(rows, "read_s", k)
+    extra = []
+    if with_content:
+        content, source = choose_content(blob_text(F.col("html_zlib")), F.col("summary"))
+        extra = [content.alias("content"), source.alias("content_source")]
+    return rows.select(*_presented(rows), utc_text(F.col("read_s")).alias("read_date"), *extra)
 
 
 def result_count(

@@ -14,6 +14,7 @@ trees built with :mod:`feedscope.operators.match`.
 from __future__ import annotations
 
 import hashlib
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,10 +45,13 @@ from ..operators.match import (
     starts_with,
     term,
 )
+from ..operators.query_text import match_of
 from ..sources import schema, sinks, tables
-from . import reports
+from . import reports, requests
 from . import article_search as plans
 
+log = logging.getLogger(__name__)
+
 
 def _articles(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.read_articles(spark, tables.table_path(base_dir, "articles"))
@@ -84,24 +88,27 @@ def default_match() -> Match:
 # -- search ------------------------------------------------------------------
 
 
-def is_empty_search(match: Match | str | None) -> bool:
-    """True for ``""`` and ``"*"``, which ask for the most recently read articles."""
-    if isinstance(match, str) and match.strip() not in ("", "*"):
-        raise TypeError("a search is a match tree, or '' or '*' for recent reads")
-    return isinstance(match, str)
+def wanted(match: Match | str | None, default: Match) -> Match | None:
+    """The match tree of a search: as given, typed (see :mod:`..operators.query_text`), or ``default``.
+
+    None for ``""`` and ``"*"``, which ask for the most recently read articles.
+    """
+    if isinstance(match, str):
+        return None if match.strip() in ("", "*") else match_of(match)
+    return default if match is None else match
 
 
 def search_articles(spark, base_dir, match=None, status="all", feed=None, k=20):
     """Newest-first keyword search with status and feed filters.
 
-    The match is evaluated over every search document (scan form). An empty
-    search (``""`` or ``"*"``) returns :func:`recent_reads`.
+    The match is evaluated over every search document (scan form). It can be
+    typed, as in ``"climate OR (thing AND change)"``. An empty search (``""`` or
+    ``"*"``) returns :func:`recent_reads`, as in every search job.
     """
-    if is_empty_search(match):
+    match = wanted(match, default_match())
+    if match is None:
         return recent_reads(spark, base_dir, status, feed, k)
-    return plans.search(
-        _articles(spark, base_dir), _docs(spark, base_dir), match or default_match(), status, feed, k,
-    )
+    return plans.search(_articles(spark, base_dir), _docs(spark, base_dir), match, status, feed, k)
 
 
 def postings_table(spark, base_dir, rebuild: bool = False) -> DataFrame:
@@ -140,11 +147,13 @@ def search_articles_indexed(spark, base_dir, match=None, status="all", feed=None
     (for their snippets) from the bucketed document store, so the query does
     not read the full text. The first search builds both.
     """
+    match = wanted(match, default_match())
+    if match is None:
+        return recent_reads(spark, base_dir, status, feed, k)
     post = postings_table(spark, base_dir)
     store = document_store(spark, base_dir)
     return plans.search(
-        _articles(spark, base_dir), _docs(spark, base_dir), match or default_match(),
-        status, feed, k, postings=post, store=store,
+        _articles(spark, base_dir), _docs(spark, base_dir), match, status, feed, k, postings=post, store=store,
     )
 
 
@@ -152,9 +161,7 @@ def search_by_feed(spark, base_dir, feed="Morning Ledger Digest", match=None, st
     """Keyword search within one feed (exact, case-sensitive name)."""
     if not feed:
         raise ValueError("search_by_feed needs a feed name")
-    return plans.search(
-        _articles(spark, base_dir), _docs(spark, base_dir), match or term("thing"), status, feed, k,
-    )
+    return search_articles(spark, base_dir, term("thing") if match is None else match, status, feed, k)
 
 
 def recent_reads(spark, base_dir, status="all", feed=None, k=20):
@@ -168,8 +175,8 @@ def search_result_count(spark, base_dir, match=None, status="all", feed=None, k=
     An empty search (``match`` given as ``""`` or ``"*"``) means the most
     recently read articles, so it counts those.
     """
-    wanted = None if is_empty_search(match) else match or default_match()
-    return plans.result_count(_articles(spark, base_dir), _docs(spark, base_dir), wanted, status, feed, k)
+    match = wanted(match, default_match())
+    return plans.result_count(_articles(spark, base_dir), _docs(spark, base_dir), match, status, feed, k)
 
 
 def page_store(spark, base_dir, rebuild: bool = False) -> DocStore:
@@ -189,10 +196,11 @@ def search_with_content(spark, base_dir, match=None, status="all", feed=None, k=
     The hits' pages come from the page store, so only the buckets holding
     them are read. The first search builds it.
     """
-    return reports.search_with_content(
-        _articles(spark, base_dir), _docs(spark, base_dir), match or term("climate"), status, feed, k,
-        pages=page_store(spark, base_dir),
-    )
+    match = wanted(match, term("climate"))
+    articles, pages = _articles(spark, base_dir), page_store(spark, base_dir)
+    if match is None:
+        return plans.recent_reads(articles, status, feed, k, with_content=True, pages=pages)
+    return reports.search_with_content(articles, _docs(spark, base_dir), match, status, feed, k, pages=pages)
 
 
 def export_search_json(spark, base_dir, match=None, status="all", feed=None, k=20, path=None):
@@ -224,9 +232,27 @@ def starred_but_not_newest_five(spark, base_dir, a="thing", b="then"):
 
 def match_counts_by_feed(spark, base_dir, match=None):
     """Matching live articles and unread matches per feed."""
-    return reports.match_counts_by_feed(
-        _articles(spark, base_dir), _docs(spark, base_dir), match or term("climate")
-    )
+    match = wanted(match, term("climate"))
+    return reports.match_counts_by_feed(_articles(spark, base_dir), _docs(spark, base_dir), match)
+
+
+def search_query_text(spark, base_dir, k=20, path=None):
+    """Answer every stored search request, typed in the reader's search language.
+
+    The records and the list of requests that are not well formed are written to
+    ``path`` (``records`` and ``invalid``); the records are returned. The index of
+    the search table is read, and built first if there is none.
+    """
+    asked = tables.read_search_requests(spark, tables.table_path(base_dir, "search_requests"))
+    path = path or output_dir(spark, "search_query_text")
+    parsed = sinks.stored(requests.parse_requests(asked), "parsed_requests")
+    sinks.write_table(requests.invalid_requests(asked, parsed), f"{path}/invalid")
+    invalid = spark.read.parquet(f"{path}/invalid").count()
+    if invalid:
+        log.warning("%d search requests are not well formed; they are listed in %s/invalid", invalid, path)
+    records = requests.answer_requests(_articles(spark, base_dir), postings_table(spark, base_dir), asked, k, parsed)
+    sinks.write_table(records, f"{path}/records")
+    return spark.read.parquet(f"{path}/records")
 
 
 # -- full-text building blocks ---------------------------------------------------

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.filters import distinct_articles, live, read_history
 from ..operators.match import Match
 from ..operators.records import digest_entry
 from ..sources.sinks import write_json_lines
@@ -56,10 +57,21 @@ def export_json(hits: DataFrame, path: str) -> DataFrame:
 
 
 def match_counts_by_feed(
-    articles: DataFrame, docs: DataFrame, match: Match, postings: DataFrame | None = None, tokenized: bool = False
+    articles: DataFrame,
+    docs: DataFrame,
+    match: Match | None,
+    postings: DataFrame | None = None,
+    tokenized: bool = False,
 ) -> DataFrame:
-    """``feed, matching_articles, matching_unread`` per non-empty feed with a match."""
-    found = matching_articles(articles, docs, match, postings=postings, tokenized=tokenized, columns=("feed", "is_read"))
+    """``feed, matching_articles, matching_unread`` per non-empty feed with a match.
+
+    ``match=None`` counts the articles with a read date, which an empty search lists.
+    """
+    columns = ("feed", "is_read")
+    if match is None:
+        found = distinct_articles(read_history(live(articles)).select("article_id", *columns))
+    else:
+        found = matching_articles(articles, docs, match, postings=postings, tokenized=tokenized, columns=columns)
     found = found.where(F.col("feed").isNotNull() & (F.col("feed") != ""))
     return found.groupBy("feed").agg(
         F.count(F.lit(1)).alias("matching_articles"),

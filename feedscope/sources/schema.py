@@ -68,6 +68,14 @@ FETCH_IDS = StructType(
     ]
 )
 
+SEARCH_REQUESTS = StructType(
+    [
+        StructField("request_id", LongType(), False),
+        StructField("query", StringType()),
+        StructField("requested_s", LongType(), False),
+    ]
+)
+
 POSTINGS = StructType(
     [
         StructField("term", StringType(), False),

@@ -9,6 +9,7 @@ copy of each row.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,3 +57,14 @@ def shared_dir(spark: SparkSession, name: str) -> str:
         root = tempfile.mkdtemp(prefix="feedscope-")
         spark.sparkContext.setCheckpointDir(root)
     return f"{root.rstrip('/')}/{name}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written under a new shared folder and read again.
+
+    Later steps use it several times, or go on after a lost executor, without
+    computing it anew.
+    """
+    path = shared_dir(df.sparkSession, f"{name}/{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

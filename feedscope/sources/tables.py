@@ -70,6 +70,11 @@ def read_fetch_ids(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     return _read(spark, path, schema.FETCH_IDS, fmt)
 
 
+def read_search_requests(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Search requests: request id, the text typed and request time."""
+    return _read(spark, path, schema.SEARCH_REQUESTS, fmt)
+
+
 def read_postings(spark: SparkSession, path: str) -> DataFrame:
     """A postings table written by :func:`feedscope.sources.sinks.write_postings`."""
     # Only the declared columns: a table appended per batch also has a
