@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ..sources.schema import ARTICLES, SEARCH_FIELDS
 from .filters import distinct_articles
-from .postings import document_postings, sorted_postings
 
 
 def last_changes(changes: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -58,13 +57,3 @@ def changed_texts(docs: DataFrame, changes: DataFrame) -> DataFrame:
     same = _text_digest().eqNullSafe(F.col("before"))
     rows = last.join(before, "search_id", "left").where(_deleted() | ~same)
     return rows.select("search_id", *SEARCH_FIELDS, _deleted().alias("deleted"))
-
-
-def refresh_postings(postings: DataFrame, changed: DataFrame) -> DataFrame:
-    """``postings`` with the rows of ``changed`` (see :func:`changed_texts`) built anew.
-
-    Equals the postings of the changed search table, but tokenizes only its
-    changed rows.
-    """
-    kept = postings.join(changed.select("search_id"), "search_id", "left_anti")
-    return sorted_postings(kept.unionByName(document_postings(changed.where(~F.col("deleted")))))

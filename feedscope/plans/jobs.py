@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.snippet import snippet
-from ..operators import aggregates, changes, content, links, lookup, records
+from ..operators import aggregates, changes, content, links, lookup, records, segments
 from ..operators.docstore import (
     DocStore,
     bucket_count,
@@ -111,8 +111,8 @@ def search_articles(spark, base_dir, match=None, status="all", feed=None, k=20):
     return plans.search(_articles(spark, base_dir), _docs(spark, base_dir), match, status, feed, k)
 
 
-def postings_table(spark, base_dir, rebuild: bool = False) -> DataFrame:
-    """The postings table of ``base_dir``'s search documents.
+def postings_path(spark, base_dir, rebuild: bool = False) -> str:
+    """Where the postings table of ``base_dir``'s search documents is written.
 
     It is stored under the version of the search table, so it is built
     once and reused until that table changes. A build that stopped
@@ -122,7 +122,12 @@ def postings_table(spark, base_dir, rebuild: bool = False) -> DataFrame:
     path = stored_dir(spark, f"postings/{tables.version(spark, docs_path)}", base_dir)
     if rebuild or not tables.exists(spark, f"{path}/_SUCCESS"):
         sinks.write_postings(index.postings(_docs(spark, base_dir)), path)
-    return tables.read_postings(spark, path)
+    return path
+
+
+def postings_table(spark, base_dir) -> DataFrame:
+    """The written postings table of ``base_dir``'s search documents."""
+    return tables.read_postings(spark, postings_path(spark, base_dir))
 
 
 def document_store(spark, base_dir, rebuild: bool = False) -> DocStore:
@@ -330,15 +335,15 @@ def build_postings(spark, base_dir):
 def postings_refresh(spark, base_dir):
     """Bring the written postings table up to date with later saves of articles.
 
-    Only search rows whose text changed are tokenized again. The refreshed
-    table is written to its own folder, so readers of the old one go on.
+    The table stays as it is. Only search rows whose text changed are tokenized
+    again, into a segment of their own (see :mod:`feedscope.operators.segments`);
+    readers see both as one refreshed table.
     """
-    built = build_postings(spark, base_dir)
-    path = output_dir(spark, "postings_refresh")
-    sinks.write_table(changes.changed_texts(_docs(spark, base_dir), _changes(spark, base_dir)), f"{path}/changed")
-    refreshed = changes.refresh_postings(built, spark.read.parquet(f"{path}/changed"))
-    sinks.write_postings(refreshed, f"{path}/postings")
-    return tables.read_postings(spark, f"{path}/postings")
+    root = output_dir(spark, "postings_refresh")
+    segments.start(spark, root, postings_path(spark, base_dir))
+    changed = sinks.stored(changes.changed_texts(_docs(spark, base_dir), _changes(spark, base_dir)), "changed_texts")
+    segments.add_segment(spark, root, changed.where(~F.col("deleted")), gone=changed)
+    return segments.read_segments(spark, root)
 
 
 # -- statistics ---------------------------------------------------------------------

@@ -8,6 +8,7 @@ sources can be named.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -146,20 +147,34 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``; none if it does not exist."""
+    fs, hpath = _filesystem(spark, path)
+    found = fs.listStatus(hpath) if fs.exists(hpath) else []
+    return [status.getPath().getName() for status in found if status.isDirectory()]
+
+
 def version(spark: SparkSession, path: str) -> str:
     """A short marker that differs after every write to a table.
 
     Tables derived from it (such as postings) are stored under the marker, so
     they are rebuilt after any change. It is the time and size of a single
     file, and of a folder those of the ``_SUCCESS`` file that Spark writes
-    last (of the folder itself, if it has none); no data file is listed.
+    last. A folder without that file is marked by the names, times and sizes of
+    all its files, as object stores keep no time for folders.
     """
     fs, hpath = _filesystem(spark, path)
     _, done = _filesystem(spark, f"{path}/_SUCCESS")
     status = fs.getFileStatus(hpath)
     if status.isDirectory() and fs.exists(done):
         status = fs.getFileStatus(done)
-    return f"{status.getModificationTime()}-{status.getLen()}"
+    if not status.isDirectory():
+        return f"{status.getModificationTime()}-{status.getLen()}"
+    marks, files = [], fs.listFiles(hpath, True)
+    while files.hasNext():
+        file = files.next()
+        marks.append(f"{file.getPath()} {file.getModificationTime()} {file.getLen()}")
+    return hashlib.sha1("\n".join(sorted(marks)).encode()).hexdigest()
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:

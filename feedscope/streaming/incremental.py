@@ -3,8 +3,8 @@ a standing search, as Structured Streaming queries.
 
 Exactly-once comes from Spark's checkpoint (offsets and operator state) plus
 idempotent writes: aggregate results are rewritten whole after each
-micro-batch, and per-batch outputs go to a folder named by the batch id, so
-replaying a batch after a failure overwrites instead of adding.
+micro-batch, and postings are published under the number of their batch, so
+replaying a batch after a failure adds nothing.
 
 De-duplication keeps every article id seen (``dropDuplicates`` state), so a
 copy of an article is ignored however late it arrives; the state grows with
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import utc_text
-from ..operators import postings as index
+from ..operators import segments
 from ..operators.filters import with_status
 from ..operators.match import Match, selects
 
@@ -75,14 +75,14 @@ def library_stats_query(articles: DataFrame, out: str, checkpoint: str, trigger:
 
 
 def postings_query(docs: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
-    """Start a query appending each batch's postings under ``out/batch=<id>``.
+    """Start a query that indexes each batch in the segments under ``out``.
 
-    Search ids are unique, so postings of different batches never collide,
-    and a replayed batch rewrites its own folder.
+    Read them with :func:`feedscope.operators.segments.read_segments`. Small
+    batches are merged as more arrive, and a replayed batch is left out.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        index.postings(batch).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        segments.add_segment(batch.sparkSession, out, batch, version=batch_id)
 
     writer = docs.writeStream.foreachBatch(publish)
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()

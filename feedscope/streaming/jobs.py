@@ -1,15 +1,16 @@
 """Runnable streaming jobs over a folder of library tables.
 
 Each job streams the table files, runs until everything available has been
-processed (``availableNow``) and returns the result table it keeps. Running
-it again on the same folder resumes from its checkpoint: rows already
-counted are not counted twice.
+processed (``availableNow``) and returns the result table it keeps. Run again
+with the same ``out``, it resumes from its checkpoint: rows already counted are
+not counted twice. Without ``out``, each run starts anew in a folder of its own.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.segments import read_segments
 from ..plans.jobs import default_match, output_dir
 from ..sources import schema, tables
 from . import incremental
@@ -55,7 +56,7 @@ def postings_stream(spark, base_dir, out=None):
     root = out or output_dir(spark, "postings_stream")
     docs = _stream(spark, base_dir, "search_docs", schema.SEARCH_DOCS)
     _run(incremental.postings_query(docs, f"{root}/table", f"{root}/checkpoint"))
-    return tables.read_postings(spark, f"{root}/table")
+    return read_segments(spark, f"{root}/table")
 
 
 def search_alerts_stream(spark, base_dir, match=None, status="all", out=None):

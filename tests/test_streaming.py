@@ -3,6 +3,7 @@ import pyarrow.parquet as pq
 from feedscope.operators import aggregates
 from feedscope.operators.match import term
 from feedscope.operators.postings import postings
+from feedscope.operators.segments import read_segments
 from feedscope.plans.article_search import matching_articles
 from feedscope.sources import schema, tables
 from feedscope.streaming import incremental
@@ -45,7 +46,7 @@ def test_postings_stream_replay_leaves_one_copy(spark, sf001, tmp_path):
     for _ in range(2):
         stream = spark.readStream.schema(schema.SEARCH_DOCS).option("maxFilesPerTrigger", 1).parquet(str(src))
         incremental.postings_query(stream, str(tmp_path / "post"), str(tmp_path / "post_ck")).awaitTermination()
-    got = tables.read_postings(spark, str(tmp_path / "post"))
+    got = read_segments(spark, str(tmp_path / "post"))
     want = postings(tables.read_search_docs(spark, f"{sf001}/search_docs.parquet"))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
