@@ -29,6 +29,7 @@ from ..operators.filters import (
     with_status,
 )
 from ..operators.match import Match, index_ids, scan_ids
+from ..operators.newest_first import TimedPostings
 from ..sources.sinks import shared_dir
 
 SEARCH_COLUMNS = [
@@ -98,6 +99,25 @@ def matching_articles(
     return distinct_articles(arts.join(ids, "search_id", "left_semi"))
 
 
+def certain_postings(
+    articles: DataFrame, match: Match, timed: TimedPostings, status: str = "all", feed: str | None = None, k: int | None = 20
+) -> DataFrame:
+    """The newest postings, just enough to find the first ``k`` rows of a search.
+
+    A common word is decided by the newest part; only a rare one, or one that few
+    articles of the status and feed hold, reads on to the oldest.
+    """
+    parts = 1
+    # Only articles without a time are left after the last dated part.
+    while k is not None and parts < len(timed.bounds):
+        known = articles.where(F.col("published_s") >= timed.bounds[parts - 1])
+        found = matching_articles(known, None, match, status, feed, timed.newest(parts))
+        if found.limit(k).count() == k:
+            return timed.newest(parts)
+        parts *= 2
+    return timed.newest(len(timed.bounds) + 1)
+
+
 def search(
     articles: DataFrame,
     docs: DataFrame,

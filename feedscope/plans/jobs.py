@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.snippet import snippet
-from ..operators import aggregates, changes, content, links, lookup, records, segments
+from ..operators import aggregates, changes, content, links, lookup, newest_first, records, segments
 from ..operators.docstore import (
     DocStore,
     bucket_count,
@@ -130,6 +130,21 @@ def postings_table(spark, base_dir) -> DataFrame:
     return tables.read_postings(spark, postings_path(spark, base_dir))
 
 
+def timed_postings(spark, base_dir, part_bytes: int = newest_first.PART_BYTES) -> newest_first.TimedPostings:
+    """The written postings laid out by the time of their articles.
+
+    Kept under the versions of both tables, as articles are published, archived
+    and linked without a change of the search table.
+    """
+    source = postings_path(spark, base_dir)
+    version = tables.version(spark, tables.table_path(base_dir, "articles"))
+    path = f"{source}-by-time-{version}-{part_bytes}"
+    if not tables.exists(spark, f"{path}/bounds/_SUCCESS"):
+        parts = 1 + tables.total_bytes(spark, source) // part_bytes
+        newest_first.write_timed(tables.read_postings(spark, source), _articles(spark, base_dir), path, parts)
+    return newest_first.read_timed(spark, path)
+
+
 def document_store(spark, base_dir, rebuild: bool = False) -> DocStore:
     """The bucketed document store of ``base_dir``'s search bodies.
 
@@ -148,14 +163,16 @@ def document_store(spark, base_dir, rebuild: bool = False) -> DocStore:
 def search_articles_indexed(spark, base_dir, match=None, status="all", feed=None, k=20):
     """The same search answered from the written postings table.
 
-    Match ids come from the postings, and the bodies of the returned rows
-    (for their snippets) from the bucketed document store, so the query does
-    not read the full text. The first search builds both.
+    Match ids come from the postings, newest articles first and only as many
+    as the result needs, and the bodies of the returned rows (for their
+    snippets) from the bucketed document store, so the query does not read the
+    full text. The first search builds both.
     """
     match = wanted(match, default_match())
     if match is None:
         return recent_reads(spark, base_dir, status, feed, k)
-    post = postings_table(spark, base_dir)
+    timed = timed_postings(spark, base_dir)
+    post = plans.certain_postings(_articles(spark, base_dir), match, timed, status, feed, k)
     store = document_store(spark, base_dir)
     return plans.search(
         _articles(spark, base_dir), _docs(spark, base_dir), match, status, feed, k, postings=post, store=store,
