@@ -31,14 +31,14 @@ def _hit_struct(n: int, j: int):
 
 
 def _hits(toks: Column, phrases: Sequence) -> Column:
-    """Array of struct(p, len, ph) for every occurrence of every phrase."""
+    """Array of struct(p, len, ph) for every occurrence of every phrase, by position."""
     parts = []
     for j, ph in enumerate(phrases):
         n = len(ph.toks)
         parts.append(F.transform(ph.starts(toks), _hit_struct(n, j)))
     if not parts:
         return F.array().cast("array<struct<p:int,len:int,ph:int>>")
-    return F.flatten(F.array(*parts))
+    return F.array_sort(F.flatten(F.array(*parts)))
 
 
 def snippet(body: Column | str, phrases: Sequence, width: int = 32) -> Column:
@@ -79,27 +79,35 @@ def _snippet(body: Column, phrases: Sequence, width: int) -> Column:
         t, pc, h = r["t"], r["pc"], r["h"]
         n = F.size(t)
 
+        # A window holds at most this many hits, so those inside the one that a
+        # hit proposes are among its neighbours in the sorted array.
+        most = width * max(len(phrases), 1)
+
         def inside(s: Column):
             return lambda x: (x["p"] >= s) & (x["p"] + x["len"] - 1 <= s + (width - 1))
 
-        scored = F.transform(
-            h,
-            lambda x: F.struct(
-                (-F.size(F.array_distinct(F.transform(
-                    F.filter(h, inside(F.greatest(F.lit(0), F.least(x["p"], n - width)))),
-                    lambda y: y["ph"],
-                )))).alias("a"),
-                (-F.size(F.filter(h, inside(F.greatest(F.lit(0), F.least(x["p"], n - width)))))).alias("b"),
-                F.greatest(F.lit(0), F.least(x["p"], n - width)).alias("s"),
-            ),
-        )
+        def score(x: Column, i: Column) -> Column:
+            around = F.slice(h, F.greatest(F.lit(1), i + 1 - most), F.lit(2 * most))
+            s = F.greatest(F.lit(0), F.least(x["p"], n - width))
+            held = F.transform(F.array(F.filter(around, inside(s))), lambda f: F.struct(
+                (-F.size(F.array_distinct(F.transform(f, lambda y: y["ph"])))).alias("a"),
+                (-F.size(f)).alias("b"),
+                s.alias("s"),
+            ))
+            return F.get(held, 0)
+
+        scored = F.transform(h, score)
         start = F.when(F.size(h) > 0, F.array_min(scored)["s"]).otherwise(F.lit(0))
         # Bind the chosen start once more so that scoring runs once per row.
-        return F.get(F.transform(F.array(start), lambda s: render(t, pc, h, n, s)), 0)
+        return F.get(F.transform(F.array(start), lambda s: render(pc, h, n, s)), 0)
 
-    def render(t: Column, pc: Column, h: Column, n: Column, s: Column) -> Column:
+    def render(pc: Column, h: Column, n: Column, s: Column) -> Column:
         e = F.least(s + (width - 1), n - 1)
+        shown = F.filter(h, lambda x: (x["p"] <= e) & (x["p"] + x["len"] > s))
+        # Bound to a lambda variable, so that the hits are filtered once.
+        return F.get(F.transform(F.array(shown), lambda hits: excerpt(pc, hits, n, s, e)), 0)
 
+    def excerpt(pc: Column, h: Column, n: Column, s: Column, e: Column) -> Column:
         def is_hit(i: Column) -> Column:
             return F.exists(h, lambda x: (i >= x["p"]) & (i < x["p"] + x["len"]))
 

@@ -153,15 +153,9 @@ class Phrase(Match):
             )
         parts = [self._term_rows(postings, k) for k in range(len(self.toks))]
         joined = reduce(lambda a, b: a.join(b, ["search_id", "field"]), parts)
-        if len(self.toks) == 1:
-            starts = F.col("p0")
-        else:
-            starts = F.filter(
-                F.col("p0"),
-                lambda s: _and(
-                    F.array_contains(F.col(f"p{k}"), s + k) for k in range(1, len(self.toks))
-                ),
-            )
+        # A start of the phrase has each word at its distance from it.
+        shifted = [F.transform(f"p{k}", _minus(k)) for k in range(1, len(self.toks))]
+        starts = reduce(F.array_intersect, shifted, F.col("p0"))
         if self.initial:
             starts = F.when(F.array_contains(starts, 0), F.array(F.lit(0))).otherwise(_empty_ints())
         return joined.select("search_id", "field", starts.alias("starts")).where(
@@ -194,19 +188,34 @@ def _near_ok(starts: list[Column], lengths: list[int], distance: int) -> Column:
     Take the occurrence that starts first (start s, length n). The others
     must start no earlier than s and at most ``distance`` tokens after its
     end, i.e. at a position in [s, s + n + distance].
+
+    One sweep over all occurrences, last start first, remembers the nearest
+    following start of each phrase. Of equal starts the longest comes last, so
+    that it sees the others and reaches furthest.
     """
+    far = (1 << 31) - 1
+    places = F.flatten(F.array(*[F.transform(s, _place(n, i)) for i, (s, n) in enumerate(zip(starts, lengths))]))
+    begin = F.struct(F.lit(False).alias("ok"), F.array(*[F.lit(far)] * len(starts)).alias("next"))
+
+    def step(seen: Column, place: Column) -> Column:
+        start = -place["back"]
+        following = F.transform(seen["next"], lambda x, i: F.when(i == place["phrase"], start).otherwise(x))
+        # Bound once, as both the test and the next step use it.
+        both = F.transform(F.array(following), lambda f: F.struct(
+            (seen["ok"] | (F.array_max(f) <= start + place["length"] + distance)).alias("ok"), f.alias("next")
+        ))
+        return F.get(both, 0)
+
+    found = F.aggregate(F.array_sort(places), begin, step, lambda seen: seen["ok"])
+    return F.coalesce(found, F.lit(False))
+
 
-    def close_to(n: int, others: list[Column]):
-        def check(s: Column) -> Column:
-            return _and(F.exists(o, lambda x: (x >= s) & (x <= s + n + distance)) for o in others)
+def _place(length: int, phrase: int):
+    return lambda s: F.struct((-s).alias("back"), F.lit(length).alias("length"), F.lit(phrase).alias("phrase"))
 
-        return check
 
-    alts = []
-    for i, (first, n) in enumerate(zip(starts, lengths)):
-        others = [st for j, st in enumerate(starts) if j != i]
-        alts.append(F.exists(first, close_to(n, others)))
-    return F.coalesce(_or(alts), F.lit(False))
+def _minus(k: int):
+    return lambda p: p - k
 
 
 @dataclass(frozen=True)
