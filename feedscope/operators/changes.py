@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import utc_text
+from ..functions.html import blob_text
 from ..sources.schema import ARTICLES, SEARCH_FIELDS
+from .content import choose_content, with_content
 from .filters import distinct_articles
 
 
@@ -57,3 +60,61 @@ def changed_texts(docs: DataFrame, changes: DataFrame) -> DataFrame:
     same = _text_digest().eqNullSafe(F.col("before"))
     rows = last.join(before, "search_id", "left").where(_deleted() | ~same)
     return rows.select("search_id", *SEARCH_FIELDS, _deleted().alias("deleted"))
+
+
+def refresh_content(written: DataFrame, articles: DataFrame, changes: DataFrame) -> DataFrame:
+    """The plain-text table ``written`` of ``articles`` (each once) after all saves.
+
+    Pages are compared by digest. An unchanged page keeps its written text, or,
+    where it gave none, follows the new summary; only changed ones are extracted.
+    """
+    last = last_changes(changes, "article_id", ["html_zlib", "summary", "is_deleted"])
+    before = articles.select("article_id", F.md5("html_zlib").alias("before"), F.lit(True).alias("known"))
+    saved = last.where(~_deleted()).join(before, "article_id", "left")
+    same = F.col("known").isNotNull() & F.md5("html_zlib").eqNullSafe(F.col("before"))
+    extracted = with_content(saved.where(~same))
+    texts = written.where("content_source = 'html'").select("article_id", F.col("content").alias("text"))
+    kept_pages = saved.where(same).select("article_id", "summary").join(texts, "article_id", "left")
+    content, source = choose_content(F.col("text"), F.col("summary"))
+    kept_pages = kept_pages.select("article_id", content.alias("content"), source.alias("content_source"))
+    others = written.join(last.select("article_id"), "article_id", "left_anti")
+    columns = ["article_id", "content", "content_source"]
+    return others.select(columns).unionByName(kept_pages).unionByName(extracted.select(columns))
+
+
+def edited_since_read(articles: DataFrame, changes: DataFrame) -> DataFrame:
+    """Live read articles (each once in ``articles``) whose title or content changed after they were read.
+
+    Returns ``article_id, read_date, old_title, title, old_content, content``. The
+    version read is the last one saved up to the time of reading, or else the
+    first. Which versions those are is decided on times and flags alone; pages
+    are then fetched for these two only, and extracted where they differ.
+    """
+    order = F.struct("changed_s", "change_id")
+    flags = F.max_by(F.struct("change_id", "is_deleted", "is_archived", "is_read", "read_s"), order)
+    last = changes.groupBy("article_id").agg(flags.alias("last")).select("article_id", "last.*")
+    last = last.where(~_deleted()).where("is_archived = 0 AND is_read = 1 AND read_s IS NOT NULL")
+    saves = changes.where(~_deleted()).select("article_id", "changed_s", "change_id")
+    seen = saves.join(last.select("article_id", "read_s", F.col("change_id").alias("new_id")), "article_id")
+    seen = seen.groupBy("article_id", "read_s", "new_id").agg(
+        F.max(F.when(F.col("changed_s") <= F.col("read_s"), order))["change_id"].alias("seen_id"),
+        F.min(order)["change_id"].alias("first_id"),
+    )
+    version = ["title", "summary", "html_zlib"]
+    stored = articles.select("article_id", F.struct(*version).alias("stored"))
+    saved = changes.select("change_id", F.struct(*version).alias("saved"))
+    rows = seen.join(saved.select(F.col("change_id").alias("new_id"), F.col("saved").alias("new")), "new_id")
+    before = F.coalesce("seen_id", F.when(F.col("stored").isNull(), F.col("first_id")))
+    rows = rows.join(stored, "article_id", "left").withColumn("old_id", before)
+    rows = rows.join(saved.select(F.col("change_id").alias("old_id"), F.col("saved").alias("old")), "old_id", "left")
+    rows = rows.withColumn("old", F.coalesce("old", "stored")).where(~F.col("old").eqNullSafe(F.col("new")))
+
+    def content(side: str) -> Column:
+        return choose_content(blob_text(F.col(f"{side}.html_zlib")), F.col(f"{side}.summary"))[0]
+
+    compared = rows.select(
+        "article_id", utc_text(F.col("read_s")).alias("read_date"), F.col("old.title").alias("old_title"),
+        F.col("new.title").alias("title"), content("old").alias("old_content"), content("new").alias("content"),
+    )
+    same = F.col("old_title").eqNullSafe(F.col("title")) & F.col("old_content").eqNullSafe(F.col("content"))
+    return compared.where(~same)

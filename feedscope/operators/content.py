@@ -2,7 +2,8 @@
 
 Copies of an article are removed first (one shuffle on ``article_id``
 carrying the compressed page, which is smaller than its text), then the
-Python step runs once per article on the executors.
+Python step runs once per article on the executors. A table without copies,
+such as an article store, is passed with ``unique=True`` and not shuffled.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import nonempty
+from ..functions.columns import has_html, nonempty
 from ..functions.html import blob_problem, blob_text, html_to_text, inflate_html
 from .filters import distinct_articles
 
@@ -28,15 +29,15 @@ def choose_content(text, summary):
     return content, source
 
 
-def inflate(articles: DataFrame) -> DataFrame:
+def inflate(articles: DataFrame, unique: bool = False) -> DataFrame:
     """``article_id, html`` for every article; NULL where the page is unreadable."""
-    rows = distinct_articles(articles.select("article_id", "html_zlib"))
+    rows = distinct_articles(articles.select("article_id", "html_zlib"), unique)
     return rows.select("article_id", inflate_html("html_zlib").alias("html"))
 
 
-def page_texts(articles: DataFrame) -> DataFrame:
+def page_texts(articles: DataFrame, unique: bool = False) -> DataFrame:
     """``article_id, text``: plain text of each article's page (NULL without html)."""
-    return inflate(articles).select("article_id", html_to_text("html").alias("text"))
+    return inflate(articles, unique).select("article_id", html_to_text("html").alias("text"))
 
 
 def with_content(df: DataFrame) -> DataFrame:
@@ -45,16 +46,16 @@ def with_content(df: DataFrame) -> DataFrame:
     return df.withColumns({"content": content, "content_source": source})
 
 
-def resolve_content(articles: DataFrame) -> DataFrame:
+def resolve_content(articles: DataFrame, unique: bool = False) -> DataFrame:
     """``article_id, content, content_source`` for every article, archived too."""
-    rows = distinct_articles(articles.select("article_id", "html_zlib", "summary"))
+    rows = distinct_articles(articles.select("article_id", "html_zlib", "summary"), unique)
     return with_content(rows).select("article_id", "content", "content_source")
 
 
-def content_source_counts(articles: DataFrame) -> DataFrame:
+def content_source_counts(articles: DataFrame, unique: bool = False) -> DataFrame:
     """Articles per content source; all three sources appear, even at 0."""
     src = F.col("content_source")
-    one = resolve_content(articles).agg(
+    one = resolve_content(articles, unique).agg(
         F.count_if(src == "html").alias("html"),
         F.count_if(src == "summary").alias("summary"),
         F.count_if(src == "none").alias("none"),
@@ -64,10 +65,10 @@ def content_source_counts(articles: DataFrame) -> DataFrame:
     ).select("content_source", F.col("articles").cast("bigint"))
 
 
-def bad_blobs(articles: DataFrame) -> DataFrame:
+def bad_blobs(articles: DataFrame, unique: bool = False) -> DataFrame:
     """Non-empty stored pages that yield no HTML, with the reason and size."""
     rows = distinct_articles(
-        articles.where(F.octet_length("html_zlib") > 0).select("article_id", "html_zlib")
+        articles.where(has_html(F.col("html_zlib"))).select("article_id", "html_zlib"), unique
     )
     return (
         rows.select(
@@ -78,7 +79,7 @@ def bad_blobs(articles: DataFrame) -> DataFrame:
     )
 
 
-def derive_search_docs(articles: DataFrame) -> DataFrame:
+def derive_search_docs(articles: DataFrame, unique: bool = False) -> DataFrame:
     """A full-text table built from articles: extracted content is the body.
 
     One row per non-NULL ``search_id``. Two different articles sharing a
@@ -87,7 +88,8 @@ def derive_search_docs(articles: DataFrame) -> DataFrame:
     rows = distinct_articles(
         articles.where(F.col("search_id").isNotNull()).select(
             "article_id", "search_id", "title", "author", "feed", "html_zlib", "summary"
-        )
+        ),
+        unique,
     )
     rows = with_content(rows).select(
         "search_id", "article_id", "title", "author", "feed", F.col("content").alias("body")

@@ -5,17 +5,21 @@ content) of only the k rows it returns. Joining those rows to the whole
 table would read the whole column. A store is partitioned into folders by
 a hash bucket of its key; joining the broadcast k rows on (bucket, key) lets
 Spark's dynamic partition pruning read only the buckets that hold them.
-The document store keys bodies by ``search_id``; the page store keys pages
-by ``article_id``.
+The document store keys bodies by ``search_id``; the article store keys whole
+articles by ``article_id``, each once, so that jobs over all pages need not
+shuffle them to drop copies.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.schema import ARTICLES
+from .filters import distinct_articles
+
 # Bytes of stored text in a bucket, about: one task writes it, one reads it.
 BUCKET_BYTES = 512 << 20
 
@@ -37,6 +41,10 @@ class DocStore:
     buckets: int
     key: str = "search_id"
 
+    def only(self, *columns: str) -> DocStore:
+        """The same store with fewer columns beside its key."""
+        return replace(self, rows=self.rows.select("bucket", self.key, *columns))
+
     def join_to(self, hits: DataFrame, broadcast_hits: bool = True) -> DataFrame:
         """``hits`` joined to their stored columns through the buckets."""
         keyed = hits.withColumn("bucket", bucket_of(F.col(self.key), self.buckets))
@@ -72,14 +80,14 @@ def read_store(spark, path: str, buckets: int, key: str = "search_id", schema: s
     return DocStore(rows, buckets, key)
 
 
-PAGE_SCHEMA = "article_id string, html_zlib binary"
+_ARTICLE_COLUMNS = [f"{f.name} {f.dataType.simpleString()}" for f in ARTICLES.fields]
 
 
-def write_page_store(articles: DataFrame, path: str, buckets: int) -> None:
-    """Store each article's page once, bucketed by ``article_id``."""
-    pages = articles.select("article_id", "html_zlib").distinct()
-    write_store(pages, path, buckets, key="article_id", columns=("html_zlib",))
+def write_article_store(articles: DataFrame, path: str, buckets: int) -> None:
+    """Store each article once, bucketed by ``article_id``."""
+    key, *columns = ARTICLES.fieldNames()
+    write_store(distinct_articles(articles.select(key, *columns)), path, buckets, key=key, columns=columns)
 
 
-def read_page_store(spark, path: str, buckets: int) -> DocStore:
-    return read_store(spark, path, buckets, key="article_id", schema=PAGE_SCHEMA)
+def read_article_store(spark, path: str, buckets: int) -> DocStore:
+    return read_store(spark, path, buckets, key="article_id", schema=", ".join(_ARTICLE_COLUMNS))

@@ -55,12 +55,12 @@ def read_history(df: DataFrame) -> DataFrame:
     return df.where((F.col("is_read") == 1) & F.col("read_s").isNotNull())
 
 
-def distinct_articles(df: DataFrame) -> DataFrame:
-    """One row per article_id.
+def distinct_articles(df: DataFrame, unique: bool = False) -> DataFrame:
+    """One row per article_id; ``unique`` says that ``df`` has no copies, so nothing is shuffled.
 
     Rows with equal ``article_id`` are copies, identical in every column, so
     a plain ``distinct`` keeps exactly one row per article. It plans as a
     hash aggregate on the row (partial before the shuffle), where keeping
     one row per id would need a sort-based ``first`` over string columns.
     """
-    return df.distinct()
+    return df if unique else df.distinct()

@@ -20,20 +20,21 @@ FETCH_COLUMNS = [
 ]
 
 
-def lookup(articles: DataFrame, ids: DataFrame) -> DataFrame:
+def lookup(articles: DataFrame, ids: DataFrame, unique: bool = False) -> DataFrame:
     """Articles (archived too) whose ``article_id`` is in ``ids.article_id``."""
     wanted = ids.select("article_id").where(F.col("article_id").isNotNull()).distinct()
-    return distinct_articles(articles.join(wanted, "article_id", "left_semi"))
+    return distinct_articles(articles.join(wanted, "article_id", "left_semi"), unique)
 
 
-def fetch(articles: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+def fetch(articles: DataFrame, ids: DataFrame | None = None, unique: bool = False) -> DataFrame:
     """Requested articles with metadata defaults and their plain-text content.
 
     NULL title becomes ``Untitled``, NULL feed ``Unknown Feed``, NULL author,
     url and dates the empty string. With ``ids=None`` the whole corpus is
-    fetched. A page that cannot be read falls back to the summary.
+    fetched. A page that cannot be read falls back to the summary. ``unique``
+    says that ``articles`` has no copies.
     """
-    rows = distinct_articles(articles) if ids is None else lookup(articles, ids)
+    rows = distinct_articles(articles, unique) if ids is None else lookup(articles, ids, unique)
     return with_defaults(with_content(rows)).select(FETCH_COLUMNS)
 
 

@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.snippet import snippet
-from ..operators import aggregates, changes, content, links, lookup, newest_first, records, segments
+from ..operators import aggregates, changes, content, links, lookup, newest_first, page_links, records, segments
 from ..operators.docstore import (
     DocStore,
     bucket_count,
-    read_page_store,
+    read_article_store,
     read_store,
-    write_page_store,
+    write_article_store,
     write_store,
 )
 from ..operators import postings as index
@@ -201,25 +201,28 @@ def search_result_count(spark, base_dir, match=None, status="all", feed=None, k=
     return plans.result_count(_articles(spark, base_dir), _docs(spark, base_dir), match, status, feed, k)
 
 
-def page_store(spark, base_dir, rebuild: bool = False) -> DocStore:
-    """Pages bucketed by article id, kept under the version of the articles."""
+def article_store(spark, base_dir, rebuild: bool = False) -> DocStore:
+    """Every article once, bucketed by id and kept under the version of the articles.
+
+    The content and fetch jobs read their pages here. Only writing it shuffles them.
+    """
     arts_path = tables.table_path(base_dir, "articles")
     size = tables.total_bytes(spark, arts_path)
-    path = stored_dir(spark, f"pagestore/{tables.version(spark, arts_path)}", base_dir)
+    path = stored_dir(spark, f"articlestore/{tables.version(spark, arts_path)}", base_dir)
     buckets = bucket_count(size)
     if rebuild or not tables.exists(spark, f"{path}/_SUCCESS"):
-        write_page_store(_articles(spark, base_dir), path, buckets)
-    return read_page_store(spark, path, buckets)
+        write_article_store(_articles(spark, base_dir), path, buckets)
+    return read_article_store(spark, path, buckets)
 
 
 def search_with_content(spark, base_dir, match=None, status="all", feed=None, k=20):
     """Search results with the full plain text of each hit.
 
-    The hits' pages come from the page store, so only the buckets holding
+    The hits' pages come from the article store, so only the buckets holding
     them are read. The first search builds it.
     """
     match = wanted(match, term("climate"))
-    articles, pages = _articles(spark, base_dir), page_store(spark, base_dir)
+    articles, pages = _articles(spark, base_dir), article_store(spark, base_dir).only("html_zlib")
     if match is None:
         return plans.recent_reads(articles, status, feed, k, with_content=True, pages=pages)
     return reports.search_with_content(articles, _docs(spark, base_dir), match, status, feed, k, pages=pages)
@@ -450,12 +453,38 @@ def refresh_articles(spark, base_dir):
     return spark.read.parquet(path)
 
 
+def edited_since_read(spark, base_dir):
+    """Articles whose title or text changed after the reader read them."""
+    return changes.edited_since_read(_unique_articles(spark, base_dir), _changes(spark, base_dir))
+
+
+def repair_search_docs(spark, base_dir, path=None):
+    """Write a search table in line with the articles, and the articles linked to it.
+
+    The two tables lie under ``path`` as ``search_docs.parquet`` and
+    ``articles.parquet``. Returned are the search rows with their articles' ids.
+    """
+    path = path or output_dir(spark, "repair_search_docs")
+    articles = _unique_articles(spark, base_dir)
+    rows = links.repaired_docs(articles, _docs(spark, base_dir), content_table(spark, base_dir), unique=True)
+    sinks.write_table(rows, f"{path}/repaired")
+    rows = spark.read.parquet(f"{path}/repaired")
+    sinks.write_table(rows.select(schema.SEARCH_DOCS.fieldNames()), tables.table_path(path, "search_docs"))
+    linked = _articles(spark, base_dir).drop("search_id").join(rows.select("article_id", "search_id"), "article_id")
+    sinks.write_table(linked.select(schema.ARTICLES.fieldNames()), tables.table_path(path, "articles"))
+    return rows
+
+
 # -- content and fetch ----------------------------------------------------------------
 
 
+def _unique_articles(spark, base_dir) -> DataFrame:
+    return article_store(spark, base_dir).rows.drop("bucket")
+
+
 def fetch_articles(spark, base_dir):
     """Requested articles with metadata and full plain-text content."""
-    return lookup.fetch(_articles(spark, base_dir), _requests(spark, base_dir))
+    return lookup.fetch(_unique_articles(spark, base_dir), _requests(spark, base_dir), unique=True)
 
 
 def fetch_missing_ids(spark, base_dir):
@@ -470,38 +499,65 @@ def article_documents(spark, base_dir):
 
 def inflate_html(spark, base_dir):
     """Every stored page inflated to HTML text (NULL where unreadable)."""
-    return content.inflate(_articles(spark, base_dir))
+    return content.inflate(_unique_articles(spark, base_dir), unique=True)
 
 
 def html_to_text(spark, base_dir):
     """Every page's plain text by the tag, entity and white-space rules."""
-    return content.page_texts(_articles(spark, base_dir))
+    return content.page_texts(_unique_articles(spark, base_dir), unique=True)
 
 
 def resolve_content(spark, base_dir):
     """Each article's content: page text, else summary, else nothing."""
-    return content.resolve_content(_articles(spark, base_dir))
+    return content.resolve_content(_unique_articles(spark, base_dir), unique=True)
 
 
 def content_source_counts(spark, base_dir):
     """How many articles have page text, only a summary, or nothing."""
-    return content.content_source_counts(_articles(spark, base_dir))
+    return content.content_source_counts(_unique_articles(spark, base_dir), unique=True)
 
 
 def extract_content(spark, base_dir, path=None):
     """Write the plain text of the whole corpus as a table and return it."""
     path = path or output_dir(spark, "content")
-    sinks.write_table(content.resolve_content(_articles(spark, base_dir)), path)
+    sinks.write_table(content.resolve_content(_unique_articles(spark, base_dir), unique=True), path)
+    return spark.read.parquet(path)
+
+
+def content_table(spark, base_dir) -> DataFrame:
+    """The written plain-text table, kept under the version of the articles; built if there is none."""
+    version = tables.version(spark, tables.table_path(base_dir, "articles"))
+    path = stored_dir(spark, f"content/{version}", base_dir)
+    if not tables.exists(spark, f"{path}/_SUCCESS"):
+        extract_content(spark, base_dir, path)
     return spark.read.parquet(path)
 
 
 def bad_html_blobs(spark, base_dir, path=None):
     """Write the quarantine list of unreadable pages and return it."""
     path = path or output_dir(spark, "bad_html_blobs")
-    sinks.write_table(content.bad_blobs(_articles(spark, base_dir)), path)
+    sinks.write_table(content.bad_blobs(_unique_articles(spark, base_dir), unique=True), path)
     return spark.read.parquet(path)
 
 
 def derive_search_docs(spark, base_dir):
     """A full-text table derived from articles, with extracted content as body."""
-    return content.derive_search_docs(_articles(spark, base_dir))
+    return content.derive_search_docs(_unique_articles(spark, base_dir), unique=True)
+
+
+def links_by_month(spark, base_dir):
+    """Web addresses that articles link to in each month, with their articles and feeds."""
+    return page_links.links_by_month(_unique_articles(spark, base_dir), unique=True)
+
+
+def content_refresh(spark, base_dir, path=None):
+    """Bring the written plain-text table up to date with later saves of articles.
+
+    Only pages whose bytes changed are extracted again. The refreshed table is
+    written to its own folder and returned.
+    """
+    written = content_table(spark, base_dir)
+    path = path or output_dir(spark, "content_refresh")
+    refreshed = changes.refresh_content(written, _unique_articles(spark, base_dir), _changes(spark, base_dir))
+    sinks.write_table(refreshed, path)
+    return spark.read.parquet(path)

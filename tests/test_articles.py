@@ -134,7 +134,7 @@ def test_stores_hold_every_row_once(spark, sf001):
 
     articles, docs = tables.library(spark, sf001)
     assert jobs.document_store(spark, sf001).rows.count() == docs.count()
-    assert jobs.page_store(spark, sf001).rows.count() == articles.select("article_id").distinct().count()
+    assert jobs.article_store(spark, sf001).rows.count() == articles.select("article_id").distinct().count()
 
 
 def test_empty_searches_return_recent_reads(spark, sf001):

@@ -90,10 +90,10 @@ def test_search_with_content(spark, folder):
     want = [h + resolved(rows[h[0]]) for h in hits]
     got = [tuple(r) for r in search_with_content(articles, docs, match, k=15).collect()]
     assert got == want
-    from feedscope.operators.docstore import read_page_store, write_page_store
+    from feedscope.operators.docstore import read_article_store, write_article_store
 
     path = os.path.join(spark.conf.get("spark.checkpoint.dir"), "pages-" + os.path.basename(folder))
-    write_page_store(articles, path, 8)
-    stored = search_with_content(articles, docs, match, k=15, pages=read_page_store(spark, path, 8))
+    write_article_store(articles, path, 8)
+    stored = search_with_content(articles, docs, match, k=15, pages=read_article_store(spark, path, 8).only("html_zlib"))
     assert [tuple(r) for r in stored.collect()] == want
     assert "dynamicpruningexpression" in stored._jdf.queryExecution().executedPlan().toString()
