@@ -10,8 +10,8 @@ token arrays of each field, evaluated while reading the search documents.
 The **index form** (:meth:`Match.ids`) answers the same question from a
 positional postings table (term, search_id, field, positions): leaves read
 only the postings rows of their terms (a pushed-down filter on a table
-sorted by term), AND is a left-semi join, OR a union, NOT a left-anti join,
-and phrases and proximity are checked on the position arrays of one
+sorted by term), AND, OR and NOT are bit operations on blocks of ids
+(see :mod:`feedscope.operators.bitmaps`), and phrases and proximity are checked on the position arrays of one
 document field at a time. Both forms select the same search_ids.
 
 Semantics: a leaf may match in any of its fields (title, author, feed, body
@@ -279,7 +279,7 @@ class And(Match):
         return _and(op.predicate(toks) for op in self.ops)
 
     def ids(self, postings):
-        return reduce(lambda a, b: a.join(b, "search_id", "left_semi"), [op.ids(postings) for op in self.ops])
+        return index_ids(postings, self)
 
     def fields_used(self):
         return set().union(*(op.fields_used() for op in self.ops))
@@ -299,7 +299,7 @@ class Or(Match):
         return _or(op.predicate(toks) for op in self.ops)
 
     def ids(self, postings):
-        return reduce(DataFrame.union, [op.ids(postings) for op in self.ops]).distinct()
+        return index_ids(postings, self)
 
     def fields_used(self):
         return set().union(*(op.fields_used() for op in self.ops))
@@ -320,7 +320,7 @@ class Not(Match):
         return self.keep.predicate(toks) & ~self.drop.predicate(toks)
 
     def ids(self, postings):
-        return self.keep.ids(postings).join(self.drop.ids(postings), "search_id", "left_anti")
+        return index_ids(postings, self)
 
     def fields_used(self):
         return self.keep.fields_used() | self.drop.fields_used()
@@ -437,6 +437,13 @@ def scan_ids(docs: DataFrame, match: Match, tokenized: bool = False) -> DataFram
     return spread(docs).where(selects(match, docs, tokenized)).select("search_id")
 
 
-def index_ids(postings: DataFrame, match: Match) -> DataFrame:
-    """Search ids selected by ``match``, from a postings table (index form)."""
-    return match.ids(postings)
+def index_ids(postings: DataFrame, match: Match, bits: DataFrame | None = None) -> DataFrame:
+    """Search ids selected by ``match``, from a postings table (index form).
+
+    ``bits`` is the stored :func:`feedscope.operators.bitmaps.term_bits` of it, if any.
+    """
+    from .bitmaps import ids_by_bits
+
+    if bits is None and not isinstance(match, (And, Or, Not)):
+        return match.ids(postings)
+    return ids_by_bits(postings, match, bits)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources import schema
+from .bitmaps import term_bits
 from .filters import live
 
 #: Bytes of postings in a part, about.
@@ -49,14 +50,15 @@ def part_bounds(times: DataFrame, parts: int) -> list[int]:
 
 @dataclass(frozen=True)
 class TimedPostings:
-    """Postings with a ``part`` column, and the oldest time of each dated part."""
+    """Postings and their term bits with a ``part`` column, and the oldest time of each dated part."""
 
     rows: DataFrame
+    bits: DataFrame
     bounds: list[int]
 
-    def newest(self, parts: int) -> DataFrame:
-        """The postings of the newest ``parts`` parts."""
-        return self.rows.where(F.col("part") < parts).drop("part")
+    def newest(self, parts: int) -> tuple[DataFrame, DataFrame]:
+        """The postings and term bits of the newest ``parts`` parts."""
+        return tuple(table.where(F.col("part") < parts).drop("part") for table in (self.rows, self.bits))
 
 
 def write_timed(postings: DataFrame, articles: DataFrame, path: str, parts: int) -> None:
@@ -70,11 +72,18 @@ def write_timed(postings: DataFrame, articles: DataFrame, path: str, parts: int)
     rows = postings.join(times, "search_id").withColumn("part", part_of(F.col("newest"), bounds)).drop("newest")
     rows.orderBy("part", "term", "search_id", "field").write.mode("overwrite").partitionBy("part").parquet(f"{path}/rows")
     spark = postings.sparkSession
+    bits = term_bits(_rows(spark, path), "part").orderBy("part", "term", "field", "block")
+    bits.write.mode("overwrite").partitionBy("part").parquet(f"{path}/bits")
     bounds = spark.createDataFrame([(b,) for b in bounds], "oldest long")
     bounds.coalesce(1).write.mode("overwrite").parquet(f"{path}/bounds")
 
 
-def read_timed(spark: SparkSession, path: str) -> TimedPostings:
+def _rows(spark: SparkSession, path: str) -> DataFrame:
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.POSTINGS.fields)
+    return spark.read.schema(f"{columns}, part int").parquet(f"{path}/rows")
+
+
+def read_timed(spark: SparkSession, path: str) -> TimedPostings:
+    bits = spark.read.schema("term string, field string, block long, bits long, part int").parquet(f"{path}/bits")
     bounds = [r[0] for r in spark.read.schema("oldest long").parquet(f"{path}/bounds").collect()]
-    return TimedPostings(spark.read.schema(f"{columns}, part int").parquet(f"{path}/rows"), sorted(bounds, reverse=True))
+    return TimedPostings(_rows(spark, path), bits, sorted(bounds, reverse=True))

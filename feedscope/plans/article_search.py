@@ -85,6 +85,7 @@ def matching_articles(
     postings: DataFrame | None = None,
     tokenized: bool = False,
     columns: tuple[str, ...] = (),
+    bits: DataFrame | None = None,
 ) -> DataFrame:
     """Distinct live articles (status and feed applied) whose search row matches.
 
@@ -95,14 +96,14 @@ def matching_articles(
     """
     check_status(status)
     arts = in_feed(with_status(live(articles), status), feed).select("article_id", "search_id", *columns)
-    ids = index_ids(postings, match) if postings is not None else scan_ids(docs, match, tokenized)
+    ids = index_ids(postings, match, bits) if postings is not None else scan_ids(docs, match, tokenized)
     return distinct_articles(arts.join(ids, "search_id", "left_semi"))
 
 
 def certain_postings(
     articles: DataFrame, match: Match, timed: TimedPostings, status: str = "all", feed: str | None = None, k: int | None = 20
-) -> DataFrame:
-    """The newest postings, just enough to find the first ``k`` rows of a search.
+) -> tuple[DataFrame, DataFrame]:
+    """The newest postings and term bits, just enough to find the first ``k`` rows of a search.
 
     A common word is decided by the newest part; only a rare one, or one that few
     articles of the status and feed hold, reads on to the oldest.
@@ -111,9 +112,10 @@ def certain_postings(
     # Only articles without a time are left after the last dated part.
     while k is not None and parts < len(timed.bounds):
         known = articles.where(F.col("published_s") >= timed.bounds[parts - 1])
-        found = matching_articles(known, None, match, status, feed, timed.newest(parts))
+        postings, bits = timed.newest(parts)
+        found = matching_articles(known, None, match, status, feed, postings, bits=bits)
         if found.limit(k).count() == k:
-            return timed.newest(parts)
+            return postings, bits
         parts *= 2
     return timed.newest(len(timed.bounds) + 1)
 
@@ -130,19 +132,21 @@ def search(
     with_content: bool = False,
     store=None,
     pages=None,
+    bits: DataFrame | None = None,
 ) -> DataFrame:
     """Newest-first keyword search over live articles.
 
     Returns the columns of :data:`SEARCH_COLUMNS`, ordered by publication
     time (NULL last) and then ``article_id``. ``k=None`` returns every match.
     Pass ``postings`` (see :func:`feedscope.operators.postings.postings`) to
-    answer the match from the index instead of scanning ``docs``, and a
+    answer the match from the index instead of scanning ``docs`` (with ``bits``,
+    its stored term bits, if there are any), and a
     :class:`feedscope.operators.docstore.DocStore` as ``store`` to read the
     bodies of the returned rows from it instead of from ``docs``; likewise
     a page store as ``pages`` serves their pages when ``with_content``.
     """
     check_limit(k)
-    found = matching_articles(articles, docs, match, status, feed, postings, tokenized, ("published_s",))
+    found = matching_articles(articles, docs, match, status, feed, postings, tokenized, ("published_s",), bits)
     top = _newest(found, "published_s", k).select("article_id", "search_id")
     cores = articles.sparkSession.sparkContext.defaultParallelism
     # The returned rows stay narrow until the end: ids, then ids and snippets

@@ -172,10 +172,10 @@ def search_articles_indexed(spark, base_dir, match=None, status="all", feed=None
     if match is None:
         return recent_reads(spark, base_dir, status, feed, k)
     timed = timed_postings(spark, base_dir)
-    post = plans.certain_postings(_articles(spark, base_dir), match, timed, status, feed, k)
+    post, bits = plans.certain_postings(_articles(spark, base_dir), match, timed, status, feed, k)
     store = document_store(spark, base_dir)
     return plans.search(
-        _articles(spark, base_dir), _docs(spark, base_dir), match, status, feed, k, postings=post, store=store,
+        _articles(spark, base_dir), _docs(spark, base_dir), match, status, feed, k, postings=post, store=store, bits=bits,
     )
 
 

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from feedscope.operators.bitmaps import term_bits
 from feedscope.operators.match import (
     all_of, any_of, but_not, in_fields, index_ids, near, phrase, prefix, scan_ids, starts_with, term,
 )
@@ -131,9 +132,20 @@ def test_scan_equals_index_on_random_corpus(spark):
         {"search_id": i, "title": text(), "author": text(), "feed": text(), "body": text()} for i in range(60)
     ]).cache()
     idx = postings(corpus).cache()
+    bits = term_bits(idx).cache()
     for _ in range(25):
         m = _build(rng)
-        assert ids(scan_ids(corpus, m)) == ids(index_ids(idx, m)), m
+        assert ids(scan_ids(corpus, m)) == ids(index_ids(idx, m)) == ids(index_ids(idx, m, bits)), m
+
+
+def test_joined_words_need_no_join_of_ids(spark):
+    numbers = [-130, -64, -1, 0, 63, 64, 2**40 + 5]
+    corpus = make_docs(spark, [{"search_id": n, "body": f"a {'b' * (i % 2)} {'c' * (i % 3)}"} for i, n in enumerate(numbers)])
+    idx = postings(corpus).cache()
+    m = any_of(but_not(term("a"), prefix("b*")), all_of(term("b"), term("c")))
+    found = index_ids(idx, m, term_bits(idx))
+    assert ids(found) == ids(scan_ids(corpus, m))
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_stored_tokens_give_the_same_search(spark, docs):

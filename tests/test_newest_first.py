@@ -42,17 +42,17 @@ def library(spark, tmp_path_factory):
 @pytest.mark.parametrize("match, k, parts", SEARCHES)
 def test_newest_parts_give_the_same_rows(library, match, k, parts):
     articles, docs, timed = library
-    some = certain_postings(articles, match, timed, k=k)
-    assert search(articles, docs, match, k=k, postings=some).collect() == search(articles, docs, match, k=k).collect()
+    some, bits = certain_postings(articles, match, timed, k=k)
+    assert search(articles, docs, match, k=k, postings=some, bits=bits).collect() == search(articles, docs, match, k=k).collect()
     # The search reads no more parts than it needs.
-    assert some.count() == timed.newest(parts).count()
+    assert some.count() == timed.newest(parts)[0].count()
 
 
 def test_filters_read_on_until_enough_rows_fit(library):
     articles, docs, timed = library
     for status, feed in (("starred", "f"), ("unread", "none")):
-        some = certain_postings(articles, term("half"), timed, status, feed, 10)
-        got = search(articles, docs, term("half"), status, feed, 10, postings=some).collect()
+        some, bits = certain_postings(articles, term("half"), timed, status, feed, 10)
+        got = search(articles, docs, term("half"), status, feed, 10, postings=some, bits=bits).collect()
         assert got == search(articles, docs, term("half"), status, feed, 10).collect()
 
 
@@ -62,7 +62,8 @@ def test_no_dated_articles(spark, tmp_path):
     write_timed(postings(docs), articles, str(tmp_path / "t"), parts=3)
     timed = read_timed(spark, str(tmp_path / "t"))
     assert timed.bounds == []
-    assert search(articles, docs, term("word"), postings=certain_postings(articles, term("word"), timed)).count() == 1
+    some, bits = certain_postings(articles, term("word"), timed)
+    assert search(articles, docs, term("word"), postings=some, bits=bits).count() == 1
 
 
 def test_indexed_job_with_small_parts(spark, sf001, monkeypatch):
