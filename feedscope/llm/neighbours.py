@@ -127,7 +127,9 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, share: float = 0.8
     ``vectors`` has vec_id and embedding. Returns query_id, rank (from 1), vec_id
     and score; ties go to the smaller vec_id, and a query is no neighbour of itself.
     Vectors that are null, zero, of another length than most, or hold null or
-    non-finite components take no part. ``share`` is the part of the neighbours
+    non-finite components take no part. Rows that repeat an id are candidates of
+    their own, an empty table gives an empty result, and other columns are
+    ignored. ``share`` is the part of the neighbours
     expected in the buckets visited per table.
     """
     spark = vectors.sparkSession
@@ -177,12 +179,11 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, share: float = 0.8
     probes = clean.where(queries).mapInArrow(
         probe, "table int, bucket int, block int, query_id long, q array<double>"
     )
-    size = {(t, b): int(blocks[t, b]) for t, b in zip(*np.nonzero(blocks > 1))}
-    block = F.lit(0)
-    for (table, bucket), parts in size.items():
-        here = (F.col("table") == int(table)) & (F.col("bucket") == int(bucket))
-        block = F.when(here, F.pmod(F.xxhash64("vec_id"), F.lit(parts))).otherwise(block)
-    index = index.withColumn("block", block.cast("int"))
+    # Crowded buckets with the number of their blocks: a part of the rows in `counts`.
+    crowded = [(int(t), int(b), int(blocks[t, b])) for t, b in zip(*np.nonzero(blocks > 1))]
+    crowded = F.broadcast(spark.createDataFrame(crowded, "table int, bucket int, parts int"))
+    block = F.pmod(F.xxhash64("vec_id"), F.coalesce("parts", F.lit(1))).cast("int")
+    index = index.join(crowded, ["table", "bucket"], "left").withColumn("block", block).drop("parts")
 
     def compare(rows: pa.Table, asked: pa.Table) -> pa.Table:
         if not rows.num_rows or not asked.num_rows:
