@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.snippet import snippet
-from ..operators import aggregates, changes, content, links, lookup, newest_first, page_links, records, segments
+from ..operators import aggregates, changes, content, links, lookup, newest_first, page_links, records, segments, suggestions
 from ..operators.docstore import (
     DocStore,
     bucket_count,
@@ -280,6 +280,13 @@ def search_query_text(spark, base_dir, k=20, path=None):
     return spark.read.parquet(f"{path}/records")
 
 
+def reading_suggestions(spark, base_dir):
+    """Unread articles, ranked by how likely the reader is to star them."""
+    scored = suggestions.star_chances(_articles(spark, base_dir), _docs(spark, base_dir))
+    ranked = plans.numbered(scored, [F.desc("score"), F.asc("article_id")], "rank", bounded=False)
+    return ranked.select("article_id", "title", "feed", "score", F.col("rank").cast("long").alias("rank"))
+
+
 # -- full-text building blocks ---------------------------------------------------
 
 

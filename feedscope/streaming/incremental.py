@@ -2,9 +2,10 @@
 a standing search, as Structured Streaming queries.
 
 Exactly-once comes from Spark's checkpoint (offsets and operator state) plus
-idempotent writes: aggregate results are rewritten whole after each
-micro-batch, and postings are published under the number of their batch, so
-replaying a batch after a failure adds nothing.
+idempotent writes: aggregate results are written whole after each micro-batch,
+into a folder of its own (see :func:`read_newest`), and postings are published
+under the number of their batch, so replaying a batch after a failure adds
+nothing.
 
 De-duplication keeps every article id seen (``dropDuplicates`` state), so a
 copy of an article is ignored however late it arrives; the state grows with
@@ -14,13 +15,14 @@ executors by id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import utc_text
 from ..operators import segments
 from ..operators.filters import with_status
 from ..operators.match import Match, selects
+from ..sources.tables import exists, folder_names
 
 
 def _live_distinct(articles: DataFrame, columns: list[str]) -> DataFrame:
@@ -28,6 +30,17 @@ def _live_distinct(articles: DataFrame, columns: list[str]) -> DataFrame:
     return rows.dropDuplicates(["article_id"])
 
 
+def publish_whole(result: DataFrame, out: str, batch_id: int) -> None:
+    """Write a result that replaces the earlier ones, without taking those from their readers."""
+    result.write.mode("overwrite").parquet(f"{out}/{batch_id:010d}")
+
+
+def read_newest(spark: SparkSession, out: str) -> DataFrame:
+    """The newest complete result under ``out``."""
+    names = sorted(folder_names(spark, out), reverse=True)
+    return spark.read.parquet(next(f"{out}/{n}" for n in names if exists(spark, f"{out}/{n}/_SUCCESS")))
+
+
 def feed_counts_query(articles: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     """Start a query keeping ``feed, article_count, unread_count`` in ``out``."""
     rows = _live_distinct(
@@ -39,7 +52,7 @@ def feed_counts_query(articles: DataFrame, out: str, checkpoint: str, trigger: d
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        publish_whole(batch, out, batch_id)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
@@ -68,7 +81,7 @@ def library_stats_query(articles: DataFrame, out: str, checkpoint: str, trigger:
             F.sum("starred").cast("bigint").alias("starred_articles"),
             F.count("feed").cast("bigint").alias("total_feeds"),
         )
-        stats.write.mode("overwrite").parquet(out)
+        publish_whole(stats, out, batch_id)
 
     writer = per_feed.writeStream.outputMode("complete").foreachBatch(publish)
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()

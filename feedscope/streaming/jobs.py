@@ -40,7 +40,7 @@ def feed_counts_stream(spark, base_dir, out=None):
     root = out or output_dir(spark, "feed_counts_stream")
     arts = _stream(spark, base_dir, "articles", schema.ARTICLES)
     _run(incremental.feed_counts_query(arts, f"{root}/table", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/table")
+    return incremental.read_newest(spark, f"{root}/table")
 
 
 def library_stats_stream(spark, base_dir, out=None):
@@ -48,7 +48,7 @@ def library_stats_stream(spark, base_dir, out=None):
     root = out or output_dir(spark, "library_stats_stream")
     arts = _stream(spark, base_dir, "articles", schema.ARTICLES)
     _run(incremental.library_stats_query(arts, f"{root}/table", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/table")
+    return incremental.read_newest(spark, f"{root}/table")
 
 
 def postings_stream(spark, base_dir, out=None):

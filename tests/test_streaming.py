@@ -36,8 +36,8 @@ def test_feed_counts_and_stats_stream_with_restart(spark, sf001, tmp_path):
     incremental.feed_counts_query(stream, str(tmp_path / "fc"), str(tmp_path / "fc_ck")).awaitTermination()
     incremental.library_stats_query(stream, str(tmp_path / "ls"), str(tmp_path / "ls_ck")).awaitTermination()
     batch = tables.read_articles(spark, f"{sf001}/articles.parquet")
-    assert _sorted(spark.read.parquet(str(tmp_path / "fc"))) == _sorted(aggregates.feed_counts(batch))
-    assert _sorted(spark.read.parquet(str(tmp_path / "ls"))) == _sorted(aggregates.library_stats(batch))
+    assert _sorted(incremental.read_newest(spark, str(tmp_path / "fc"))) == _sorted(aggregates.feed_counts(batch))
+    assert _sorted(incremental.read_newest(spark, str(tmp_path / "ls"))) == _sorted(aggregates.library_stats(batch))
 
 
 def test_postings_stream_replay_leaves_one_copy(spark, sf001, tmp_path):
