@@ -16,13 +16,18 @@ similarity of 0.8 or more; linked documents form components.
    very likely similar, only a spanning forest of such pairs is kept, so a group of
    copies gives about one pair per document; of the others, those that would join
    two parts of the forest.
-5. Every kept pair is compared exactly on the whole texts. Should a likely pair
-   fail, the documents around it are joined again with every candidate kept.
+5. Every kept pair is compared exactly on the whole texts. Where a document is in
+   many pairs of a group, the texts of the group are brought together once, and
+   its documents are compared there; only links that join two parts come out.
+   Should a likely pair fail, the documents around it are joined again with every
+   candidate kept.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +43,9 @@ BLOCK = 1024
 LEAF = 32
 FANOUT = 8
 LIKELY = 0.83
+#: Pairs of one document in a group from which on the group's texts are compared in
+#: one place, and the number of shingles up to which one task takes them.
+CROWDED, MOST_SHINGLES = 16, 1 << 23
 
 _random = np.random.default_rng(13)
 _XOR = _random.integers(0, 2**63, HASHES, dtype=np.uint64)
@@ -216,9 +224,20 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(rest).combine_chunks()
 
 
+def _crowd(pairs: list[tuple[int, int, bool]], shingles: int) -> list[tuple[int, int, bool]] | None:
+    """Likely pairs, and every other document paired with itself, if the documents
+    of ``pairs`` are to be compared in one place; else None."""
+    times = Counter(chain.from_iterable((a, b) for a, b, _ in pairs))
+    if shingles > MOST_SHINGLES or max(times.values(), default=0) <= CROWDED:
+        return None
+    sure = [pair for pair in pairs if pair[2]]
+    return sure + [(doc, doc, False) for doc in times.keys() - set(chain.from_iterable((a, b) for a, b, _ in sure))]
+
+
 def _candidates(reps: DataFrame, likely: float) -> DataFrame:
     """Pairs of documents worth an exact comparison; ``part`` tells documents
-    that are known to be in one component."""
+    that are known to be in one component. Pairs with a ``crowd`` stand for all
+    pairs of the documents in it."""
     hashes = reps.select("doc_id", F.posexplode("mins").alias("band", "value")).select(
         "doc_id", "band", F.xxhash64("band", "value").alias("key")
     )
@@ -233,27 +252,31 @@ def _candidates(reps: DataFrame, likely: float) -> DataFrame:
     )
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out: list[tuple[int, int, bool]] = []
+        out: list[tuple[int, int, bool, int | None]] = []
 
         def flush() -> pa.RecordBatch:
-            columns = list(zip(*out)) or [[], [], []]
+            columns = list(zip(*out)) or [[], [], [], []]
             out.clear()
-            kinds = (pa.int64(), pa.int64(), pa.bool_())
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["a", "b", "likely"])
+            kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.int64())
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["a", "b", "likely", "crowd"])
 
         for group in _groups(batches):
             if group.num_rows > 1:
                 ids, parts, n, side = (group.column(c).to_numpy() for c in ("doc_id", "part", "n", "side"))
                 mins = group.column("mins").combine_chunks().flatten().to_numpy().reshape(-1, HASHES)
                 bits, band = group.column("bits").to_pylist(), group.column("band")[0].as_py()
-                out += _Group(ids, parts, n, mins, bits, band, side).pairs(likely)
+                pairs = _Group(ids, parts, n, mins, bits, band, side).pairs(likely)
+                crowd, name = _crowd(pairs, int(n.sum())), None
+                if crowd is not None:
+                    pairs, name = crowd, hash((group.column("key")[0].as_py(), group.column("cell")[0].as_py()))
+                out += [(*pair, name) for pair in pairs]
             if len(out) > 50_000:
                 yield flush()
         yield flush()
 
     rows = cells.join(reps, "doc_id").select("key", "cell", "side", "band", "doc_id", "part", "n", "mins", "bits")
     rows = rows.repartition("key", "cell").sortWithinPartitions("key", "cell", "doc_id")
-    return rows.mapInArrow(join, "a long, b long, likely boolean").groupBy("a", "b").agg(F.max("likely").alias("likely"))
+    return kept(rows.mapInArrow(join, "a long, b long, likely boolean, crowd long"), "candidates")
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,12 +294,54 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _compare(pairs: DataFrame, texts: DataFrame, name: str) -> DataFrame:
-    """Compare pairs (a, b) exactly on their whole texts."""
+def _link_crowd(members: pa.Table, likely: pa.Table) -> pa.Table:
+    """Compare all documents of a crowd exactly: the links that join two parts, and
+    the likely pairs that end up in different parts."""
+    ids = members.column("doc_id").to_numpy()
+    offsets, hashes = shingle_sets(members.column("text").combine_chunks())
+    n = np.diff(offsets)
+    shingles = np.unique(hashes, return_inverse=True)[1]
+    mark = np.zeros(len(hashes), bool)
+    parts, out = np.arange(len(ids)), []
+    for i in range(len(ids)):
+        others = (parts != parts[i]) & (5 * n >= 4 * n[i]) & (5 * n[i] >= 4 * n)
+        others[:i] = False
+        if not others.any():
+            continue
+        own = shingles[offsets[i]:offsets[i + 1]]
+        mark[own] = True
+        both = np.concatenate(([0], np.cumsum(mark[shingles])))[offsets]
+        both = both[1:] - both[:-1]
+        mark[own] = False
+        linked = np.flatnonzero(others & (100 * both >= 80 * (n + n[i] - both)))
+        joined, first = np.unique(parts[linked], return_index=True)
+        out += [(*sorted((int(ids[i]), int(ids[j]))), False, True) for j in linked[first]]
+        parts[np.isin(parts, joined)] = parts[i]
+    part = dict(zip(ids.tolist(), parts.tolist()))
+    for a, b in zip(likely.column("a").to_pylist(), likely.column("b").to_pylist()):
+        if part[a] != part[b]:
+            out.append((a, b, True, False))
+    columns = list(zip(*out)) or [[], [], [], []]
+    kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.bool_())
+    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names=["a", "b", "likely", "linked"])
+
+
+def _compare(candidates: DataFrame, texts: DataFrame, name: str, done: DataFrame | None = None) -> DataFrame:
+    """Compare candidates (a, b) exactly on their whole texts, but for pairs in ``done``."""
+    pairs = candidates.where("crowd IS NULL").groupBy("a", "b").agg(F.max("likely").alias("likely"))
+    if done is not None:
+        pairs = pairs.join(done.select("a", "b"), ["a", "b"], "left_anti")
     joined = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     joined = joined.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     rows = joined.select("a", "b", "likely", "text_a", "text_b")
-    return kept(rows.mapInArrow(_verify, "a long, b long, likely boolean, linked boolean"), name)
+    checked = rows.mapInArrow(_verify, "a long, b long, likely boolean, linked boolean")
+    crowds = candidates.where("crowd IS NOT NULL")
+    members = crowds.select("crowd", F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(texts, "doc_id")
+    likely = crowds.where("likely").select(F.col("crowd").alias("within"), "a", "b")
+    linked = members.groupBy("crowd").cogroup(likely.groupBy("within")).applyInArrow(
+        _link_crowd, "a long, b long, likely boolean, linked boolean"
+    )
+    return kept(checked.union(linked), name)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -285,7 +350,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Returns a row per input row: doc_id, n_shingles and component_id, the
     smallest doc_id reachable by links, itself included. A document without
     words links with nothing, not even with another such document. Rows with a
-    null id count as copies only: their component is that of an equal set.
+    null id count as copies only: their component is that of an equal set. An
+    empty table gives an empty result, and other columns are ignored.
     """
     texts = docs.select("doc_id", "text")
     sketches = kept(texts.mapInArrow(_sketch, SKETCH), "sketches")
@@ -306,8 +372,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         parts = kept(parts, "parts")
         ends = failed.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         touched = parts.join(ends, "doc_id").select("part").distinct()
-        pairs = _candidates(parts.join(touched, "part", "left_semi"), 2.0).join(checked.select("a", "b"), ["a", "b"], "left_anti")
-        more = _compare(pairs, texts, "pairs").where("linked").select(F.col("a").alias("u"), F.col("b").alias("v"))
+        pairs = _candidates(parts.join(touched, "part", "left_semi"), 2.0)
+        more = _compare(pairs, texts, "pairs", done=checked).where("linked").select(F.col("a").alias("u"), F.col("b").alias("v"))
         roots = components(roots.select(F.col("node").alias("u"), F.col("root").alias("v")).union(more))
     roots = classes.join(roots, F.col("rep") == F.col("node"), "left").select(
         "n", "digest", "digest2", F.coalesce("root", "rep").alias("component_id")
