@@ -22,20 +22,23 @@ from feedscope.llm import exact_dedup, mixing, near_dedup, packing, quality
 from feedscope.llm.tables import kept, read
 
 
-def _whole(docs: DataFrame) -> Column:
-    """All columns as one, so that no added column can clash with them."""
-    return F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("doc")
+def _free(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` is called so."""
+    while name in docs.columns:
+        name += "_"
+    return name
 
 
 def _one_of_each(docs: DataFrame, groups: Callable[[DataFrame], DataFrame], group: str, choice: Column) -> DataFrame:
     """The chosen row of each group. As ids may be null or repeat, ``groups`` gets
     every row under a key of its own, made from the row's place in its file."""
-    rows = docs.select(_whole(docs), F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row_key"))
-    found = groups(rows.select(F.col("row_key").alias("doc_id"), "doc.text"))
+    key = _free(docs, "row_key")
+    rows = docs.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias(key))
+    found = groups(rows.select(F.col(key).alias("doc_id"), "text"))
     found = found.select(F.col("doc_id").alias("row_key"), F.col(group).alias("row_group"))
-    chosen = rows.select("row_key", "doc.doc_id").join(found, "row_key").groupBy("row_group").agg(choice.alias("chosen"))
-    chosen = chosen.select(F.col("chosen.row_key").alias("row_key"))
-    return rows.join(chosen, "row_key", "left_semi").select("doc.*")
+    chosen = rows.select(F.col(key).alias("row_key"), "doc_id").join(found, "row_key").groupBy("row_group").agg(choice.alias("chosen"))
+    chosen = chosen.select(F.col("chosen.row_key").alias(key))
+    return rows.join(chosen, key, "left_semi").select(*docs.columns)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,12 +62,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it; the one at the edge of a source's
     budget counts where half of it or more is taken. Documents without words stay once,
     and rows that share an id are taken equally often."""
+    wanted, times, time = (_free(docs, name) for name in ("wanted", "times", "time"))
     taken = mixing.mix_sources(docs).groupBy("doc_id").agg(
         F.max(F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size")))).cast("int").alias("times")
     )
-    taken = taken.where("times > 0").withColumnRenamed("doc_id", "wanted")
-    rows = docs.select(_whole(docs)).join(taken, F.col("doc.doc_id").eqNullSafe(F.col("wanted")))
-    return rows.select("doc", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("time")).select("doc.*")
+    taken = taken.where("times > 0").select(F.col("doc_id").alias(wanted), F.col("times").alias(times))
+    rows = docs.join(taken, F.col("doc_id").eqNullSafe(F.col(wanted)))
+    return rows.withColumn(time, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
