@@ -3,8 +3,9 @@
 Each block of ids is coded on its own, from a fresh model. For the next id,
 the order-2 context (two ids before it) and the order-1 context (one id) each
 predict the id that followed last time, with a success rate learned per
-confidence; the order-0 model is an adaptive frequency table over id ranges.
-The three are mixed linearly: the weight between the first two follows whichever
+confidence; the order-0 model counts how often each id came up in the block. An id
+new to the block follows an escape, by an adaptive frequency table over id ranges.
+The three orders are mixed linearly: the weight between the first two follows whichever
 predicts better, and what both leave open goes to order 0. The mix drives a
 32-bit carry-less range coder.
 
@@ -18,7 +19,7 @@ from __future__ import annotations
 import numpy as np
 
 BLOCK = 2048
-SLOTS = 256
+SLOTS = 1024
 TOP, BOTTOM = np.uint32(1 << 24), np.uint32(1 << 16)
 BUCKETS = 16 + 4 * 14
 LIMIT = 1 << 18
@@ -40,6 +41,30 @@ _BITS = _LOW_BITS[_FIRST]
 _ABOVE = (np.arange(BUCKETS + 1) > np.arange(BUCKETS)[:, None]).astype(np.uint16) * STEP
 
 
+# Order 0 numbers the ids of a block as they first appear. Their counts are kept as running
+# sums, over groups of 64 ids and inside each group. The tables hold what to add to them for an
+# id, first when it is new (1) and then when it is repeated (2).
+GROUP = 64
+GROUPS = BLOCK // GROUP
+_LATER_IDS, _LATER_GROUPS = (
+    np.concatenate([k * (np.arange(n + 1) > np.arange(n)[:, None]) for k in (1, 2)]).astype(np.uint16) for n in (GROUP, GROUPS)
+)
+
+
+def _numbered(ids: np.ndarray) -> np.ndarray:
+    """For each id of each block, how many others first appeared before it."""
+    count = len(ids)
+    keys = np.sort(((np.arange(count)[:, None] * LIMIT + ids) * BLOCK + np.arange(BLOCK)).reshape(-1))
+    new = np.diff(keys // BLOCK, prepend=-1) != 0
+    place = keys // (LIMIT * BLOCK) * BLOCK + keys % BLOCK
+    first = np.zeros(count * BLOCK, np.int32)
+    first[place[new]] = 1
+    number = np.cumsum(first.reshape(count, BLOCK), 1, dtype=np.int32).reshape(-1) - 1
+    found = np.empty(count * BLOCK, np.int32)
+    found[place] = number[place[new]][np.cumsum(new) - 1]
+    return found.reshape(count, BLOCK)
+
+
 class _Model:
     """Predictions and adaptive rates of n blocks."""
 
@@ -49,6 +74,10 @@ class _Model:
         self.rate = np.tile(np.array([0, 900, 2200, 3000, 3400, 3600, 3700, 3800], np.int32), (2, n))
         self.weight = np.full(n, 10, np.int32)
         self.ranges = np.tile(np.arange(BUCKETS + 1, dtype=np.uint16), (n, 1))
+        self.seen = np.zeros(n, np.int32)
+        self.ids = np.zeros((n, BLOCK), np.int32)
+        self.groups = np.zeros((n, GROUPS + 1), np.uint16)
+        self.counts = np.zeros((n * GROUPS, GROUP + 1), np.uint16)
         self.last = np.zeros((2, n), np.int32)
         self.base = np.arange(n) * SLOTS
 
@@ -127,9 +156,57 @@ class _Coder:
 _FULL = np.uint32(4096)
 
 
+def _code_count(model: _Model, coder: _Coder, rows: np.ndarray, number: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Code ids by their counts in the block; returns their numbers and which are new to it."""
+    seen = model.seen[rows]
+    escape = np.maximum(seen, 1)
+    groups = model.groups.take(rows, 0)
+    total = (escape + groups[:, -1]).astype(np.uint32)
+    each = np.arange(len(rows))
+    if number is None:
+        value = coder.value(rows, total) - escape
+        new = value < 0
+        sought = np.maximum(value, 0).astype(np.uint16)
+        group = np.minimum(np.count_nonzero(groups[:, 1:] <= sought[:, None], 1), GROUPS - 1)
+        sought -= groups[each, group]
+        counts = model.counts.take(GROUPS * rows + group, 0)
+        known = GROUP * group + np.count_nonzero(counts[:, 1:] <= sought[:, None], 1)
+        number = np.where(new, seen, known)
+    else:
+        new = number == seen
+    group, place = number // GROUP, number % GROUP
+    at = GROUPS * rows + group
+    counts = model.counts.take(at, 0)
+    inside = counts[each, place]
+    start = np.where(new, 0, escape + groups[each, group] + inside)
+    size = np.where(new, escape, counts[each, place + 1] - inside)
+    coder.narrow(rows, start, size, total)
+    more = 1 - new
+    model.groups[rows] = groups + _LATER_GROUPS.take(GROUPS * more + group, 0)
+    model.counts[at] = counts + _LATER_IDS.take(GROUP * more + place, 0)
+    model.seen[rows] += new
+    return number, new
+
+
+def _code_range(model: _Model, coder: _Coder, rows: np.ndarray, ids: np.ndarray | None) -> np.ndarray:
+    """Code ids by their range and their place in it; returns the ids."""
+    table = model.ranges[rows]
+    total = table[:, -1].astype(np.uint32)
+    part = _RANGE[ids] if ids is not None else (table[:, 1:] <= coder.value(rows, total)[:, None]).sum(1)
+    each = np.arange(len(rows))
+    start = table[each, part]
+    coder.narrow(rows, start, table[each, part + 1] - start, total)
+    model.ranges[rows] = table + _ABOVE[part]
+    total = (1 << _BITS[part]).astype(np.uint32)
+    inside = ids - _FIRST[part] if ids is not None else coder.value(rows, total)
+    coder.narrow(rows, inside, np.ones_like(inside), total)
+    return _FIRST[part] + inside
+
+
 def _run(lengths: np.ndarray, ids: np.ndarray, data: np.ndarray, decode: bool) -> np.ndarray:
     """Code blocks of falling lengths; returns the bytes used of each."""
     model, coder = _Model(len(lengths)), _Coder(len(lengths), data, decode)
+    numbers = None if decode else np.ascontiguousarray(_numbered(ids).T)
     active = np.searchsorted(-lengths, -np.arange(ids.shape[1]), "left")
     for t in range(int(lengths[0]) if len(lengths) else 0):
         n = int(active[t])
@@ -147,23 +224,12 @@ def _run(lengths: np.ndarray, ids: np.ndarray, data: np.ndarray, decode: bool) -
         coder.narrow(slice(0, n), start, size, _FULL)
         rest = np.flatnonzero(~(first | second))
         if len(rest):
-            table = model.ranges[rest]
-            total = table[:, -1].astype(np.uint32)
+            number, new = _code_count(model, coder, rest, None if decode else numbers[t, rest])
+            fresh = rest[new]
+            found = _code_range(model, coder, fresh, None if decode else now[fresh])
             if decode:
-                part = (table[:, 1:] <= coder.value(rest, total)[:, None]).sum(1)
-            else:
-                part = _RANGE[now[rest]]
-            each = np.arange(len(rest))
-            start = table[each, part]
-            coder.narrow(rest, start, table[each, part + 1] - start, total)
-            model.ranges[rest] = table + _ABOVE[part]
-            total = (1 << _BITS[part]).astype(np.uint32)
-            if decode:
-                inside = coder.value(rest, total)
-                now[rest] = _FIRST[part] + inside
-            else:
-                inside = now[rest] - _FIRST[part]
-            coder.narrow(rest, inside, np.ones_like(inside), total)
+                model.ids[fresh, number[new]] = found
+                now[rest] = model.ids[rest, number]
         if decode:
             ids[:n, t] = now
         model.learn(n, now, a, b)
@@ -174,7 +240,7 @@ def _run(lengths: np.ndarray, ids: np.ndarray, data: np.ndarray, decode: bool) -
 
 
 def encode_blocks(ids: np.ndarray) -> list[bytes]:
-    """Cut ids into blocks of ``BLOCK`` and code each on its own."""
+    """Cut ids (below ``LIMIT``, or an error is raised) into blocks of ``BLOCK`` and code each on its own."""
     if len(ids) and int(ids.max()) >= LIMIT:
         raise ValueError(f"ids must be below {LIMIT}")
     count = -(-len(ids) // BLOCK)

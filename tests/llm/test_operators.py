@@ -118,6 +118,18 @@ def test_range_coder_round_trip(size):
     assert (range_coder.decode_blocks(range_coder.encode_blocks(ids), size) == ids).all()
 
 
+def test_range_coder_learns_which_ids_a_block_repeats():
+    """Ids in random order, so that no context tells the next one: blocks of few ids take
+    little more than their entropy, and blocks of ever new ids still come back."""
+    rng = np.random.default_rng(3)
+    few = rng.choice(range_coder.LIMIT, 16)[rng.integers(0, 16, 4 * range_coder.BLOCK)]
+    new = rng.permutation(range_coder.LIMIT)[:range_coder.BLOCK + 1]
+    blocks = range_coder.encode_blocks(few)
+    assert sum(map(len, blocks)) < 1.25 * len(few) * 4 / 8
+    for ids, coded in ((few, blocks), (new, range_coder.encode_blocks(new))):
+        assert (range_coder.decode_blocks(coded, len(ids)) == ids).all()
+
+
 def test_token_files_keep_order(spark, docs):
     path = fresh_path(spark, "tokens-test")
     token_files.write_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), path)
