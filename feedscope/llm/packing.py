@@ -23,6 +23,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import reduce
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -106,7 +107,7 @@ class Island:
             found = [self._bins(s) for s in solutions]
         else:
             found = [self._start(k and capacity // 8) for k in range(POPULATION)]
-        self.population = sorted(found, key=self.fitness, reverse=True)
+        self.population = sorted(((self.fitness(b), b) for b in found), key=itemgetter(0), reverse=True)
 
     def _bins(self, solution: list[int]) -> Bins:
         bins: Bins = [[] for _ in range(max(solution) + 1)]
@@ -163,19 +164,21 @@ class Island:
         """A child joins the population, and the least fit leaves it. Children as fit as
         a member are dropped, which keeps the population varied."""
         for _ in range(generations):
-            child = self.cross(*self.random.sample(self.population, 2))
-            if self.fitness(child) not in map(self.fitness, self.population):
-                self.population = sorted([*self.population, child], key=self.fitness, reverse=True)[:POPULATION]
+            (_, giver), (_, taker) = self.random.sample(self.population, 2)
+            child = self.cross(giver, taker)
+            worth = self.fitness(child)
+            if worth not in [fitness for fitness, _ in self.population]:
+                self.population = sorted([*self.population, (worth, child)], key=itemgetter(0), reverse=True)[:POPULATION]
             if self.optimal:
                 break
 
     @property
     def optimal(self) -> bool:
-        return len(self.population[0]) <= self.bound
+        return -self.population[0][0][0] <= self.bound
 
     def solutions(self) -> list[list[int]]:
         found = []
-        for bins in self.population:
+        for _, bins in self.population:
             solution = [0] * len(self.sizes)
             for number, content in enumerate(bins):
                 for i in content:
@@ -191,7 +194,7 @@ def _evolved(populations: DataFrame, capacity: int, epoch: int) -> DataFrame:
         row = table.to_pylist()[0]
         island = Island(row["sizes"], capacity, f"{row['chunk']} {row['island']} {epoch}", row["population"])
         island.evolve(GENERATIONS)
-        count, filling = island.fitness(island.population[0])
+        count, filling = island.population[0][0]
         row |= {"population": island.solutions(), "bins": -count, "filling": filling, "optimal": island.optimal}
         return pa.Table.from_pylist([row], schema=_POPULATIONS)
 
