@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from .match import And, Match, Not, Or, Phrase
 
 
-def _block(search_id: str = "search_id") -> Column:
+def block_of(search_id: str = "search_id") -> Column:
     return F.shiftright(search_id, 6).alias("block")
 
 
@@ -32,7 +32,7 @@ def term_bits(postings: DataFrame, *keep: str) -> DataFrame:
 
     Write it sorted by term, so that a lookup skips most of it.
     """
-    return postings.groupBy(*keep, "term", "field", _block()).agg(F.bit_or(_bit()).alias("bits"))
+    return postings.groupBy(*keep, "term", "field", block_of()).agg(F.bit_or(_bit()).alias("bits"))
 
 
 def _leaves(match: Match) -> list[Match]:
@@ -48,14 +48,20 @@ def _is_word(leaf: Match) -> bool:
     return isinstance(leaf, Phrase) and len(leaf.toks) == 1 and not leaf.initial
 
 
-def _word_bits(words: list[tuple[int, Phrase]], bits: DataFrame) -> DataFrame:
-    """``block, leaf, bits`` of single words and prefixes, in one pass over the stored bits."""
+def holds(leaf: Phrase) -> Column:
+    """Whether a row of an index belongs to a single word or prefix."""
+    word = leaf.toks[0]
+    same = F.col("term").startswith(word) if leaf.prefix else F.col("term") == word
+    return same & F.col("field").isin(list(leaf.fields))
+
 
-    def holds(leaf: Phrase) -> Column:
-        word = leaf.toks[0]
-        same = F.col("term").startswith(word) if leaf.prefix else F.col("term") == word
-        return same & F.col("field").isin(list(leaf.fields))
+def term_counts(bits: DataFrame) -> DataFrame:
+    """``term, field, documents``: the dictionary of the terms in stored bits, sorted by term."""
+    return bits.groupBy("term", "field").agg(F.sum(F.bit_count("bits")).alias("documents")).orderBy("term", "field")
 
+
+def _word_bits(words: list[tuple[int, Phrase]], bits: DataFrame) -> DataFrame:
+    """``block, leaf, bits`` of single words and prefixes, in one pass over the stored bits."""
     read = bits.where(reduce(Column.__or__, [holds(leaf) for _, leaf in words]))
     numbers = F.array_compact(F.array(*[F.when(holds(leaf), F.lit(i)) for i, leaf in words]))
     return read.select("block", F.explode(numbers).alias("leaf"), "bits")
@@ -80,7 +86,7 @@ def ids_by_bits(postings: DataFrame, match: Match, bits: DataFrame | None = None
     parts = [_word_bits(words, bits)] if words else []
     for i, leaf in enumerate(leaves):
         if (i, leaf) not in words:
-            parts.append(leaf.ids(postings).select(_block(), F.lit(i).alias("leaf"), _bit().alias("bits")))
+            parts.append(leaf.ids(postings).select(block_of(), F.lit(i).alias("leaf"), _bit().alias("bits")))
     columns = {leaf: F.coalesce(F.col(f"b{i}"), F.lit(0)) for i, leaf in enumerate(leaves)}
     blocks = reduce(DataFrame.union, parts).groupBy("block").agg(
         *[F.bit_or(F.when(F.col("leaf") == i, F.col("bits"))).alias(f"b{i}") for i in range(len(leaves))]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources import schema
-from .bitmaps import term_bits
+from .bitmaps import term_bits, term_counts
 from .filters import live
 
 #: Bytes of postings in a part, about.
@@ -50,11 +50,13 @@ def part_bounds(times: DataFrame, parts: int) -> list[int]:
 
 @dataclass(frozen=True)
 class TimedPostings:
-    """Postings and their term bits with a ``part`` column, and the oldest time of each dated part."""
+    """Postings and their term bits with a ``part`` column, the oldest time of each dated part,
+    and the dictionary of terms with their numbers of documents."""
 
     rows: DataFrame
     bits: DataFrame
     bounds: list[int]
+    terms: DataFrame
 
     def newest(self, parts: int) -> tuple[DataFrame, DataFrame]:
         """The postings and term bits of the newest ``parts`` parts."""
@@ -74,6 +76,7 @@ def write_timed(postings: DataFrame, articles: DataFrame, path: str, parts: int)
     spark = postings.sparkSession
     bits = term_bits(_rows(spark, path), "part").orderBy("part", "term", "field", "block")
     bits.write.mode("overwrite").partitionBy("part").parquet(f"{path}/bits")
+    term_counts(_bits(spark, path)).write.mode("overwrite").parquet(f"{path}/terms")
     bounds = spark.createDataFrame([(b,) for b in bounds], "oldest long")
     bounds.coalesce(1).write.mode("overwrite").parquet(f"{path}/bounds")
 
@@ -83,7 +86,11 @@ def _rows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(f"{columns}, part int").parquet(f"{path}/rows")
 
 
+def _bits(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("term string, field string, block long, bits long, part int").parquet(f"{path}/bits")
+
+
 def read_timed(spark: SparkSession, path: str) -> TimedPostings:
-    bits = spark.read.schema("term string, field string, block long, bits long, part int").parquet(f"{path}/bits")
     bounds = [r[0] for r in spark.read.schema("oldest long").parquet(f"{path}/bounds").collect()]
-    return TimedPostings(_rows(spark, path), bits, sorted(bounds, reverse=True))
+    terms = spark.read.schema("term string, field string, documents long").parquet(f"{path}/terms")
+    return TimedPostings(_rows(spark, path), _bits(spark, path), sorted(bounds, reverse=True), terms)

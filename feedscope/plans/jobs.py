@@ -31,6 +31,7 @@ from ..operators.docstore import (
     write_store,
 )
 from ..operators import postings as index
+from ..operators.rarest_first import rarest_first
 from ..operators.match import (
     Match,
     all_of,
@@ -138,7 +139,7 @@ def timed_postings(spark, base_dir, part_bytes: int = newest_first.PART_BYTES) -
     """
     source = postings_path(spark, base_dir)
     version = tables.version(spark, tables.table_path(base_dir, "articles"))
-    path = f"{source}-by-time-{version}-{part_bytes}"
+    path = f"{source}-newest-first-{version}-{part_bytes}"
     if not tables.exists(spark, f"{path}/bounds/_SUCCESS"):
         parts = 1 + tables.total_bytes(spark, source) // part_bytes
         newest_first.write_timed(tables.read_postings(spark, source), _articles(spark, base_dir), path, parts)
@@ -164,14 +165,14 @@ def search_articles_indexed(spark, base_dir, match=None, status="all", feed=None
     """The same search answered from the written postings table.
 
     Match ids come from the postings, newest articles first and only as many
-    as the result needs, and the bodies of the returned rows (for their
-    snippets) from the bucketed document store, so the query does not read the
+    as the result needs, in the blocks that hold the rarest required word, and
+    the bodies of the returned rows (for their snippets) from the bucketed document store, so the query does not read the
     full text. The first search builds both.
     """
     match = wanted(match, default_match())
     if match is None:
         return recent_reads(spark, base_dir, status, feed, k)
-    timed = timed_postings(spark, base_dir)
+    timed = rarest_first(timed_postings(spark, base_dir), match)
     post, bits = plans.certain_postings(_articles(spark, base_dir), match, timed, status, feed, k)
     store = document_store(spark, base_dir)
     return plans.search(

@@ -4,9 +4,10 @@ import random
 
 import pytest
 
-from feedscope.operators.match import all_of, but_not, phrase, term
+from feedscope.operators.match import all_of, any_of, but_not, near, phrase, prefix, starts_with, term
 from feedscope.operators.newest_first import read_timed, write_timed
 from feedscope.operators.postings import postings
+from feedscope.operators.rarest_first import document_counts, rarest_first, required_words
 from feedscope.plans import jobs
 from feedscope.plans.article_search import certain_postings, search
 
@@ -56,6 +57,36 @@ def test_filters_read_on_until_enough_rows_fit(library):
         assert got == search(articles, docs, term("half"), status, feed, 10).collect()
 
 
+def test_dictionary_counts_documents(library):
+    words = [term("often"), term("rare"), prefix("ra"), term("absent")]
+    assert document_counts(library[2].terms, words)[1:] == [2, 2, 0]
+
+
+def test_required_words():
+    assert required_words(all_of(phrase("a b"), any_of(term("c"), term("d")))) == [term("a"), term("b")]
+    assert required_words(but_not(near("a", prefix("b")), term("c"))) == [term("a"), prefix("b")]
+    assert required_words(any_of(term("a"), term("b"))) == []
+
+
+@pytest.mark.parametrize("match, narrowed", [
+    (all_of(term("often"), term("rare")), True),
+    (all_of(term("often"), prefix("ra"), any_of(term("half"), term("absent"))), True),
+    (but_not(term("rare"), term("half")), True),
+    (phrase("half rare"), True),
+    (near("often", "rare"), True),
+    (all_of(starts_with("^often"), term("absent")), True),
+    (any_of(term("often"), term("rare")), False),
+    (term("often"), False),
+])
+def test_the_rarest_word_narrows_the_index(library, match, narrowed):
+    articles, docs, timed = library
+    few = rarest_first(timed, match)
+    some, bits = certain_postings(articles, match, few, k=500)
+    assert search(articles, docs, match, k=500, postings=some, bits=bits).collect() == search(articles, docs, match, k=500).collect()
+    # Two of the five blocks of 64 documents hold the rare word.
+    assert (few.rows.count() < timed.rows.count() / 2) == narrowed
+
+
 def test_no_dated_articles(spark, tmp_path):
     docs = make_docs(spark, [dict(search_id=1, body="word")])
     articles = make_articles(spark, [dict(article_id="a", search_id=1), dict(article_id="b")])
