@@ -166,8 +166,9 @@ def search_articles_indexed(spark, base_dir, match=None, status="all", feed=None
 
     Match ids come from the postings, newest articles first and only as many
     as the result needs, in the blocks that hold the rarest required word, and
-    the bodies of the returned rows (for their snippets) from the bucketed document store, so the query does not read the
-    full text. The first search builds both.
+    the bodies of the returned rows (for their snippets) from the bucketed
+    document store, so the query does not read the full text. The first search
+    builds both.
     """
     match = wanted(match, default_match())
     if match is None:
