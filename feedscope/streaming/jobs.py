@@ -16,14 +16,21 @@ from ..sources import schema, tables
 from . import incremental
 
 
-def _stream(spark: SparkSession, base_dir: str, name: str, struct, files_per_batch: int = 1) -> DataFrame:
-    """Stream a table's files in name order, ``files_per_batch`` per micro-batch.
+#: Bytes of table files in a micro-batch, about; a larger file is a batch of its own.
+BATCH_BYTES = 1 << 30
+
+
+def _stream(spark: SparkSession, base_dir: str, name: str, struct, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Stream a table's files, oldest first, ``batch_bytes`` of them per micro-batch.
+
+    Every batch visits all of the query's state, so the size of a batch is set in bytes:
+    a table in many small files takes no more batches than one in a few large files.
 
     A table is a folder of Parquet files, or a single ``<name>.parquet`` file,
     which the file source reads by listing its folder with a name filter.
     """
     path = tables.table_path(base_dir, name)
-    reader = spark.readStream.schema(struct).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(struct).option("maxBytesPerTrigger", batch_bytes)
     if tables.is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)

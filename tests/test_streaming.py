@@ -1,4 +1,5 @@
 import pyarrow.parquet as pq
+import pytest
 
 from feedscope.operators import aggregates
 from feedscope.operators.match import term
@@ -6,7 +7,7 @@ from feedscope.operators.postings import postings
 from feedscope.operators.segments import read_segments
 from feedscope.plans.article_search import matching_articles
 from feedscope.sources import schema, tables
-from feedscope.streaming import incremental
+from feedscope.streaming import incremental, jobs
 
 
 def _split(src: str, folder, parts: int, extra=None):
@@ -75,3 +76,13 @@ def test_alerts_any_arrival_order(spark, sf001, tmp_path):
     incremental.search_alerts_query(arts, docs, match, str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
     again = sorted(r.article_id for r in spark.read.parquet(str(tmp_path / "out")).collect())
     assert again == got
+
+
+@pytest.mark.parametrize("job", ["feed_counts_stream"])
+def test_many_small_files_share_a_batch(spark, sf001, tmp_path, job):
+    for name in ("articles", "search_docs"):
+        _split(f"{sf001}/{name}.parquet", tmp_path / "in" / f"{name}.parquet", 4)
+    whole = _sorted(getattr(jobs, job)(spark, sf001))
+    assert _sorted(getattr(jobs, job)(spark, str(tmp_path / "in"), out=str(tmp_path / "out"))) == whole
+    batches = [p for p in (tmp_path / "out" / "checkpoint" / "commits").iterdir() if p.name.isdigit()]
+    assert len(batches) == 1
