@@ -23,3 +23,11 @@ def test_several_tasks_write_a_bucket_of_articles(spark, small_files):
     articles = spark.read.parquet(f"{small_files}/articles.parquet").distinct()
     stored = store.rows.select(articles.columns)
     assert stored.count() == articles.count() and stored.exceptAll(articles).count() == 0
+
+
+def test_search_rows_are_written_by_several_tasks(spark, small_files):
+    store = jobs.document_store(spark, small_files)
+    assert store.buckets == 1 and len(store.rows.inputFiles()) > 4
+    docs = spark.read.parquet(f"{small_files}/search_docs.parquet").select("search_id", "body")
+    stored = store.rows.select("search_id", "body")
+    assert stored.count() == docs.count() and stored.exceptAll(docs).count() == 0
