@@ -4,7 +4,7 @@ import shutil
 
 import pytest
 
-from feedscope.operators import docstore
+from feedscope.operators import docstore, lookup, records
 from feedscope.plans import jobs
 
 
@@ -31,3 +31,11 @@ def test_search_rows_are_written_by_several_tasks(spark, small_files):
     docs = spark.read.parquet(f"{small_files}/search_docs.parquet").select("search_id", "body")
     stored = store.rows.select("search_id", "body")
     assert stored.count() == docs.count() and stored.exceptAll(docs).count() == 0
+
+
+def test_documents_from_a_store_in_several_files(spark, small_files):
+    found = jobs.article_documents(spark, small_files)
+    assert len(found.inputFiles()) > 4
+    articles, asked = (spark.read.parquet(f"{small_files}/{name}.parquet") for name in ("articles", "fetch_ids"))
+    whole = records.documents(lookup.fetch(articles, asked))
+    assert found.count() == whole.count() > 0 and found.exceptAll(whole).count() == 0
