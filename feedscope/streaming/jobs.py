@@ -18,6 +18,8 @@ from . import incremental
 
 #: Bytes of table files in a micro-batch, about; a larger file is a batch of its own.
 BATCH_BYTES = 1 << 30
+#: The same for postings, which keep no state: every batch is a segment, to be merged with others later.
+POSTINGS_BATCH_BYTES = 16 << 30
 
 
 def _stream(spark: SparkSession, base_dir: str, name: str, struct, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -61,7 +63,7 @@ def library_stats_stream(spark, base_dir, out=None):
 def postings_stream(spark, base_dir, out=None):
     """The postings table extended as search documents stream in."""
     root = out or output_dir(spark, "postings_stream")
-    docs = _stream(spark, base_dir, "search_docs", schema.SEARCH_DOCS)
+    docs = _stream(spark, base_dir, "search_docs", schema.SEARCH_DOCS, POSTINGS_BATCH_BYTES)
     _run(incremental.postings_query(docs, f"{root}/table", f"{root}/checkpoint"))
     return read_segments(spark, f"{root}/table")
 

@@ -78,7 +78,9 @@ def test_alerts_any_arrival_order(spark, sf001, tmp_path):
     assert again == got
 
 
-@pytest.mark.parametrize("job", ["feed_counts_stream", "search_alerts_stream", "library_stats_stream"])
+@pytest.mark.parametrize(
+    "job", ["feed_counts_stream", "search_alerts_stream", "library_stats_stream", "postings_stream"]
+)
 def test_many_small_files_share_a_batch(spark, sf001, tmp_path, job):
     for name in ("articles", "search_docs"):
         _split(f"{sf001}/{name}.parquet", tmp_path / "in" / f"{name}.parquet", 4)
