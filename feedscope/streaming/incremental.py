@@ -22,7 +22,7 @@ from ..functions.columns import utc_text
 from ..operators import segments
 from ..operators.filters import with_status
 from ..operators.match import Match, selects
-from ..sources.tables import exists, folder_names
+from ..sources.tables import exists, folder_names, where_dealt
 
 
 def _live_distinct(articles: DataFrame, columns: list[str]) -> DataFrame:
@@ -114,11 +114,14 @@ def search_alerts_query(
 
     Both tables arrive as streams in any order; a stream-stream inner join on
     ``search_id`` pairs an article with its search row whichever comes first.
+    Search rows are dealt out by ``search_id`` before they are matched, so that
+    all tasks share the tokenizing even if a batch is one file.
     The Parquet file sink commits each batch exactly once.
     """
     arts = with_status(articles.where(F.col("is_archived") == 0), status)
     arts = arts.select("article_id", "feed", "title", "published_s", "search_id").dropDuplicates(["article_id"])
-    hits = docs.where(selects(match, docs)).select(F.col("search_id").alias("doc_id"))
+    dealt = docs.repartition("search_id")
+    hits = where_dealt(dealt, selects(match, docs)).select(F.col("search_id").alias("doc_id"))
     alerts = arts.join(hits, arts["search_id"] == hits["doc_id"]).select(
         "article_id", "feed", "title", utc_text(F.col("published_s")).alias("published")
     )

@@ -88,3 +88,12 @@ def test_many_small_files_share_a_batch(spark, sf001, tmp_path, job):
     assert _sorted(getattr(jobs, job)(spark, str(tmp_path / "in"), out=str(tmp_path / "out"))) == whole
     batches = [p for p in (tmp_path / "out" / "checkpoint" / "commits").iterdir() if p.name.isdigit()]
     assert len(batches) == 1
+
+
+def test_search_rows_are_dealt_out_before_they_are_matched(spark, sf001, tmp_path):
+    arts, docs = (jobs._stream(spark, sf001, *t) for t in (("articles", schema.ARTICLES), ("search_docs", schema.SEARCH_DOCS)))
+    query = incremental.search_alerts_query(arts, docs, term("climate"), str(tmp_path / "out"), str(tmp_path / "ck"))
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    # What follows the match in the plan runs before it: one task reads the file, but all tasks match.
+    assert "Exchange hashpartitioning(search_id" in plan[plan.index("exists(array(struct("):]
