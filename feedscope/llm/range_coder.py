@@ -1,263 +1,215 @@
 """A context-mixing range coder for token ids, many blocks side by side.
 
-Each block of ids is coded on its own, from a fresh model. For the next id,
-the order-2 context (two ids before it) and the order-1 context (one id) each
-predict the id that followed last time, with a success rate learned per
-confidence; the order-0 model counts how often each id came up in the block. An id
-new to the block follows an escape, by an adaptive frequency table over id ranges.
-The three orders are mixed linearly: the weight between the first two follows whichever
-predicts better, and what both leave open goes to order 0. The mix drives a
-32-bit carry-less range coder.
-
-Coding is sequential within a block, so all blocks of a batch advance together:
-every numpy operation handles one id of each. All arithmetic is on integers,
-and decoding gives the same ids on any machine.
+Two contexts predict the next id: order 2 (the two ids before it) and order 1 (one
+id) each name the id that most often follows. Order 0 gives every id its frequency
+among those that neither context names. The three are mixed by confidence: for every
+pair of success rates of the two contexts, the mix holds how often order 2, order 1 and
+neither are right. The mix drives a range coder.
+
+All these counts are taken from the ids to be coded, and stored ahead of their blocks.
+With them, each block can be decoded on its own. Decoding is sequential within
+a block, so all blocks advance together: every numpy operation handles one id of each.
+All arithmetic is on integers, and decoding gives the same ids on any machine.
 """
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 
 BLOCK = 2048
-SLOTS = 1024
-TOP, BOTTOM = np.uint32(1 << 24), np.uint32(1 << 16)
-BUCKETS = 16 + 4 * 14
-LIMIT = 1 << 18
-STEP = 16
-
-
-def _bucket(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order-0 range of each id and the number of its free low bits: ids below
-    16 stand alone, above that every power of two has four ranges."""
-    bits = np.frexp(ids.astype(np.float32))[1]  # exact for ids below 2**24
-    low = np.maximum(bits - 3, 0)
-    return np.where(ids < 16, ids, 16 + 4 * (bits - 5) + ((ids >> low) & 3)), np.where(ids < 16, 0, low)
-
-
-_IDS = np.arange(LIMIT)
-_RANGE, _LOW_BITS = (a.astype(np.int32) for a in _bucket(_IDS))
-_FIRST = np.searchsorted(_RANGE, np.arange(BUCKETS)).astype(np.int32)
-_BITS = _LOW_BITS[_FIRST]
-_ABOVE = (np.arange(BUCKETS + 1) > np.arange(BUCKETS)[:, None]).astype(np.uint16) * STEP
-
-
-# Order 0 numbers the ids of a block as they first appear. Their counts are kept as running
-# sums, over groups of 64 ids and inside each group. The tables hold what to add to them for an
-# id, first when it is new (1) and then when it is repeated (2).
-GROUP = 64
-GROUPS = BLOCK // GROUP
-_LATER_IDS, _LATER_GROUPS = (
-    np.concatenate([k * (np.arange(n + 1) > np.arange(n)[:, None]) for k in (1, 2)]).astype(np.uint16) for n in (GROUP, GROUPS)
-)
-
-
-def _numbered(ids: np.ndarray) -> np.ndarray:
-    """For each id of each block, how many others first appeared before it."""
-    count = len(ids)
-    keys = np.sort(((np.arange(count)[:, None] * LIMIT + ids) * BLOCK + np.arange(BLOCK)).reshape(-1))
-    new = np.diff(keys // BLOCK, prepend=-1) != 0
-    place = keys // (LIMIT * BLOCK) * BLOCK + keys % BLOCK
-    first = np.zeros(count * BLOCK, np.int32)
-    first[place[new]] = 1
-    number = np.cumsum(first.reshape(count, BLOCK), 1, dtype=np.int32).reshape(-1) - 1
-    found = np.empty(count * BLOCK, np.int32)
-    found[place] = number[place[new]][np.cumsum(new) - 1]
-    return found.reshape(count, BLOCK)
+ID_BITS = 18
+LIMIT = 1 << ID_BITS
+#: Success rates of a context are told apart in 2**LEVEL_BITS steps.
+LEVEL_BITS = 3
+LEVELS = 1 << LEVEL_BITS
+MIX_BITS = 12
+#: A range below this is widened by the next 16 bits.
+NARROW = np.uint64(1 << 44)
+WORD = np.uint64(16)
+_LEVEL, _LEVEL_BITS = np.uint32(LEVELS - 1), np.uint32(LEVEL_BITS)
+FLUSH, _BELOW = np.uint64(32), np.uint64(2**32 - 1)
+_ONE, _TWO = np.uint32(1), np.uint32(2)
+#: Entries of the mix for ids that neither context names.
+_NEITHER = np.arange(6 * LEVELS * LEVELS) % 3 == 2
+
+
+def _slots(one: np.ndarray, two: np.ndarray | int, bits: int) -> np.ndarray:
+    """Place of a context in a table of 2**bits entries."""
+    return (one * np.uint32(2654435761) + two * np.uint32(2246822519)) >> np.uint32(32 - bits)
+
+
+def _followers(slots: np.ndarray, ids: np.ndarray, bits: int) -> np.ndarray:
+    """For each slot, the id that most often follows and the level of its success rate."""
+    pairs = slots.astype(np.int64) << ID_BITS
+    pairs |= ids
+    pairs.sort()
+    first = np.flatnonzero(np.concatenate(([True], pairs[1:] != pairs[:-1])))
+    times = np.diff(first, append=len(pairs))
+    pairs = pairs[first]
+    slot = pairs >> ID_BITS
+    begin = np.flatnonzero(np.concatenate(([True], slot[1:] != slot[:-1])))
+    best = np.maximum.reduceat(times << ID_BITS | pairs & (LIMIT - 1), begin)
+    level = (best >> ID_BITS << LEVEL_BITS) // (np.add.reduceat(times, begin) + 1)
+    table = np.zeros(1 << bits, np.uint32)
+    table[slot[begin]] = (best & (LIMIT - 1)) << LEVEL_BITS | level
+    return table
+
+
+def _shares(counts: np.ndarray, total: int) -> np.ndarray:
+    """Whole shares of total along the last axis, near the counts and at least 1 each."""
+    kinds = counts.shape[-1]
+    shares = 1 + counts * (total - kinds) // np.maximum(counts.sum(-1, keepdims=True), 1)
+    top = counts.argmax(-1)[..., None]
+    rest = total - shares.sum(-1, keepdims=True)
+    np.put_along_axis(shares, top, np.take_along_axis(shares, top, -1) + rest, -1)
+    return shares
 
 
 class _Model:
-    """Predictions and adaptive rates of n blocks."""
-
-    def __init__(self, n: int):
-        self.guess = np.full((2, n * SLOTS), -1, np.int32)
-        self.sure = np.zeros((2, n * SLOTS), np.int8)
-        self.rate = np.tile(np.array([0, 900, 2200, 3000, 3400, 3600, 3700, 3800], np.int32), (2, n))
-        self.weight = np.full(n, 10, np.int32)
-        self.ranges = np.tile(np.arange(BUCKETS + 1, dtype=np.uint16), (n, 1))
-        self.seen = np.zeros(n, np.int32)
-        self.ids = np.zeros((n, BLOCK), np.int32)
-        self.groups = np.zeros((n, GROUPS + 1), np.uint16)
-        self.counts = np.zeros((n * GROUPS, GROUP + 1), np.uint16)
-        self.last = np.zeros((2, n), np.int32)
-        self.base = np.arange(n) * SLOTS
-
-    def predict(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Both guesses and their frequencies out of 4096."""
-        one, two = self.last[0, :n], self.last[1, :n]
-        self.at = (
-            self.base[:n] + ((one * 40503 + two * 30011 >> 4) & (SLOTS - 1)),
-            self.base[:n] + ((one * 40503 >> 4) & (SLOTS - 1)),
-        )
-        self.level = [self.sure[k][self.at[k]] + 8 * np.arange(n) for k in (0, 1)]
-        a, b = (self.guess[k][self.at[k]] for k in (0, 1))
-        w = self.weight[:n]
-        fa = self.rate[0][self.level[0]] * w >> 4
-        fb = self.rate[1][self.level[1]] * (16 - w) >> 4
-        same = a == b
-        return a, b, np.where(same, fa + fb, fa), np.where(same, 0, fb)
-
-    def learn(self, n: int, ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-        right = (a == ids, b == ids)
-        w = self.weight[:n]
-        w += right[0]
-        w -= right[1]
-        np.clip(w, 2, 14, out=w)
-        for k in (0, 1):
-            level, at, hit = self.level[k], self.at[k], right[k]
-            rate = self.rate[k][level]
-            known = (level & 7) > 0
-            self.rate[k][level] = rate + known * ((hit * 3900 - rate) >> 5)
-            sure = self.sure[k][at]
-            replace = ~hit & (sure <= 1)
-            self.sure[k][at] = np.where(hit, np.minimum(sure + 1, 7), np.where(replace, 1, sure >> 1))
-            self.guess[k][at] = np.where(replace, ids, self.guess[k][at])
-        self.last[1, :n] = self.last[0, :n]
-        self.last[0, :n] = ids
-
-
-class _Coder:
-    """Range coder state of n blocks; ``code`` is set when decoding."""
-
-    def __init__(self, n: int, data: np.ndarray, decode: bool):
-        self.low, self.range = np.zeros(n, np.uint32), np.full(n, 2**32 - 1, np.uint32)
-        self.data, self.at, self.code = data, np.zeros(n, np.int64), None
-        if decode:
-            self.code = np.zeros(n, np.uint32)
-            for k in range(4):
-                self.code = self.code << np.uint32(8) | data[:, k]
-            self.at += 4
-
-    def value(self, rows, total: np.ndarray) -> np.ndarray:
-        unit = self.range[rows] // total
-        return np.minimum((self.code[rows] - self.low[rows]) // unit, total - np.uint32(1)).astype(np.int64)
-
-    def narrow(self, rows, start: np.ndarray, size: np.ndarray, total: np.ndarray) -> None:
-        """Move to [start, start + size) of total, and shift whole bytes out or in."""
-        unit = self.range[rows] // total
-        low = self.low[rows] + unit * start.astype(np.uint32)
-        span = unit * size.astype(np.uint32)
-        index = np.arange(len(self.low))[rows]
-        todo = np.flatnonzero(((low ^ (low + span)) < TOP) | (span < BOTTOM))
-        while len(todo):
-            some, width = low[todo], span[todo]
-            width = np.where((some ^ (some + width)) < TOP, width, -some.astype(np.int64) & (int(BOTTOM) - 1)).astype(np.uint32)
-            own = index[todo]
-            if self.code is None:
-                self.data[own, self.at[own]] = some >> np.uint32(24)
-            else:
-                self.code[own] = self.code[own] << np.uint32(8) | self.data[own, self.at[own]]
-            self.at[own] += 1
-            some, width = some << np.uint32(8), width << np.uint32(8)
-            low[todo], span[todo] = some, width
-            todo = todo[((some ^ (some + width)) < TOP) | (width < BOTTOM)]
-        self.low[rows], self.range[rows] = low, span
-
-
-_FULL = np.uint32(4096)
-
-
-def _code_count(model: _Model, coder: _Coder, rows: np.ndarray, number: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """Code ids by their counts in the block; returns their numbers and which are new to it."""
-    seen = model.seen[rows]
-    escape = np.maximum(seen, 1)
-    groups = model.groups.take(rows, 0)
-    total = (escape + groups[:, -1]).astype(np.uint32)
-    each = np.arange(len(rows))
-    if number is None:
-        value = coder.value(rows, total) - escape
-        new = value < 0
-        sought = np.maximum(value, 0).astype(np.uint16)
-        group = np.minimum(np.count_nonzero(groups[:, 1:] <= sought[:, None], 1), GROUPS - 1)
-        sought -= groups[each, group]
-        counts = model.counts.take(GROUPS * rows + group, 0)
-        known = GROUP * group + np.count_nonzero(counts[:, 1:] <= sought[:, None], 1)
-        number = np.where(new, seen, known)
-    else:
-        new = number == seen
-    group, place = number // GROUP, number % GROUP
-    at = GROUPS * rows + group
-    counts = model.counts.take(at, 0)
-    inside = counts[each, place]
-    start = np.where(new, 0, escape + groups[each, group] + inside)
-    size = np.where(new, escape, counts[each, place + 1] - inside)
-    coder.narrow(rows, start, size, total)
-    more = 1 - new
-    model.groups[rows] = groups + _LATER_GROUPS.take(GROUPS * more + group, 0)
-    model.counts[at] = counts + _LATER_IDS.take(GROUP * more + place, 0)
-    model.seen[rows] += new
-    return number, new
-
-
-def _code_range(model: _Model, coder: _Coder, rows: np.ndarray, ids: np.ndarray | None) -> np.ndarray:
-    """Code ids by their range and their place in it; returns the ids."""
-    table = model.ranges[rows]
-    total = table[:, -1].astype(np.uint32)
-    part = _RANGE[ids] if ids is not None else (table[:, 1:] <= coder.value(rows, total)[:, None]).sum(1)
-    each = np.arange(len(rows))
-    start = table[each, part]
-    coder.narrow(rows, start, table[each, part + 1] - start, total)
-    model.ranges[rows] = table + _ABOVE[part]
-    total = (1 << _BITS[part]).astype(np.uint32)
-    inside = ids - _FIRST[part] if ids is not None else coder.value(rows, total)
-    coder.narrow(rows, inside, np.ones_like(inside), total)
-    return _FIRST[part] + inside
-
-
-def _run(lengths: np.ndarray, ids: np.ndarray, data: np.ndarray, decode: bool) -> np.ndarray:
-    """Code blocks of falling lengths; returns the bytes used of each."""
-    model, coder = _Model(len(lengths)), _Coder(len(lengths), data, decode)
-    numbers = None if decode else np.ascontiguousarray(_numbered(ids).T)
-    active = np.searchsorted(-lengths, -np.arange(ids.shape[1]), "left")
-    for t in range(int(lengths[0]) if len(lengths) else 0):
-        n = int(active[t])
-        a, b, fa, fb = model.predict(n)
-        if decode:
-            value = coder.value(slice(0, n), _FULL)
-            first, second = value < fa, (value >= fa) & (value < fa + fb)
-            now = np.where(first, a, b)
-        else:
-            now = ids[:n, t]
-            first = (now == a) & (fa > 0)
-            second = (now == b) & (fb > 0) & ~first
-        start = np.where(first, 0, np.where(second, fa, fa + fb))
-        size = np.where(first, fa, np.where(second, fb, 4096 - fa - fb))
-        coder.narrow(slice(0, n), start, size, _FULL)
-        rest = np.flatnonzero(~(first | second))
-        if len(rest):
-            number, new = _code_count(model, coder, rest, None if decode else numbers[t, rest])
-            fresh = rest[new]
-            found = _code_range(model, coder, fresh, None if decode else now[fresh])
-            if decode:
-                model.ids[fresh, number[new]] = found
-                now[rest] = model.ids[rest, number]
-        if decode:
-            ids[:n, t] = now
-        model.learn(n, now, a, b)
-    if not decode:
-        for k in range(4):
-            data[np.arange(len(lengths)), coder.at + k] = coder.low >> np.uint32(24 - 8 * k)
-    return coder.at + 4
+    """Predictions of the three orders and their mix.
+
+    A row of the mix has three entries: order 2 is right, order 1 is right, neither is. ``start`` and ``size`` hold
+    their places in the range. The last is shared out among the ids of order 0, by ``starts`` and ``sizes``.
+    """
+
+    def __init__(self, two: np.ndarray, one: np.ndarray, mix: np.ndarray, ids: np.ndarray, counts: np.ndarray):
+        self.stored = two, one, mix, ids, counts
+        self.two, self.one, self.ids = two, one, ids
+        id_bits = max(12, len(ids).bit_length() + 2)
+        self.total_bits = np.uint64(MIX_BITS + id_bits)
+        shares = _shares(mix.astype(np.int64).reshape(-1, 3), 1 << MIX_BITS)
+        self.start = (np.cumsum(shares, 1) - shares << id_bits).astype(np.uint64).reshape(-1)
+        shares[:, :2] <<= id_bits
+        self.size = shares.astype(np.uint64).reshape(-1)
+        sizes = _shares(counts.astype(np.int64), 1 << id_bits) if len(ids) else counts.astype(np.int64)
+        self.number = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
+        self.starts, self.sizes = (np.cumsum(sizes) - sizes).astype(np.uint64), sizes.astype(np.uint64)
+
+    def to_bytes(self) -> bytes:
+        head = np.array([len(a) for a in self.stored], np.uint32)
+        return zlib.compress(b"".join(a.astype("<u4").tobytes() for a in (head, *self.stored)), 1)
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> _Model:
+        values = np.frombuffer(zlib.decompress(data), "<u4").astype(np.uint32)
+        return cls(*np.split(values[5:], np.cumsum(values[:4])))
+
+
+def _guess(by_two: np.ndarray, by_one: np.ndarray, one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids named by order 2 and order 1, and where the mix for both begins."""
+    bits = len(by_two).bit_length() - 1
+    a, b = by_two.take(_slots(one, two, bits)), by_one.take(_slots(one, 0, bits))
+    row = (a & _LEVEL) << _LEVEL_BITS | b & _LEVEL
+    a, b = a >> _LEVEL_BITS, b >> _LEVEL_BITS
+    return a, b, (row + (a == b) * np.uint32(LEVELS * LEVELS)) * np.uint32(3)
+
+
+def _learn(table: np.ndarray) -> tuple[_Model, np.ndarray]:
+    """The model of ids (after two rows of zeros, a column per block), and the entry of the mix that each id takes."""
+    two, one, ids = (table[k:len(table) - 2 + k].reshape(-1) for k in range(3))
+    bits = min(max((len(ids) // 64).bit_length(), 4), 16)
+    tables = _followers(_slots(one, two, bits), ids, bits), _followers(_slots(one, 0, bits), ids, bits)
+    entry = np.empty(table[2:].shape, np.uint16)
+    for t, row in enumerate(entry):
+        a, b, begin = _guess(*tables, table[t + 1], table[t])
+        missed = a != table[t + 2]
+        row[:] = begin + missed + (missed & (b != table[t + 2]))
+    mix = np.bincount(entry.reshape(-1), minlength=6 * LEVELS * LEVELS)
+    counts = np.bincount(ids[_NEITHER.take(entry.reshape(-1))])
+    known = np.flatnonzero(counts)
+    return _Model(*tables, *(a.astype(np.uint32) for a in (mix, known, counts[known]))), entry
+
+
+def _shape(total: int) -> tuple[int, int]:
+    """Number of blocks and ids in each; the last block is filled up with id 0."""
+    count = -(-total // BLOCK)
+    return count, -(-total // count)
 
 
 def encode_blocks(ids: np.ndarray) -> list[bytes]:
-    """Cut ids (below ``LIMIT``, or an error is raised) into blocks of ``BLOCK`` and code each on its own."""
-    if len(ids) and int(ids.max()) >= LIMIT:
+    """Code ids (below ``LIMIT``, or an error is raised): first their model, then blocks of at most ``BLOCK`` ids."""
+    if not len(ids):
+        return []
+    if int(ids.max()) >= LIMIT:
         raise ValueError(f"ids must be below {LIMIT}")
-    count = -(-len(ids) // BLOCK)
-    table = np.zeros((count, BLOCK), np.int32)
-    table.reshape(-1)[:len(ids)] = ids
-    lengths = np.minimum(BLOCK, len(ids) - BLOCK * np.arange(count))
-    data = np.zeros((count, 5 * BLOCK + 16), np.uint8)
-    used = _run(lengths, table, data, decode=False)
-    return [row[:size].tobytes() for row, size in zip(data, used.tolist())]
+    count, steps = _shape(len(ids))
+    table = np.zeros((steps + 2, count), np.uint32)
+    table[2:] = np.pad(ids, (0, count * steps - len(ids))).reshape(count, steps).T
+    model, entry = _learn(table)
+    number = np.zeros(LIMIT, np.int32)
+    number[model.ids] = np.arange(len(model.ids))
+
+    # Words are added up as they come; what exceeds 16 bits is carried to the word before at the end.
+    words = np.zeros((count, 2 * steps + 2), np.uint32)
+    begin = np.arange(count) * words.shape[1]
+    flat, at = words.reshape(-1), begin.copy()
+    low, span = np.zeros(count, np.uint64), np.full(count, 1 << 48, np.uint64)
+    for now, row in zip(table[2:], entry):
+        start, size = model.start.take(row), model.size.take(row)
+        rest = np.flatnonzero(_NEITHER.take(row))
+        if len(rest):
+            which, share = number.take(now.take(rest)), size.take(rest)
+            start[rest] += model.starts.take(which) * share
+            size[rest] = model.sizes.take(which) * share
+        span >>= model.total_bits
+        low += span * start
+        span *= size
+        todo = np.flatnonzero(span < NARROW)
+        while len(todo):
+            some, wider, place = low.take(todo), span.take(todo) << WORD, at.take(todo)
+            flat[place] = some >> FLUSH
+            at[todo] = place + 1
+            low[todo], span[todo] = (some & _BELOW) << WORD, wider
+            todo = todo[wider < NARROW]
+    flat[at] = (low + _BELOW) >> FLUSH
+    used = at + 1 - begin
+    words = words[:, :used.max()]
+    while (over := words >> np.uint32(16)).any():
+        words &= np.uint32(0xFFFF)
+        words[:, :-1] += over[:, 1:]
+    return [model.to_bytes(), *(w[:k].tobytes() for w, k in zip(words.astype("<u2"), used.tolist()))]
 
 
 def decode_blocks(blocks: list[bytes], total: int) -> np.ndarray:
     """The ids of ``encode_blocks``, given how many they are."""
-    lengths = np.minimum(BLOCK, total - BLOCK * np.arange(len(blocks)))
-    data = np.zeros((len(blocks), max(map(len, blocks), default=0) + 8), np.uint8)
-    for row, block in zip(data, blocks):
-        row[:len(block)] = np.frombuffer(block, np.uint8)
-    table = np.zeros((len(blocks), BLOCK), np.int32)
-    _run(lengths, table, data, decode=True)
-    return table.reshape(-1)[:total].astype("<u4")
+    if not total:
+        return np.zeros(0, "<u4")
+    model, blocks = _Model.from_bytes(blocks[0]), blocks[1:]
+    count, steps = _shape(total)
+    words = np.zeros((count, max(map(len, blocks)) // 2 + 4), "<u2")
+    for row, block in zip(words, blocks):
+        row[:len(block) // 2] = np.frombuffer(block, "<u2")
+    flat, at = words.reshape(-1), np.arange(count) * words.shape[1] + 3
+    code, span = np.zeros(count, np.uint64), np.full(count, 1 << 48, np.uint64)
+    for k in range(3):
+        code = code << WORD | words[:, k]
+    table = np.zeros((steps + 2, count), np.uint32)
+    for t in range(steps):
+        a, b, row = _guess(model.two, model.one, table[t + 1], table[t])
+        span >>= model.total_bits
+        value = code // span
+        missed, neither = value >= model.start.take(row + _ONE), value >= model.start.take(row + _TWO)
+        now = np.where(missed, b, a)
+        row += missed
+        row += neither
+        start, size = model.start.take(row), model.size.take(row)
+        rest = np.flatnonzero(neither)
+        if len(rest):
+            before, share = start.take(rest), size.take(rest)
+            which = model.number.take((value.take(rest) - before) // share)
+            now[rest] = model.ids.take(which)
+            start[rest] = before + model.starts.take(which) * share
+            size[rest] = model.sizes.take(which) * share
+        table[t + 2] = now
+        code -= start * span
+        span *= size
+        todo = np.flatnonzero(span < NARROW)
+        while len(todo):
+            wider, place = span.take(todo) << WORD, at.take(todo)
+            code[todo] = code.take(todo) << WORD | flat.take(place)
+            at[todo] = place + 1
+            span[todo] = wider
+            todo = todo[wider < NARROW]
+    return table[2:].T.reshape(-1)[:total].astype("<u4")

@@ -1,7 +1,7 @@
 """Token ids of a corpus in compressed files, in order of document id.
 
 The files are Parquet tables of segments. A segment holds whole documents: their
-ids and lengths, the crc32 of all its token ids, and the ids themselves as range-coded
+ids and lengths, and the token ids themselves: the model of the range coder, then coded
 blocks, each with a checksum of its bytes. A segment can be read without any
 other, so reading and writing need no shuffle beyond the sort by document id.
 """

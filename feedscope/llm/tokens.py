@@ -13,6 +13,8 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
+from array import array
 from functools import cache
 
 import numpy as np
@@ -33,11 +35,12 @@ _IRREGULAR = r"|[ \n][ \n]|^[ \n]|[ \n]$|[\t\r\v\f]"
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: A run of letters and a run of marks: two pieces for either kind of vocabulary.
 _PLAIN = re.compile(rf"( ?[{_LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)").fullmatch
+_MARKS = string.punctuation.replace("'", "")
 _OPEN, _BREAK = "\x02", "\x03"
 _MARK, _NONE = pa.scalar(_OPEN, pa.large_string()), pa.scalar("", pa.large_string())
 #: Bytes of text, and distinct words, that a worker process holds at once; a longer text is still encoded whole.
-_CHUNK = 1 << 22
-_MOST_WORDS = 400_000
+_CHUNK = 1 << 23
+_MOST_WORDS = 1_000_000
 
 
 class WordEncoder:
@@ -53,8 +56,10 @@ class WordEncoder:
         self.whole_only = _UNUSUAL + _IRREGULAR * self.blank_counts
         level = ByteLevel(add_prefix_space=False, use_regex=False)
         self.shown = {c: level.pre_tokenize_str(chr(c))[0][0] for c in (32, *range(0xC0, 0x100))}
-        self.known: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        # Words of letters only, the marks that follow such words, and all other words.
+        self.letters: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
+        self.others: dict[str, bytes] = {}
         self.most_words = most_words
 
     def whole(self, text: str) -> list[int]:
@@ -64,22 +69,30 @@ class WordEncoder:
         """Ids of one piece of letters or marks."""
         if not self.blank_counts:
             piece = piece.lower()
-        if piece not in self.pieces:
-            ids = [token.id for token in self.model.tokenize(piece.translate(self.shown))]
-            self.pieces[piece] = np.array(ids, "<u4").tobytes()
-        return self.pieces[piece]
+        shown = piece.replace(" ", self.shown[32]) if piece.isascii() else piece.translate(self.shown)
+        return array("I", [token.id for token in self.model.tokenize(shown)]).tobytes()
 
     def _learn(self, word: str) -> bytes:
+        """Ids of a word that is not among the known words of letters."""
+        letters = word.rstrip(_MARKS)
+        marks = word[len(letters):]
+        if letters in self.letters and marks in self.marks:
+            return self.letters[letters] + self.marks[marks]
+        if word in self.others:
+            return self.others[word]
         if self.blank_counts:
             text = "\n" if word == _BREAK else word[1:] if word[:1] == _OPEN else f" {word}"
         else:
             text = word
         if plain := _PLAIN(text):
-            ids = self._piece(plain[1]) + (self._piece(plain[2]) if plain[2] else b"")
-        else:
-            ids = np.array(self.whole(text), "<u4").tobytes() if text else b""
-        self.known[word] = ids
-        return ids
+            if letters not in self.letters:
+                same = None if self.blank_counts else self.letters.get(letters.lower())
+                self.letters[letters] = self._piece(plain[1]) if same is None else same
+            if marks not in self.marks:
+                self.marks[marks] = self._piece(marks) if marks else b""
+            return self.letters[letters] + self.marks[marks]
+        self.others[word] = np.array(self.whole(text), "<u4").tobytes() if text else b""
+        return self.others[word]
 
     def _words(self, texts: pa.Array) -> pa.ListArray:
         if not self.blank_counts:
@@ -107,10 +120,10 @@ class WordEncoder:
         odd = pc.match_substring_regex(texts, self.whole_only).to_numpy(zero_copy_only=False)
         words = self._words(pc.if_else(pa.array(odd), _NONE, texts))
         distinct = words.flatten().dictionary_encode()
-        if len(self.known) > self.most_words:
-            self.known.clear()
-            self.pieces.clear()
-        known, learn = self.known, self._learn
+        if len(self.letters) + len(self.marks) + len(self.others) > self.most_words:
+            for known in (self.letters, self.marks, self.others):
+                known.clear()
+        known, learn = self.letters, self._learn
         raw = [known[w] if w in known else learn(w) for w in distinct.dictionary.to_numpy(zero_copy_only=False).tolist()]
         lengths = np.fromiter(map(len, raw), np.int64, len(raw)) // 4
         bounds = np.concatenate(([0], np.cumsum(lengths)))

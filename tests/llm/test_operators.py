@@ -112,6 +112,17 @@ def test_word_encoder_equals_tokenizer():
         assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [encoder.whole(t or "") for t in texts]
 
 
+def test_word_encoder_puts_letters_and_marks_together():
+    """Words and marks that were met apart, in capitals, at the start of a line, and after old words were dropped."""
+    words, marks = ["The", "the", "caf\u00e9", "don't", "12", "x1", ""], ["", ",", "...", "'", "$$$", "_"]
+    texts = [sep.join(w + m for w in words for m in marks if w + m) for sep in (" ", "\n")] * 2
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        for most in (1, 1000):
+            encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name), most)
+            for text in texts:
+                assert encoder.encode(pa.array([text]))[1].tolist() == encoder.whole(text)
+
+
 @pytest.mark.parametrize("size", [0, 1, range_coder.BLOCK, 5000])
 def test_range_coder_round_trip(size):
     ids = np.random.default_rng(size).geometric(0.01, size) % range_coder.LIMIT
@@ -130,6 +141,14 @@ def test_range_coder_learns_which_ids_a_block_repeats():
         assert (range_coder.decode_blocks(coded, len(ids)) == ids).all()
 
 
+def test_range_coder_learns_from_all_blocks():
+    """Every id has one follower, and no id comes twice in a block: only other blocks can tell what follows."""
+    ids = np.tile(np.random.default_rng(5).permutation(50_000)[:3000], 100)
+    blocks = range_coder.encode_blocks(ids)
+    assert sum(map(len, blocks)) < len(ids) / 4
+    assert (range_coder.decode_blocks(blocks, len(ids)) == ids).all()
+
+
 def test_token_files_keep_order(spark, docs):
     path = fresh_path(spark, "tokens-test")
     token_files.write_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), path)
